@@ -21,7 +21,7 @@ def duck(root: str, sql: str) -> pd.DataFrame:
 
 
 def _norm(v):
-    if v is None:
+    if v is None or v is pd.NA or v is pd.NaT:
         return None
     if isinstance(v, float):
         return None if math.isnan(v) else v
@@ -58,7 +58,10 @@ def assert_same_rows(actual: pd.DataFrame, expected: pd.DataFrame, rel: float =
     assert len(a) == len(e), f"row count {len(a)} != {len(e)}"
     for ra, re_ in zip(a, e):
         for c, x, y in zip(cols, ra, re_):
-            if isinstance(x, float) or isinstance(y, float):
+            numeric = (int, float)
+            if (isinstance(x, float) or isinstance(y, float)) and (x is None or isinstance(x, numeric)) and (
+                y is None or isinstance(y, numeric)
+            ):
                 if x is None or y is None:
                     assert x is None and y is None, (c, ra, re_)
                 else:

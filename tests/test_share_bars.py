@@ -15,6 +15,14 @@ from tickweave.plans import reference_sql, shares
     [
         ("daily_bars_from_minutes", shares.daily_bars_from_minutes),
         ("returns_money_flow", shares.returns_money_flow),
+        ("intraday_snapshots", shares.intraday_snapshots),
+        ("resample_bars", shares.resample_bars),
+        ("fill_missing", shares.fill_missing),
+        ("scan_range", shares.scan_range),
+        ("latest_n_per_key", shares.latest_n_per_key),
+        ("latest_and_next_record", shares.latest_and_next_record),
+        ("write_partitioned", shares.write_partitioned_bars),
+        ("trading_calendar", shares.trading_calendar),
     ],
 )
 def test_matches_reference_sql(spark, data_root, name, job):

@@ -31,8 +31,8 @@ def minute_bars(spark: SparkSession, root: str) -> DataFrame:
 def scan_range(
     spark: SparkSession,
     root: str,
-    start: str | datetime = "2024-12-30 09:30:00",
-    end: str | datetime = "2024-12-31 15:00:01",
+    start: str | datetime = "2024-12-31 09:30:00",
+    end: str | datetime = "2024-12-31 13:00:00",
     codes: Sequence[str] | None = None,
 ) -> DataFrame:
     """Minute bars with ``start <= datetime < end`` and, optionally, code in ``codes``.
@@ -105,8 +105,8 @@ def fill_missing(spark: SparkSession, root: str, order: str = "forward_first") -
 def latest_n_per_key(
     spark: SparkSession,
     root: str,
-    start: str = "2024-01-01 00:00:00",
-    end: str = "2100-01-01 00:00:00",
+    start: str | None = "2024-01-01 00:00:00",
+    end: str | None = None,
     n: int = 1,
 ) -> DataFrame:
     """Newest ``n`` bars per code within ``[start, end]``, ranked newest first.
@@ -116,15 +116,17 @@ def latest_n_per_key(
     """
     prepare(spark)
     ts = F.col("datetime")
-    bars = minute_bars(spark, root).where(
-        (ts >= F.to_timestamp(F.lit(start))) & (ts <= F.to_timestamp(F.lit(end)))
-    )
+    bars = minute_bars(spark, root)
+    if start is not None:
+        bars = bars.where(ts >= F.to_timestamp(F.lit(start)))
+    if end is not None:
+        bars = bars.where(ts <= F.to_timestamp(F.lit(end)))
     w = Window.partitionBy("code").orderBy(F.col("datetime").desc())
     ranked = bars.withColumn("row_n", F.row_number().over(w)).where(F.col("row_n") <= n)
     return ranked.select("code", "datetime", "close", "volume", "row_n")
 
 
-def latest_and_next_record(spark: SparkSession, root: str, at: str = "2024-12-30 13:00:00") -> DataFrame:
+def latest_and_next_record(spark: SparkSession, root: str, at: str = "2024-12-31 11:00:00") -> DataFrame:
     """Per code, the newest bar and the first bar strictly after ``at``."""
     prepare(spark)
     bars = read_table(spark, root, "minute_bars")
