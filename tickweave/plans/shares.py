@@ -17,7 +17,7 @@ from tickweave.functions.codes import six_digits
 from tickweave.operators import bars as B
 from tickweave.operators.sequence import fill_nulls
 from tickweave.session import prepare, run_dir
-from tickweave.sinks.parquet import append_new_partitions, write_partitioned
+from tickweave.sinks.parquet import read_back, append_new_partitions, write_partitioned
 from tickweave.sources.tables import read_table
 
 BAR_COLUMNS = ["datetime", "code", "open", "high", "low", "close", "volume", "amount"]
@@ -66,7 +66,7 @@ def daily_bars_from_minutes(spark: SparkSession, root: str, force: bool = False,
     append_new_partitions(spark, daily, path, "date", sort_cols=["code"], force=force)
     cols = ["code", "date", "open", "high", "low", "close", "first_time", "last_time"]
     cols += ["volume", "amount", "money_flow", "quote_volume"]
-    return spark.read.parquet(path).select(*cols).withColumn("date", F.col("date").cast("date")).select(*cols)
+    return read_back(spark, path, daily).select(*cols).withColumn("date", F.col("date").cast("date")).select(*cols)
 
 
 def intraday_snapshots(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
@@ -77,7 +77,7 @@ def intraday_snapshots(spark: SparkSession, root: str, store: str | None = None)
     write_partitioned(snap, path, ["date"], sort_cols=["code", "datetime"], mode="overwrite")
     cols = ["code", "datetime", "open", "high", "low", "close", "volume", "amount", "money_flow"]
     cols += ["chgpct_1m", "dclose", "dclose_lag1", "dchgpct", "dchgpct_next0"]
-    return spark.read.parquet(path).select(*cols)
+    return read_back(spark, path, snap).select(*cols)
 
 
 def resample_bars(spark: SparkSession, root: str, width_minutes: int = 15) -> DataFrame:
@@ -151,7 +151,7 @@ def write_partitioned_bars(spark: SparkSession, root: str, store: str | None = N
     )
     path = store or run_dir(spark, "minute_bars_by_month")
     write_partitioned(bars, path, ["month"], sort_cols=["datetime", "code"])
-    return spark.read.parquet(path).select(*BAR_COLUMNS, F.col("month").cast("int"))
+    return read_back(spark, path, bars).select(*BAR_COLUMNS, F.col("month").cast("int"))
 
 
 def trading_calendar(spark: SparkSession, root: str) -> DataFrame:

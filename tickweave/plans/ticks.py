@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tickweave.operators import orderflow as OF
 from tickweave.operators.bars import minute_bars_from_trades
 from tickweave.session import prepare, run_dir
-from tickweave.sinks.parquet import append_new_partitions
+from tickweave.sinks.parquet import read_back, append_new_partitions
 from tickweave.sources.tables import table_path
 from tickweave.sources.ticks import TICK_TRADES_SCHEMA, normalize_trades, parse_time_of_day, select_trades
 
@@ -43,8 +43,9 @@ def tick_trades_ingest(spark: SparkSession, root: str, force: bool = False, stor
     """Typed trade table partitioned by trade date; dates already stored are skipped unless forced."""
     prepare(spark)
     path = store or run_dir(spark, "trades")
-    append_new_partitions(spark, trades(spark, root), path, "trade_date", sort_cols=["code", "datetime"], force=force)
-    return spark.read.parquet(path).select(*TRADE_COLUMNS)
+    normalized = trades(spark, root)
+    append_new_partitions(spark, normalized, path, "trade_date", sort_cols=["code", "datetime"], force=force)
+    return read_back(spark, path, normalized).select(*TRADE_COLUMNS)
 
 
 def filter_time_of_day(

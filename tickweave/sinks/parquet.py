@@ -27,6 +27,14 @@ def read_stored(spark: SparkSession, path: str) -> DataFrame | None:
         return None
 
 
+def read_back(spark: SparkSession, path: str, like: DataFrame) -> DataFrame:
+    """The stored table at ``path``; an empty frame shaped like ``like`` when nothing was written."""
+    stored = read_stored(spark, path)
+    if stored is None:
+        return spark.createDataFrame([], like.schema)
+    return stored
+
+
 def _writer(df: DataFrame, partition_cols: Sequence[str], sort_cols: Sequence[str] | None):
     out = df
     if partition_cols:
