@@ -137,3 +137,22 @@ def codes_with_new_events(actions: DataFrame, stored: DataFrame) -> DataFrame:
     return ev.join(last, "six", "left").where(
         F.col("last_date").isNull() | (F.col("date") > F.col("last_date"))
     ).select("six").distinct()
+
+
+def backward_adjust(forward: DataFrame) -> DataFrame:
+    """Backward-adjusted prices from a forward-adjusted table.
+
+    Backward adjustment keeps each code's first price and scales later prices
+    up: its factor is the forward factor divided by the code's first forward
+    factor. Prices are rounded like the forward ones.
+    """
+    first = forward.groupBy("code").agg(F.min_by("adj", "date").alias("__first_adj"))
+    out = forward.join(first, "code").withColumn("hfq", F.try_divide(F.col("adj"), F.col("__first_adj")))
+
+    def rounded(c: str):
+        return (F.rint(F.col(c) * F.col("hfq") * 100.0) / 100.0).alias(f"{c}_hfq")
+
+    return out.select(
+        "code", "date", "open", "high", "low", "close", "hfq",
+        rounded("open"), rounded("high"), rounded("low"), rounded("close"),
+    )

@@ -144,3 +144,46 @@ def spot_existence(futures: DataFrame, spot: DataFrame) -> DataFrame:
 
 def raw_ms(c: str) -> Column:
     return epoch_ms(F.col(c))
+
+
+def attach_supply(bars: DataFrame, supply: DataFrame, back_fill: bool = True) -> DataFrame:
+    """Token supply and market-cap to diluted-value ratio attached to bars by date.
+
+    ``bars`` has (symbol, t_ms, ...); ``supply`` has (symbol, t_ms,
+    total_supply, mcap_fdv_ratio), one row per symbol and day. Without
+    ``back_fill`` each bar takes the latest supply row at or before it. With
+    ``back_fill`` (the default) it takes the nearest row at or after it, and
+    bars after the last row take that row: this looks ahead, so it suits
+    labelling, not features. A missing ratio counts as 1.
+    """
+    cols = ["total_supply", "mcap_fdv_ratio"]
+    s = supply.select(
+        "symbol", "t_ms", *cols, F.lit(0).alias("__fwd_side"), F.lit(1).alias("__bwd_side"), F.lit(False).alias("__bar")
+    )
+    extra = [c for c in bars.columns if c not in ("symbol", "t_ms")]
+    b = bars.select(
+        "symbol", "t_ms", *[F.lit(None).cast("double").alias(c) for c in cols],
+        F.lit(1).alias("__fwd_side"), F.lit(0).alias("__bwd_side"), F.lit(True).alias("__bar"), *extra,
+    )
+    s = s.select(*s.columns, *[F.lit(None).cast(bars.schema[c].dataType).alias(c) for c in extra])
+    both = b.unionByName(s)
+    bucket = day_bucket(F.col("t_ms"))
+    if back_fill:
+        both = fill_nulls(both, ["symbol"], ["t_ms", "__bwd_side"], cols, bucket, "backward")
+    both = fill_nulls(both, ["symbol"], ["t_ms", "__fwd_side"], cols, bucket, "forward")
+    out = both.where(F.col("__bar")).withColumn("mcap_fdv_ratio", F.coalesce("mcap_fdv_ratio", F.lit(1.0)))
+    return out.select("symbol", "t_ms", *extra, *cols)
+
+
+def holder_rollup(holders: DataFrame) -> DataFrame:
+    """Per (code, date): summed amount and USD value, distinct chains, and the
+    sorted distinct ``chain-address`` list as text."""
+    h = holders.withColumn("date", F.to_date("datetime"))
+    return h.groupBy("code", "date").agg(
+        F.sum("amount").alias("holder_amount"),
+        F.sum("usd_value").alias("holder_usd_value"),
+        F.countDistinct("chain").alias("holder_chains"),
+        F.array_join(F.array_sort(F.collect_set(F.concat_ws("-", "chain", "wallet_address"))), ",").alias(
+            "holder_addresses"
+        ),
+    )

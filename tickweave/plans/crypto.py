@@ -465,3 +465,143 @@ def normalize_market_caps(spark: SparkSession, root: str) -> DataFrame:
         "circulating_supply",
         ratio.alias("mcap_fdv_ratio"),
     )
+
+
+def supply_snapshots(spark: SparkSession, root: str) -> DataFrame:
+    """Daily supply rows per contract: the mapped coin's total supply and
+    market-cap to diluted-value ratio on the catalog's update date."""
+    coins = read_table(spark, root, "coin_markets")
+    tickers = coin_ticker_map(coins).join(
+        coins.select(
+            F.col("id").alias("coin_id"),
+            "last_updated",
+            F.try_divide(F.col("market_cap"), F.col("fully_diluted_valuation")).alias("mcap_fdv_ratio"),
+        ),
+        "coin_id",
+    )
+    s = contracts(spark, root).select("symbol").distinct().withColumn("base", base_asset(F.col("symbol")))
+    mapped = s.join(bounded_broadcast(tickers), F.lower(F.col("base")) == F.col("ticker"))
+    day = F.date_trunc("day", F.col("last_updated"))
+    rows = mapped.select("symbol", ts_to_ms(day).alias("t_ms"), "total_supply", "mcap_fdv_ratio", "last_updated")
+    return latest_per_key(rows, ["symbol", "t_ms"], "last_updated").drop("last_updated")
+
+
+def attach_supply(spark: SparkSession, root: str, back_fill: bool = True, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Daily perpetual bars with the mapped coin's supply and diluted-value ratio
+    attached as of the bar's date (see ``operators.enrich.attach_supply``)."""
+    prepare(spark)
+    b = crypto_bars(spark, root).where((F.col("market") == "um") & (F.col("interval") == "1d"))
+    bars = K.latest_fetch(K.finished(b, literal_ms(as_of))).select(
+        "symbol", F.col("open_ms").alias("t_ms"), "close", "volume"
+    )
+    out = EN.attach_supply(bars, supply_snapshots(spark, root), back_fill)
+    return out.select(
+        "symbol", ms_to_ts(F.col("t_ms")).alias("open_time"), "close", "volume", "total_supply", "mcap_fdv_ratio"
+    )
+
+
+def export_jdbc_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Bars prepared for a relational load: UTC times, one row per (code, close
+    time), the most recently fetched row kept."""
+    prepare(spark)
+    b = crypto_bars(spark, root)
+    one = latest_per_key(b, ["symbol", "market", "interval", "close_ms"], "ingested_at")
+    return one.select(
+        F.col("symbol").alias("code"), "market", "interval",
+        ms_to_ts(F.col("open_ms")).alias("open_time"), ms_to_ts(F.col("close_ms")).alias("close_time"),
+        "open", "high", "low", "close", "volume", "quote_volume", "count", "taker_buy_volume",
+        "taker_buy_quote_volume",
+    )
+
+
+def export_jdbc(rows: DataFrame, url: str, table: str, keys: Sequence[str], properties: dict[str, str]) -> None:
+    """Load ``rows`` into ``table`` through a staging table and one database-side merge.
+
+    The staging table is written in parallel by Spark's JDBC writer; the
+    merge (insert of keys not yet present, update of the others) is one
+    statement run by the database, so a failed load leaves ``table`` as it was.
+    """
+    staging = f"{table}_staging"
+    rows.write.jdbc(url, staging, mode="overwrite", properties=properties)
+    spark = rows.sparkSession
+    cols = rows.columns
+    on = " AND ".join(f"t.{k} = s.{k}" for k in keys)
+    updates = ", ".join(f"{c} = s.{c}" for c in cols if c not in keys)
+    merge = (
+        f"MERGE INTO {table} t USING {staging} s ON ({on}) "
+        f"WHEN MATCHED THEN UPDATE SET {updates} "
+        f"WHEN NOT MATCHED THEN INSERT ({', '.join(cols)}) VALUES ({', '.join('s.' + c for c in cols)})"
+    )
+    jvm = spark.sparkContext._gateway.jvm
+    conn = jvm.java.sql.DriverManager.getConnection(url, properties.get("user"), properties.get("password"))
+    try:
+        conn.createStatement().execute(merge)
+    finally:
+        conn.close()
+
+
+def archive_coverage(
+    spark: SparkSession, root: str, start: str = DEFAULT_START, as_of: str = DEFAULT_AS_OF, interval: str = "1h"
+) -> DataFrame:
+    """Per perpetual, the monthly archive files in range plus daily files after
+    the last complete month, each marked stored, available or absent.
+
+    A file is ``stored`` when the bar table holds bars in its period,
+    ``available`` when the contract was listed for the whole period (so the
+    exchange publishes it), else ``absent``.
+    """
+    prepare(spark)
+    lo, hi = literal_ms(start), literal_ms(as_of)
+    c = contracts(spark, root).where(F.col("contract_type") == "PERPETUAL")
+    dates = F.struct(ts_to_ms(F.col("onboard_date")).alias("on"), ts_to_ms(F.col("delivery_date")).alias("off"))
+    per = c.groupBy("symbol").agg(F.max_by(dates, (F.col("listing_source") == "live").cast("int")).alias("d"))
+    start_d = F.to_date(ms_to_ts(F.lit(lo)))
+    end_d = F.to_date(ms_to_ts(F.lit(hi)))
+    last_full_month = F.trunc(end_d, "month")
+    months = per.select(
+        "symbol", "d",
+        F.explode(
+            F.when(
+                F.trunc(start_d, "month") <= F.add_months(last_full_month, -1),
+                F.sequence(F.trunc(start_d, "month"), F.add_months(last_full_month, -1), F.expr("interval 1 month")),
+            ).otherwise(F.array().cast("array<date>"))
+        ).alias("p"),
+    ).select("symbol", "d", "p", F.lit("monthly").alias("kind"), F.add_months("p", 1).alias("p_end"))
+    days = per.select(
+        "symbol", "d",
+        F.explode(
+            F.when(
+                last_full_month <= F.date_sub(end_d, 1),
+                F.sequence(last_full_month, F.date_sub(end_d, 1), F.expr("interval 1 day")),
+            ).otherwise(F.array().cast("array<date>"))
+        ).alias("p"),
+    ).select("symbol", "d", "p", F.lit("daily").alias("kind"), F.date_add("p", 1).alias("p_end"))
+    files = months.unionByName(days)
+    stored = (
+        crypto_bars(spark, root)
+        .where((F.col("market") == "um") & (F.col("interval") == interval))
+        .select("symbol", F.to_date(ms_to_ts(F.col("open_ms"))).alias("day"))
+        .distinct()
+    )
+    p_lo = ts_to_ms(F.col("p").cast("timestamp"))
+    p_hi = ts_to_ms(F.col("p_end").cast("timestamp"))
+    # Each stored day names the two files that would hold it; an equi-join on
+    # that name marks files as stored without pairing files with days.
+    stored_files = (
+        stored.select("symbol", F.lit("monthly").alias("kind"), F.trunc("day", "month").alias("p"))
+        .unionByName(stored.select("symbol", F.lit("daily").alias("kind"), F.col("day").alias("p")))
+        .distinct()
+        .withColumn("is_stored", F.lit(True))
+    )
+    out = files.join(stored_files, ["symbol", "kind", "p"], "left")
+    status = (
+        F.when(F.col("is_stored"), F.lit("stored"))
+        .when((F.col("d.on") <= p_lo) & (F.col("d.off") >= p_hi), F.lit("available"))
+        .otherwise(F.lit("absent"))
+    )
+    name = F.concat_ws(
+        "-", "symbol", F.lit(interval),
+        F.when(F.col("kind") == "monthly", F.date_format("p", "yyyy-MM")).otherwise(F.date_format("p", "yyyy-MM-dd")),
+    )
+    return out.select("symbol", "kind", F.col("p").alias("period_start"), F.concat(name, F.lit(".zip")).alias("file"),
+                      status.alias("status"))

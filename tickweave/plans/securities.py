@@ -169,3 +169,58 @@ def adjusted_daily_refresh(
     result = result.select(*ADJUSTED_COLUMNS)
     replace_snapshot(spark, result, path, "date")
     return read_back(spark, path, result).select(*ADJUSTED_COLUMNS)
+
+
+def align_raw_adjusted(spark: SparkSession, root: str) -> DataFrame:
+    """Backward-adjusted and raw daily OHLC side by side per (code, date).
+
+    The backward factor is derived from the corporate actions (the forward
+    factor over the code's first one), so raw and adjusted prices come from
+    one timeline and are joined on (code, date), never by row position.
+    """
+    prepare(spark)
+    bars, actions = adjusted_inputs(spark, root)
+    adjusted = ADJ.backward_adjust(ADJ.forward_adjust(bars, actions)).select(
+        "code", "date", "hfq", "open_hfq", "high_hfq", "low_hfq", "close_hfq"
+    )
+    raw = bars.where(F.col("open") != 0).select("code", "date", "open", "high", "low", "close", "volume", "amount")
+    return raw.join(adjusted, ["code", "date"], "left")
+
+
+def convertible_history(spark: SparkSession, root: str, as_of: str = "2024-12-31") -> DataFrame:
+    """Listed bonds' daily bars with their valuation and the underlying share's bar.
+
+    Bond prices are rescaled from reader units; ``amount`` is the mean of
+    open, high, low and close times volume; ``premium_pct`` is the conversion
+    premium in percent and ``double_low`` = close + premium_pct. The share's
+    bar is joined on date (left), never aligned by row position.
+    """
+    prepare(spark)
+    sec = read_table(spark, root, "securities")
+    listed = bounded_broadcast(
+        BONDS.bond_master(sec, as_of, "include").select("bond_code", "bond_name", "stock_code", "size")
+    )
+    daily = daily_bars(spark, root)
+    keyed = daily.withColumn("six", six_digits(F.col("code")))
+    scale = BONDS.BOND_PRICE_SCALE
+    bond_bars = keyed.join(listed, F.col("six") == F.col("bond_code")).select(
+        "bond_code", "bond_name", "stock_code", "size", "date",
+        *[(F.col(c) / scale).alias(c) for c in ("open", "high", "low", "close")],
+        (F.col("volume") * BONDS.BOND_VOLUME_SCALE).alias("volume"),
+    )
+    bonds = bounded_broadcast(sec.where(F.col("kind") == "bond"))
+    vals = BONDS.valuation(bonds, daily).select("bond_code", "date", "value", "premium")
+    with_val = bond_bars.join(vals, ["bond_code", "date"])
+    shares = keyed.select(
+        F.col("six").alias("stock_code"), "date",
+        F.col("open").alias("stock_open"), F.col("close").alias("stock_close"), F.col("volume").alias("stock_volume"),
+    )
+    out = with_val.join(shares, ["stock_code", "date"], "left")
+    mean_price = (F.col("open") + F.col("high") + F.col("low") + F.col("close")) / 4.0
+    return out.select(
+        "bond_code", "date", "bond_name", "stock_code", "open", "high", "low", "close", "volume",
+        (mean_price * F.col("volume")).alias("amount"), "value",
+        (F.col("premium") * 100.0).alias("premium_pct"),
+        (F.col("close") + F.col("premium") * 100.0).alias("double_low"),
+        "size", "stock_open", "stock_close", "stock_volume",
+    )
