@@ -38,10 +38,36 @@ def test_money_flow_worked_case(spark):
         ("SHSE.600000", dt.datetime(2024, 1, 3, 9, 31), 88.0, 50.0),
     ]
     df = spark.createDataFrame(rows, "code string, datetime timestamp, close double, amount double")
-    from tickweave.operators.bars import with_returns
+    from tickweave.operators.bars import day_partitioned, with_returns
 
-    out = with_returns(df).orderBy("datetime").collect()
+    out = with_returns(day_partitioned(df)).orderBy("datetime").collect()
     assert out[0].money_flow is None
     assert out[1].money_flow == pytest.approx(50.0)
     assert out[2].chgpct == pytest.approx(-0.2)
     assert out[2].money_flow is None
+
+
+def test_last_snapshot_of_a_day_equals_the_daily_bar(spark, data_root):
+    snaps = shares.intraday_snapshots(spark, data_root)
+    daily = shares.daily_bars_from_minutes(spark, data_root).toPandas().set_index(["code", "date"])
+    from pyspark.sql import functions as F
+
+    last = (
+        snaps.withColumn("date", F.to_date("datetime"))
+        .groupBy("code", "date")
+        .agg(F.max_by(F.struct("open", "high", "low", "close", "volume", "amount", "money_flow"), "datetime").alias("s"))
+        .select("code", "date", "s.*")
+        .toPandas()
+    )
+    assert len(last) == len(daily)
+    for r in last.itertuples():
+        d = daily.loc[(r.code, r.date)]
+        for c in ("open", "high", "low", "close", "volume", "amount"):
+            assert getattr(r, c) == pytest.approx(d[c])
+
+
+def test_fill_missing_backward_first(spark, data_root):
+    fwd = shares.fill_missing(spark, data_root).toPandas()
+    bwd = shares.fill_missing(spark, data_root, order="backward_first").toPandas()
+    assert len(fwd) == len(bwd)
+    assert fwd.filled.sum() == bwd.filled.sum()

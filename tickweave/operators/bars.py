@@ -2,9 +2,10 @@
 day-so-far snapshots.
 
 Bars are keyed by ``(code, datetime)``; ``datetime`` is the right edge of the
-bar in exchange wall clock. Windows run per ``(code, trading day)`` so that a
-busy instrument never lands in a single task; values that cross a day edge
-come from a small per-day summary.
+bar in exchange wall clock. Bars are shuffled once, by ``(code, trading day)``;
+windows and rollups then run within that partitioning, so a busy instrument
+never lands in a single task. Values that cross a day edge come from a small
+per-day summary joined back.
 """
 
 from __future__ import annotations
@@ -12,7 +13,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickweave.operators.sequence import with_neighbors
 
 MICROS_PER_MINUTE = 60_000_000
 
@@ -23,16 +23,47 @@ def money_flow(ret: Column, amount: Column) -> Column:
     return F.when(ret.isNotNull() & amount.isNotNull() & (arg > 0), F.log2(arg) * amount)
 
 
+def day_partitioned(bars: DataFrame, code: str = "code", time: str = "datetime") -> DataFrame:
+    """Bars with a ``date`` column, one row per (code, time), hash-partitioned by (code, date).
+
+    Rows equal on (code, time) are copies. This is the only full shuffle of
+    the minute-bar jobs: dedup, per-day windows and per-day rollups all group
+    by supersets of (code, date), so Spark reuses this partitioning for them.
+    A busy code spreads over one task per trading day.
+    """
+    dated = bars.withColumn("date", F.to_date(F.col(time))).repartition(code, "date")
+    others = [c for c in bars.columns if c not in (code, time)]
+    return dated.groupBy(code, "date", time).agg(*[F.max(c).alias(c) for c in others])
+
+
+def day_closes(bars: DataFrame, code: str = "code", time: str = "datetime") -> DataFrame:
+    """Per (code, date): the day's last close and the last close of the code's previous date present.
+
+    One row per trading day, so the per-code window runs over a small table.
+    """
+    days = bars.groupBy(code, "date").agg(F.max_by("close", time).alias("dclose"))
+    return days.withColumn("dclose_lag1", F.lag("dclose").over(Window.partitionBy(code).orderBy("date")))
+
+
 def with_returns(bars: DataFrame, code: str = "code", time: str = "datetime") -> DataFrame:
-    """Add ``chgpct`` (close over the previous bar's close, across days) and ``money_flow``.
+    """Add ``chgpct`` (close over the previous bar's close, across days), ``money_flow``,
+    and the day columns ``dclose`` and ``dclose_lag1``.
 
-    ``bars`` must hold one row per ``(code, time)``.
+    ``bars`` comes from :func:`day_partitioned`. Within a day the previous
+    close is a lag over (code, date); the first bar of a day takes the
+    previous date's last close from the per-day summary.
     """
-    out = with_neighbors(bars, [code], time, F.to_date(F.col(time)), prev={"__prev_close": "close"})
-    prev = F.col("__prev_close")
-    ret = F.when(prev != 0, F.col("close") / prev - F.lit(1.0))
-    return out.withColumn("chgpct", ret).withColumn("money_flow", money_flow(F.col("chgpct"), F.col("amount"))).drop(
-        "__prev_close"
+    joined = bars.join(day_closes(bars, code, time), [code, "date"], "left")
+    w = Window.partitionBy(code, "date").orderBy(time)
+    prev_in_day = F.lag(F.struct(F.col("close").alias("c"))).over(w)
+    prev = F.when(prev_in_day.isNull(), F.col("dclose_lag1")).otherwise(prev_in_day.getField("c"))
+    out = joined.withColumn("__prev_close", prev)
+    p = F.col("__prev_close")
+    ret = F.when(p != 0, F.col("close") / p - F.lit(1.0))
+    return (
+        out.withColumn("chgpct", ret)
+        .withColumn("money_flow", money_flow(F.col("chgpct"), F.col("amount")))
+        .drop("__prev_close")
     )
 
 
@@ -50,10 +81,10 @@ def ohlcv_aggs(time: str = "datetime") -> list[Column]:
 
 
 def daily_from_minutes(bars: DataFrame) -> DataFrame:
-    """Roll one-minute bars (one row per ``(code, datetime)``) into daily bars with money flow."""
+    """Roll one-minute bars (from :func:`day_partitioned`) into daily bars with money flow."""
     flows = with_returns(bars)
     return (
-        flows.groupBy("code", F.to_date("datetime").alias("date"))
+        flows.groupBy("code", "date")
         .agg(
             *ohlcv_aggs()[:4],
             F.min("datetime").alias("first_time"),
@@ -92,20 +123,20 @@ def resample(bars: DataFrame, width_minutes: int = 15) -> DataFrame:
 def snapshots(bars: DataFrame) -> DataFrame:
     """Day-so-far OHLCV, money flow and day return at each bar.
 
-    One row per input bar (``bars`` holds one row per ``(code, datetime)``).
-    ``dclose`` is the day's last close and ``dclose_lag1`` the last close of the
-    code's previous trading date present; ``dchgpct_next0`` looks ahead and is
-    a label, not a feature.
+    One row per input bar (``bars`` comes from :func:`day_partitioned`).
+    ``dclose`` is the day's last close and ``dclose_lag1`` the last close of
+    the code's previous trading date present; ``dchgpct_next0`` looks ahead
+    and is a label, not a feature.
     """
-    flows = with_returns(bars).withColumn("date", F.to_date("datetime"))
+    flows = with_returns(bars)
     running = (
         Window.partitionBy("code", "date")
         .orderBy("datetime")
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    snap = flows.select(
+    lag1 = F.col("dclose_lag1")
+    return flows.select(
         "code",
-        "date",
         "datetime",
         F.first("open").over(running).alias("open"),
         F.max("high").over(running).alias("high"),
@@ -115,22 +146,6 @@ def snapshots(bars: DataFrame) -> DataFrame:
         F.sum("amount").over(running).alias("amount"),
         F.sum("money_flow").over(running).alias("money_flow"),
         F.col("chgpct").alias("chgpct_1m"),
-    )
-    days = flows.groupBy("code", "date").agg(F.max_by("close", "datetime").alias("dclose"))
-    days = days.withColumn("dclose_lag1", F.lag("dclose").over(Window.partitionBy("code").orderBy("date")))
-    out = snap.join(days, ["code", "date"], "left")
-    lag1 = F.col("dclose_lag1")
-    return out.select(
-        "code",
-        "datetime",
-        "open",
-        "high",
-        "low",
-        "close",
-        "volume",
-        "amount",
-        "money_flow",
-        "chgpct_1m",
         "dclose",
         "dclose_lag1",
         F.when(lag1 != 0, F.col("close") / lag1 - 1.0).alias("dchgpct"),

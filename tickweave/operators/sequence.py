@@ -26,7 +26,7 @@ def with_neighbors(
     df: DataFrame,
     keys: Sequence[str],
     order: str,
-    bucket: Column | None,
+    bucket: Column | str | None,
     prev: dict[str, str] | None = None,
     next: dict[str, str] | None = None,
 ) -> DataFrame:
@@ -46,8 +46,8 @@ def with_neighbors(
             out = out.withColumn(alias, F.lead(c).over(w))
         return out
 
-    d = df.withColumn(_B, bucket)
-    w = Window.partitionBy(*keys, _B).orderBy(order)
+    d, b, added = _bucketed(df, bucket)
+    w = Window.partitionBy(*keys, b).orderBy(order)
     prev_struct = F.struct(*[F.col(c).alias(a) for a, c in prev.items()]) if prev else None
     next_struct = F.struct(*[F.col(c).alias(a) for a, c in next.items()]) if next else None
     if prev:
@@ -60,16 +60,16 @@ def with_neighbors(
         aggs.append(F.max_by(prev_struct, F.col(order)).alias("__last"))
     if next:
         aggs.append(F.min_by(next_struct, F.col(order)).alias("__first"))
-    summary = df.withColumn(_B, bucket).groupBy(*keys, _B).agg(*aggs)
-    ws = Window.partitionBy(*keys).orderBy(_B)
-    carried = [F.col(k) for k in keys] + [F.col(_B)]
+    summary = (df.withColumn(_B, bucket) if added else df).groupBy(*keys, b).agg(*aggs)
+    ws = Window.partitionBy(*keys).orderBy(b)
+    carried = [F.col(k) for k in keys] + [F.col(b)]
     if prev:
         carried.append(F.lag("__last").over(ws).alias("__prev_b"))
     if next:
         carried.append(F.lead("__first").over(ws).alias("__next_b"))
     summary = summary.select(*carried)
 
-    out = d.join(summary, [*keys, _B], "left")
+    out = d.join(summary, [*keys, b], "left")
     extra = []
     if prev:
         p = F.coalesce(F.col("__prev_in"), F.col("__prev_b"))
@@ -81,52 +81,79 @@ def with_neighbors(
     return out.select(*keep, *extra)
 
 
+def _bucketed(df: DataFrame, bucket: Column | str) -> tuple[DataFrame, str, bool]:
+    """Attach the bucket column; returns (frame, bucket column name, whether it was added)."""
+    if isinstance(bucket, str):
+        return df, bucket, False
+    return df.withColumn(_B, bucket), _B, True
+
+
 def fill_nulls(
     df: DataFrame,
     keys: Sequence[str],
     order: Sequence[str],
     cols: Sequence[str],
-    bucket: Column | None,
+    bucket: Column | str | None,
     direction: str = "forward",
 ) -> DataFrame:
     """Replace nulls in ``cols`` with the nearest non-null value of the series.
 
     ``forward`` takes the nearest earlier value, ``backward`` the nearest later
-    one. Each column is filled on its own. Rows are never added or removed.
+    one, ``forward_then_backward`` and ``backward_then_forward`` run both
+    passes in the given order (in one pass over the data). Each column is
+    filled on its own. Rows are never added or removed. ``bucket`` is a
+    column (or column name) that does not decrease along ``order``.
     """
-    if direction not in ("forward", "backward"):
-        raise ValueError(f"direction must be forward or backward, not {direction!r}")
-    fwd = direction == "forward"
-    ordering = _cols(order) if fwd else [F.col(o).desc() for o in order]
+    passes = {
+        "forward": ["forward"],
+        "backward": ["backward"],
+        "forward_then_backward": ["forward", "backward"],
+        "backward_then_forward": ["backward", "forward"],
+    }
+    if direction not in passes:
+        raise ValueError(f"unknown fill direction {direction!r}")
+    wanted = passes[direction]
     frame = (Window.unboundedPreceding, Window.currentRow)
 
+    def ordering(fwd: bool):
+        return _cols(order) if fwd else [F.col(o).desc() for o in order]
+
     if bucket is None:
-        w = Window.partitionBy(*keys).orderBy(*ordering).rowsBetween(*frame)
+        filled = {}
+        for d in wanted:
+            w = Window.partitionBy(*keys).orderBy(*ordering(d == "forward")).rowsBetween(*frame)
+            filled[d] = {c: F.last(c, ignorenulls=True).over(w) for c in cols}
         return df.select(
-            *[F.last(c, ignorenulls=True).over(w).alias(c) if c in cols else F.col(c) for c in df.columns]
+            *[F.coalesce(*[filled[d][c] for d in wanted]).alias(c) if c in cols else F.col(c) for c in df.columns]
         )
 
-    d = df.withColumn(_B, bucket)
-    w = Window.partitionBy(*keys, _B).orderBy(*ordering).rowsBetween(*frame)
-    d = d.select(*d.columns, *[F.last(c, ignorenulls=True).over(w).alias(f"__in_{c}") for c in cols])
-
-    pick = F.max_by if fwd else F.min_by
+    d, b, added = _bucketed(df, bucket)
     pos = F.struct(*_cols(order))
-    summary = (
-        df.withColumn(_B, bucket)
-        .groupBy(*keys, _B)
-        .agg(*[pick(F.col(c), F.when(F.col(c).isNotNull(), pos)).alias(f"__edge_{c}") for c in cols])
-    )
-    ws = Window.partitionBy(*keys).orderBy(F.col(_B) if fwd else F.col(_B).desc()).rowsBetween(
-        Window.unboundedPreceding, -1
-    )
-    summary = summary.select(
-        *keys, _B, *[F.last(f"__edge_{c}", ignorenulls=True).over(ws).alias(f"__carry_{c}") for c in cols]
-    )
-    out = d.join(summary, [*keys, _B], "left")
-    return out.select(
-        *[F.coalesce(F.col(f"__in_{c}"), F.col(f"__carry_{c}")).alias(c) if c in cols else F.col(c) for c in df.columns]
-    )
+    inner = []
+    aggs = []
+    for dr in wanted:
+        fwd = dr == "forward"
+        w = Window.partitionBy(*keys, b).orderBy(*ordering(fwd)).rowsBetween(*frame)
+        inner += [F.last(c, ignorenulls=True).over(w).alias(f"__in_{dr}_{c}") for c in cols]
+        pick = F.max_by if fwd else F.min_by
+        aggs += [pick(F.col(c), F.when(F.col(c).isNotNull(), pos)).alias(f"__edge_{dr}_{c}") for c in cols]
+    d = d.select(*d.columns, *inner)
+    summary = df if not added else df.withColumn(_B, bucket)
+    summary = summary.groupBy(*keys, b).agg(*aggs)
+    carried = []
+    for dr in wanted:
+        fwd = dr == "forward"
+        ws = Window.partitionBy(*keys).orderBy(F.col(b) if fwd else F.col(b).desc()).rowsBetween(
+            Window.unboundedPreceding, -1
+        )
+        carried += [F.last(f"__edge_{dr}_{c}", ignorenulls=True).over(ws).alias(f"__carry_{dr}_{c}") for c in cols]
+    summary = summary.select(*keys, b, *carried)
+    out = d.join(summary, [*keys, b], "left")
+    result = {
+        c: F.coalesce(*[x for dr in wanted for x in (F.col(f"__in_{dr}_{c}"), F.col(f"__carry_{dr}_{c}"))])
+        for c in cols
+    }
+    return out.select(*[result[c].alias(c) if c in cols else F.col(c) for c in df.columns])
 
 
 def latest_per_key(df: DataFrame, keys: Sequence[str], version: str) -> DataFrame:

@@ -24,8 +24,8 @@ BAR_COLUMNS = ["datetime", "code", "open", "high", "low", "close", "volume", "am
 
 
 def minute_bars(spark: SparkSession, root: str) -> DataFrame:
-    """Landed one-minute bars with copies removed (rows equal on code and time are copies)."""
-    return read_table(spark, root, "minute_bars").dropDuplicates(["code", "datetime"])
+    """Landed one-minute bars with copies removed, partitioned by (code, date), with ``date``."""
+    return B.day_partitioned(read_table(spark, root, "minute_bars"))
 
 
 def scan_range(
@@ -90,13 +90,11 @@ def resample_bars(spark: SparkSession, root: str, width_minutes: int = 15) -> Da
 def fill_missing(spark: SparkSession, root: str, order: str = "forward_first") -> DataFrame:
     """Per-code fill of null ``amount`` in time order, forward then backward by default."""
     prepare(spark)
-    bars = minute_bars(spark, root).select("code", "datetime", F.col("amount"), F.col("amount").alias("__orig"))
-    passes = ["forward", "backward"] if order == "forward_first" else ["backward", "forward"]
     if order not in ("forward_first", "backward_first"):
         raise ValueError("order must be forward_first or backward_first")
-    out = bars
-    for direction in passes:
-        out = fill_nulls(out, ["code"], ["datetime"], ["amount"], F.to_date("datetime"), direction)
+    direction = "forward_then_backward" if order == "forward_first" else "backward_then_forward"
+    bars = minute_bars(spark, root).select("code", "date", "datetime", "amount", F.col("amount").alias("__orig"))
+    out = fill_nulls(bars, ["code"], ["datetime"], ["amount"], "date", direction)
     return out.select(
         "code", "datetime", "amount", (F.col("__orig").isNull() & F.col("amount").isNotNull()).alias("filled")
     )
@@ -116,14 +114,17 @@ def latest_n_per_key(
     """
     prepare(spark)
     ts = F.col("datetime")
-    bars = minute_bars(spark, root)
+    bars = read_table(spark, root, "minute_bars")
     if start is not None:
         bars = bars.where(ts >= F.to_timestamp(F.lit(start)))
     if end is not None:
         bars = bars.where(ts <= F.to_timestamp(F.lit(end)))
+    # Copies share a dense rank, so ranking needs no prior dedup; the few
+    # ranked rows are deduplicated after the per-code top-n.
     w = Window.partitionBy("code").orderBy(F.col("datetime").desc())
-    ranked = bars.withColumn("row_n", F.row_number().over(w)).where(F.col("row_n") <= n)
-    return ranked.select("code", "datetime", "close", "volume", "row_n")
+    ranked = bars.withColumn("row_n", F.dense_rank().over(w)).where(F.col("row_n") <= n)
+    ranked = ranked.dropDuplicates(["code", "datetime"])
+    return ranked.select("code", "datetime", "close", "volume", F.col("row_n").cast("int").alias("row_n"))
 
 
 def latest_and_next_record(spark: SparkSession, root: str, at: str = "2024-12-31 11:00:00") -> DataFrame:
