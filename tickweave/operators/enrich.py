@@ -63,9 +63,9 @@ def attach_funding(bars: DataFrame, events: DataFrame) -> DataFrame:
     joined = bars.join(
         events.withColumnRenamed("ftime_ms", "t_ms"), ["symbol", "t_ms"], "left"
     ).withColumnRenamed("gap_hours", "funding_interval")
-    for direction in ("forward", "backward"):
-        joined = fill_nulls(joined, ["symbol"], ["t_ms"], ["funding_interval"], day_bucket(F.col("t_ms")), direction)
-    return joined
+    return fill_nulls(
+        joined, ["symbol"], ["t_ms"], ["funding_interval"], day_bucket(F.col("t_ms")), "forward_then_backward"
+    )
 
 
 def attach_positioning(bars: DataFrame, slots: DataFrame) -> DataFrame:
