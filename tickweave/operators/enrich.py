@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickweave.functions.times import DAY_MS, HOUR_MS, MINUTE_MS, epoch_ms, ts_to_ms
@@ -187,3 +187,29 @@ def holder_rollup(holders: DataFrame) -> DataFrame:
             "holder_addresses"
         ),
     )
+
+
+# Chains whose holder lists are kept: the nine supported networks.
+KNOWN_CHAINS = ["ETHEREUM", "POLYGON", "BSC", "AVALANCHE", "ARBITRUM_ONE", "OPTIMISM", "BASE", "ZKSYNC", "MERLIN"]
+TOP_HOLDERS = 20
+
+
+def chain_key(chain: Column) -> Column:
+    """Chain name normalized like the supported-network names (upper case, blanks to underscores)."""
+    return F.regexp_replace(F.upper(F.trim(chain)), " ", "_")
+
+
+def top_holders(holders: DataFrame, n: int = TOP_HOLDERS) -> DataFrame:
+    """The ``n`` largest balances per (snapshot, code, chain), skipping blank
+    addresses and chains outside the supported networks.
+
+    The rank is filtered against a literal, so each task keeps only its local
+    top ``n`` per group before the shuffle.
+    """
+    kept = holders.where(
+        F.col("wallet_address").isNotNull()
+        & (F.trim(F.col("wallet_address")) != "")
+        & chain_key(F.col("chain")).isin(KNOWN_CHAINS)
+    )
+    w = Window.partitionBy("datetime", "code", "chain").orderBy(F.col("amount").desc(), F.col("wallet_address"))
+    return kept.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= n)

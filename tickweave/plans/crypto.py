@@ -605,3 +605,12 @@ def archive_coverage(
     )
     return out.select("symbol", "kind", F.col("p").alias("period_start"), F.concat(name, F.lit(".zip")).alias("file"),
                       status.alias("status"))
+
+
+def resolve_asset_ids(spark: SparkSession, root: str) -> DataFrame:
+    """Each contract's base asset (free text) matched to the ranked coin catalog."""
+    prepare(spark)
+    from tickweave.operators.assets import resolve
+
+    queries = contracts(spark, root).select(base_asset(F.col("symbol")).alias("query"))
+    return resolve(queries, read_table(spark, root, "coin_markets"))

@@ -71,3 +71,91 @@ def packed_share_bars(docs: DataFrame, body: str = "body") -> DataFrame:
         F.try_to_date(F.trim(f[pos["date"]]), "yyyy-MM-dd").alias("date"),
         *[F.trim(f[pos[c]]).try_cast("double").alias(c) for c in ("open", "high", "low", "close", "volume", "amount")],
     )
+
+
+DAY_END_OFFSET = "INTERVAL '23:59:59' HOUR TO SECOND"
+
+
+def compact_instrument(symbol) -> "F.Column":
+    """``BASE/QUOTE:SETTLE`` becomes ``BASEQUOTE``."""
+    return F.regexp_replace(F.substring_index(symbol, ":", 1), "/", "")
+
+
+def swap_bars(payloads: DataFrame) -> DataFrame:
+    """Daily swap bars from saved ``[open_time, open, high, low, close, volume]`` arrays.
+
+    Quote volume is volume times the mean of open, high, low and close; the
+    bar closes at open + 23:59:59; rows are keyed by the compacted symbol and
+    exact repeats are dropped.
+    """
+    rows = payloads.select(
+        compact_instrument(F.col("symbol")).alias("code"),
+        F.explode(F.from_json("body", "array<array<string>>")).alias("a"),
+    )
+    typed = rows.select(
+        "code",
+        ms_to_ts(F.col("a")[0].try_cast("long")).alias("open_time"),
+        *[F.col("a")[i].try_cast("double").alias(c) for i, c in enumerate(["open", "high", "low", "close", "volume"], 1)],
+    ).dropDuplicates()
+    mean = (F.col("open") + F.col("high") + F.col("low") + F.col("close")) / 4.0
+    return typed.select(
+        "code", "open_time", (F.col("open_time") + F.expr(DAY_END_OFFSET)).alias("close_time"),
+        "open", "high", "low", "close", "volume", (F.col("volume") * mean).alias("quote_volume"),
+    )
+
+
+# Fund net-value columns as the vendor labels them, and their open statuses.
+FUND_LABELS = {
+    "净值日期": "date", "单位净值": "net_value", "累计净值": "cumsum_value", "日增长率": "daily_growth",
+    "申购状态": "subscription", "赎回状态": "redemption",
+}
+SUBSCRIPTION_OPEN = "开放申购"
+REDEMPTION_OPEN = "开放赎回"
+
+
+def fund_values(rows: DataFrame) -> DataFrame:
+    """Fund net values with ``tradable`` = subscription and redemption both open."""
+    r = rows.select("code", *[F.col(k).alias(v) for k, v in FUND_LABELS.items()])
+    return r.select(
+        "code",
+        F.try_to_date(F.col("date")).alias("date"),
+        F.col("net_value").try_cast("double").alias("net_value"),
+        F.col("cumsum_value").try_cast("double").alias("cumsum_value"),
+        F.col("daily_growth").try_cast("double").alias("daily_growth"),
+        ((F.col("subscription") == SUBSCRIPTION_OPEN) & (F.col("redemption") == REDEMPTION_OPEN)).alias("tradable"),
+    )
+
+
+LIMIT_UP_POOL_SCHEMA = (
+    "struct<data:struct<pool:array<struct<c:string,m:int,n:string,p:long,zdp:double,amount:double,"
+    "ltsz:double,tshare:double,hs:double,lbc:int,fbt:int,lbt:int,fund:double,zbc:int,hybk:string,"
+    "zttj:struct<days:int,ct:int>>>>>"
+)
+# Vendor prices in the pool are scaled by 1,000; seal times are HHmmss without leading zeros.
+POOL_PRICE_SCALE = 1000.0
+
+
+def limit_up_pool(payloads: DataFrame) -> DataFrame:
+    """Daily limit-up lists ``(date, body)``: position from 1 in list order, price / 1000,
+    seal times padded to six digits, streak as ``days/count``."""
+    parsed = payloads.select("date", F.from_json("body", LIMIT_UP_POOL_SCHEMA).alias("j"))
+    rows = parsed.select("date", F.posexplode("j.data.pool").alias("pos", "e"))
+    return rows.select(
+        F.try_to_date(F.col("date").cast("string"), "yyyyMMdd").alias("date"),
+        (F.col("pos") + 1).cast("int").alias("position"),
+        qualify(F.col("e.c")).alias("code"),
+        F.col("e.n").alias("name"),
+        F.col("e.zdp").alias("pct_change"),
+        (F.col("e.p") / POOL_PRICE_SCALE).alias("price"),
+        F.col("e.amount").alias("amount"),
+        F.col("e.ltsz").alias("float_cap"),
+        F.col("e.tshare").alias("total_cap"),
+        F.col("e.hs").alias("turnover"),
+        F.col("e.fund").alias("seal_fund"),
+        F.lpad(F.col("e.fbt").cast("string"), 6, "0").alias("first_seal_time"),
+        F.lpad(F.col("e.lbt").cast("string"), 6, "0").alias("last_seal_time"),
+        F.col("e.zbc").alias("broken_count"),
+        F.concat_ws("/", F.col("e.zttj.days").cast("string"), F.col("e.zttj.ct").cast("string")).alias("streak"),
+        F.col("e.lbc").alias("consecutive_limits"),
+        F.col("e.hybk").alias("industry"),
+    )
