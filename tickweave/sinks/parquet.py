@@ -57,10 +57,9 @@ def write_partitioned(
     """Append ``df`` to a partitioned table, rows sorted by ``sort_cols`` within files.
 
     Sorting within files keeps row-group statistics tight, so later range
-    reads skip most of each file. Empty input writes nothing.
+    reads skip most of each file. Empty input adds no partition and no row
+    (the input is not computed twice to find that out).
     """
-    if df.isEmpty():
-        return
     _writer(df, partition_cols, sort_cols).mode(mode).parquet(path)
 
 
@@ -79,8 +78,6 @@ def append_new_partitions(
     """
     stored = read_stored(spark, path)
     if force:
-        if df.isEmpty():
-            return
         (
             _writer(df, [partition_col], sort_cols)
             .mode("overwrite")
@@ -98,17 +95,23 @@ def append_new_partitions(
 def replace_snapshot(spark: SparkSession, df: DataFrame, path: str, date_col: str) -> bool:
     """Replace the whole stored table unless its first and last dates are unchanged.
 
-    Returns True when the table was written.
+    The new table is computed once, into a staging folder beside the stored
+    one (it may read the stored table, which cannot be overwritten while being
+    read); its date span comes from the staged files. Returns True when the
+    stored table was replaced.
     """
     stored = read_stored(spark, path)
-    span = df.agg(F.min(date_col).alias("lo"), F.max(date_col).alias("hi")).first()
-    if stored is not None:
-        old = stored.agg(F.min(date_col).alias("lo"), F.max(date_col).alias("hi")).first()
-        if (old["lo"], old["hi"]) == (span["lo"], span["hi"]):
-            return False
+    if stored is None:
+        df.write.option("compression", COMPRESSION).mode("overwrite").parquet(path)
+        return True
     staging = f"{path.rstrip('/')}.staging-{uuid.uuid4().hex}"
     df.write.option("compression", COMPRESSION).mode("overwrite").parquet(staging)
-    spark.read.parquet(staging).write.option("compression", COMPRESSION).mode("overwrite").parquet(path)
+    staged = spark.read.schema(df.schema).parquet(staging)
+    span = staged.agg(F.min(date_col).alias("lo"), F.max(date_col).alias("hi")).first()
+    old = stored.agg(F.min(date_col).alias("lo"), F.max(date_col).alias("hi")).first()
+    if (old["lo"], old["hi"]) == (span["lo"], span["hi"]):
+        return False
+    staged.write.option("compression", COMPRESSION).mode("overwrite").parquet(path)
     return True
 
 
@@ -147,8 +150,6 @@ def upsert_keep_latest(
     merged with the batch in a staging folder, which then overwrites exactly
     those partitions. Applying the same batch twice gives the same table.
     """
-    if new.isEmpty():
-        return
     stored = read_stored(spark, path)
     if stored is None:
         write_partitioned(new, path, partition_cols, sort_cols)
@@ -160,7 +161,7 @@ def upsert_keep_latest(
     merged = kept.unionByName(new.select(*stored.columns))
     staging = f"{path.rstrip('/')}.staging-{uuid.uuid4().hex}"
     _writer(merged, partition_cols, sort_cols).mode("overwrite").parquet(staging)
-    staged = spark.read.parquet(staging)
+    staged = spark.read.schema(merged.schema).parquet(staging)
     (
         _writer(staged, partition_cols, sort_cols)
         .mode("overwrite")
