@@ -130,3 +130,23 @@ def test_read_window_excludes_two_seconds_before(spark, tmp_path):
     got = crypto.read_bars(spark, path, start="2025-01-31 12:00:00", end="2025-01-31 13:00:00").collect()
     assert [r.close for r in got] == [2.0]
     assert got[0].open_time == dt.datetime(2025, 1, 31, 11, 59, 59)
+
+
+def test_patch_from_finer_bars_then_synthesize(spark):
+    h, m = 3_600_000, 60_000
+    t0 = 1_704_067_200_000
+    coarse = [
+        ("X", "um", "1h", t0, t0 + h - 1, 10.0, 12.0, 9.0, 11.0, 5.0, 50.0, 3, 1.0, 10.0),
+        ("X", "um", "1h", t0 + 3 * h, t0 + 4 * h - 1, 11.0, 11.0, 11.0, 11.0, 1.0, 11.0, 1, 0.0, 0.0),
+    ]
+    fine = [("X", "um", "1m", t0 + h + i * m, t0 + h + (i + 1) * m - 1, 20.0 + i, 30.0, 1.0, 21.0 + i, 1.0, 2.0, 1, 0.5, 1.0)
+            for i in range(60)]
+    fine += [("X", "um", "1m", t0 + 2 * h, t0 + 2 * h + m - 1, 5.0, 5.0, 5.0, 5.0, 1.0, 1.0, 1, 0.0, 0.0)]
+    bars = _bars(spark, coarse + fine)
+    patch = K.rollup(bars.where("interval = '1m'"), "1h", 60)
+    out = K.fill_gaps(K.patch_holes(bars.where("interval = '1h'"), patch)).orderBy("open_ms").collect()
+    assert [r.open_ms for r in out] == [t0 + k * h for k in range(4)]
+    patched = out[1]
+    assert patched.patched and not patched.synthetic
+    assert (patched.open, patched.close, patched.volume, patched["count"]) == (20.0, 80.0, 60.0, 60)
+    assert out[2].synthetic and out[2].close == 80.0

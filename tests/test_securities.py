@@ -99,3 +99,13 @@ def test_adjusted_refresh_is_stable_on_rerun(spark, data_root, tmp_path):
     first = securities.adjusted_daily_refresh(spark, data_root, store=store).toPandas()
     second = securities.adjusted_daily_refresh(spark, data_root, store=store).toPandas()
     assert_same_rows(second, first)
+
+
+def test_share_master_listing_day_index(spark, data_root):
+    master = securities.share_master(spark, data_root).toPandas().set_index("code")
+    cal = securities.trading_calendar(spark, data_root).toPandas().sort_values("date")
+    for code, r in master.iterrows():
+        later = cal[cal.date >= r.list_date] if r.list_date is not None else cal.iloc[0:0]
+        want = None if later.empty else int(later.day_index.iloc[0])
+        got = None if r.list_day_index != r.list_day_index or r.list_day_index is None else int(r.list_day_index)
+        assert got == want, code

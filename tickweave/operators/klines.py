@@ -105,9 +105,13 @@ def fill_gaps(bars: DataFrame) -> DataFrame:
         *[F.lit(0).cast("long" if c == "count" else "double").alias(c) for c in ZERO_COLUMNS],
         F.lit(True).alias("synthetic"),
     )
+    flags = ["patched"] if "patched" in bars.columns else []
     real = b.select(
-        *SERIES, "open_ms", "close_ms", "open", "high", "low", "close", *ZERO_COLUMNS, F.lit(False).alias("synthetic")
+        *SERIES, "open_ms", "close_ms", "open", "high", "low", "close", *ZERO_COLUMNS, *flags,
+        F.lit(False).alias("synthetic"),
     )
+    if flags:
+        synthetic = synthetic.withColumn("patched", F.lit(False))
     return real.unionByName(synthetic)
 
 
@@ -119,4 +123,51 @@ def history_rows(bars: DataFrame) -> DataFrame:
         ms_to_ts(F.col("close_ms")).alias("close_time"),
         *VALUE_COLUMNS,
         "synthetic",
+        *(["patched"] if "patched" in bars.columns else []),
+    )
+
+
+def rollup(bars: DataFrame, coarse: str, fine_steps: int) -> DataFrame:
+    """Bars of a coarser interval rolled up from finer bars of the same series.
+
+    Only complete periods (``fine_steps`` fine bars) give a bar, so a patch
+    never stands in for a period the finer source only partly covers.
+    """
+    step = interval_ms_value(coarse)
+    period = F.floor(F.col("open_ms") / F.lit(step)) * F.lit(step)
+    t = F.col("open_ms")
+    agg = bars.groupBy("symbol", "market", period.alias("open_ms")).agg(
+        F.min_by("open", t).alias("open"),
+        F.max("high").alias("high"),
+        F.min("low").alias("low"),
+        F.max_by("close", t).alias("close"),
+        *[F.sum(c).alias(c) for c in ZERO_COLUMNS],
+        F.count(F.lit(1)).alias("__n"),
+    )
+    return agg.where(F.col("__n") == fine_steps).drop("__n").select(
+        "symbol", "market", F.lit(coarse).alias("interval"), "open_ms",
+        (F.col("open_ms") + F.lit(step - 1)).alias("close_ms"),
+        "open", "high", "low", "close", *ZERO_COLUMNS,
+    )
+
+
+def interval_ms_value(interval: str) -> int:
+    from tickweave.functions.times import INTERVAL_MS
+
+    return INTERVAL_MS[interval]
+
+
+def patch_holes(bars: DataFrame, patch: DataFrame) -> DataFrame:
+    """Add second-source bars that fall strictly inside a series and on no stored key.
+
+    Each series' first and last open time bound the patch (nothing is added
+    before or after a series), and an anti-join on the key keeps stored bars
+    first. Patched rows are flagged ``patched``.
+    """
+    span = bars.groupBy(*SERIES).agg(F.min("open_ms").alias("__lo"), F.max("open_ms").alias("__hi"))
+    inside = patch.join(span, SERIES).where((F.col("open_ms") > F.col("__lo")) & (F.col("open_ms") < F.col("__hi")))
+    fresh = inside.join(bars.select(*SERIES, "open_ms"), [*SERIES, "open_ms"], "left_anti")
+    cols = [*SERIES, "open_ms", "close_ms", "open", "high", "low", "close", *ZERO_COLUMNS]
+    return bars.select(*cols, F.lit(False).alias("patched")).unionByName(
+        fresh.select(*cols, F.lit(True).alias("patched"))
     )

@@ -614,3 +614,48 @@ def resolve_asset_ids(spark: SparkSession, root: str) -> DataFrame:
 
     queries = contracts(spark, root).select(base_asset(F.col("symbol")).alias("query"))
     return resolve(queries, read_table(spark, root, "coin_markets"))
+
+
+# Finer interval whose complete periods patch holes of a coarser one.
+PATCH_SOURCES = {"1h": ("1m", 60), "1d": ("1h", 24)}
+
+
+def fill_gaps(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Repaired bar history: holes patched from a second source, the rest synthesized.
+
+    The second source for an hourly hole is the hour rolled up from stored
+    one-minute bars, for a daily hole the day rolled up from hourly bars, when
+    the finer bars cover the whole period. Remaining interior holes get
+    zero-volume bars copying the previous bar's prices.
+    """
+    prepare(spark)
+    clean = K.latest_fetch(K.finished(crypto_bars(spark, root), literal_ms(as_of)))
+    patches = None
+    for coarse, (fine, steps) in PATCH_SOURCES.items():
+        p = K.rollup(clean.where(F.col("interval") == fine), coarse, steps)
+        patches = p if patches is None else patches.unionByName(p)
+    return K.history_rows(K.fill_gaps(K.patch_holes(clean, patches)))
+
+
+def attach_funding(spark: SparkSession, root: str) -> DataFrame:
+    """Hourly perpetual bars with the funding rate and mark price at their
+    boundary and the funding interval filled over each symbol's bars."""
+    prepare(spark)
+    bars = hourly_perp_bars(spark, root).select("symbol", "open_ms", "close", (F.col("close_ms") + 1).alias("t_ms"))
+    out = EN.attach_funding(bars, EN.funding_events(read_table(spark, root, "funding_rates")))
+    return out.select(
+        "symbol", ms_to_ts(F.col("open_ms")).alias("open_time"), "close", "funding_rate", "mark_price",
+        F.col("funding_interval").cast("int").alias("funding_interval"),
+    )
+
+
+def attach_positioning(spark: SparkSession, root: str) -> DataFrame:
+    """Hourly perpetual bars with open interest and the account long/short
+    ratio of the five-minute slot at their boundary."""
+    prepare(spark)
+    bars = hourly_perp_bars(spark, root).select("symbol", "open_ms", "close", (F.col("close_ms") + 1).alias("t_ms"))
+    out = EN.attach_positioning(bars, EN.positioning_slots(read_table(spark, root, "market_metrics")))
+    return out.select(
+        "symbol", ms_to_ts(F.col("open_ms")).alias("open_time"), "close", "open_interest", "oi_value",
+        "long_short_account",
+    )

@@ -12,7 +12,7 @@ from tickweave.operators import adjust as ADJ
 from tickweave.operators import bonds as BONDS
 from tickweave.operators import sectors as SECT
 from tickweave.operators.bars import snapshots
-from tickweave.plans.shares import minute_bars
+from tickweave.plans.shares import minute_bars, trading_calendar
 from tickweave.session import bounded_broadcast, prepare, run_dir
 from tickweave.sinks.parquet import read_back, read_stored, replace_snapshot, write_partitioned
 from tickweave.sources.tables import read_table
@@ -224,3 +224,40 @@ def convertible_history(spark: SparkSession, root: str, as_of: str = "2024-12-31
         (F.col("close") + F.col("premium") * 100.0).alias("double_low"),
         "size", "stock_open", "stock_close", "stock_volume",
     )
+
+
+def share_master(spark: SparkSession, root: str) -> DataFrame:
+    """The instrument master with exchange, qualified code, listing board,
+    trimmed name and the trading-day number of the listing date.
+
+    ``list_day_index`` is the number (from 0) of the first trading date on or
+    after the listing date in the calendar of daily share bars; it is found by
+    a backward fill over the dates, never by pairing securities with dates.
+    """
+    prepare(spark)
+    from tickweave.operators.sequence import fill_nulls
+
+    sec = read_table(spark, root, "securities")
+    cal = trading_calendar(spark, root)
+    rows = sec.select(
+        F.lit("all").alias("__k"), F.col("list_date").alias("__d"), F.lit(0).alias("__side"),
+        F.lit(None).cast("int").alias("day_index"), "code",
+    ).unionByName(
+        cal.select(F.lit("all").alias("__k"), F.col("date").alias("__d"), F.lit(1).alias("__side"),
+                   "day_index", F.lit(None).cast("string").alias("code"))
+    )
+    filled = fill_nulls(rows, ["__k"], ["__d", "__side"], ["day_index"], F.year("__d"), "backward")
+    index = filled.where(F.col("code").isNotNull()).select("code", F.col("day_index").alias("list_day_index"))
+    board = F.when(F.col("kind") == "share", board_of(F.col("code")))
+    return sec.join(index, "code", "left").select(
+        "code",
+        exchange_of(F.col("code")).alias("exchange"),
+        qualify(F.col("code")).alias("qualified"),
+        board.alias("board"),
+        F.rtrim(F.col("name")).alias("name"),
+        "kind",
+        "industry",
+        "list_date",
+        "delist_date",
+        "list_day_index",
+    )
