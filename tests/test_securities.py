@@ -109,3 +109,22 @@ def test_share_master_listing_day_index(spark, data_root):
         want = None if later.empty else int(later.day_index.iloc[0])
         got = None if r.list_day_index != r.list_day_index or r.list_day_index is None else int(r.list_day_index)
         assert got == want, code
+
+
+def test_report_float_lands_on_next_bar_and_wins(spark):
+    bars = spark.createDataFrame(
+        [("SHSE.600000", dt.date(2024, 1, d), 10.0, 10.0, 10.0, 10.0, 25000.0, 1.0) for d in (2, 3, 5)],
+        "code string, date date, open double, high double, low double, close double, volume double, amount double",
+    )
+    actions = spark.createDataFrame(
+        [("600000", 20240102, "capital_change", 1.0, 2.0, 500.0, 600.0)],
+        "code string, ex_date int, category string, dividend_or_float_before double, "
+        "rights_price_or_total_before double, bonus_or_float_after double, rights_or_total_after double",
+    )
+    reports = spark.createDataFrame(
+        [("600000", dt.date(2024, 1, 4), 1_000_000.0), ("600000", dt.date(2024, 2, 1), 7.0)],
+        "six string, report_date date, float_shares double",
+    )
+    out = ADJ.forward_adjust(bars, actions, reports=reports).orderBy("date").collect()
+    assert [r.float_shares for r in out] == [5_000_000.0, 5_000_000.0, 1_000_000.0]
+    assert out[2].turnover == pytest.approx(2.5)

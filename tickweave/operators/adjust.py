@@ -50,12 +50,44 @@ def float_events(actions: DataFrame) -> DataFrame:
     )
 
 
-def forward_adjust(daily: DataFrame, actions: DataFrame, start: str | None = None, end: str | None = None) -> DataFrame:
+def report_floats(bars: DataFrame, reports: DataFrame) -> DataFrame:
+    """Per (six-digit code, bar date): the float from periodic reports.
+
+    ``reports`` has (six, report_date, float_shares). A non-zero value dated
+    within the code's bar span lands on the first bar on or after its report
+    date; when several land on one bar, the latest report wins.
+    """
+    span = bars.groupBy("six").agg(F.min("date").alias("__lo"), F.max("date").alias("__hi"))
+    r = reports.where(F.col("float_shares") != 0).join(span, "six").where(
+        (F.col("report_date") >= F.col("__lo")) & (F.col("report_date") <= F.col("__hi"))
+    )
+    rows = bars.select("six", "date", F.col("date").alias("__bar"), F.lit(None).cast("double").alias("__v"),
+                       F.lit(None).cast("date").alias("__rd"), F.lit(1).alias("__side")).unionByName(
+        r.select("six", F.col("report_date").alias("date"), F.lit(None).cast("date").alias("__bar"),
+                 F.col("float_shares").cast("double").alias("__v"), F.col("report_date").alias("__rd"),
+                 F.lit(0).alias("__side"))
+    )
+    w = Window.partitionBy("six").orderBy(F.col("date").desc(), F.col("__side").desc()).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
+    )
+    landed = rows.withColumn("__land", F.last("__bar", ignorenulls=True).over(w)).where(F.col("__v").isNotNull())
+    return landed.groupBy("six", F.col("__land").alias("date")).agg(F.max_by("__v", "__rd").alias("report_float"))
+
+
+def forward_adjust(
+    daily: DataFrame,
+    actions: DataFrame,
+    start: str | None = None,
+    end: str | None = None,
+    reports: DataFrame | None = None,
+) -> DataFrame:
     """Adjusted OHLC, factor, float shares, float cap and turnover per (code, date).
 
     ``daily`` holds one row per (code, date) of shares. Zero-open rows and
     ex-dates without a bar give no output row. The date range applies last,
     since filtering earlier would lose later events and change the factors.
+    With ``reports`` (six, report_date, float_shares), report floats land on
+    the first bar on or after their date and win over capital changes there.
     """
     bars = daily.withColumn("six", six_digits(F.col("code")))
     first = bars.groupBy("six").agg(F.min("date").alias("first_date"))
@@ -83,6 +115,11 @@ def forward_adjust(daily: DataFrame, actions: DataFrame, start: str | None = Non
 
     floats = float_events(actions)
     with_float = adjusted.join(floats, ["six", "date"], "left")
+    if reports is not None:
+        landed = report_floats(bars.select("six", "date"), reports)
+        with_float = with_float.join(landed, ["six", "date"], "left").withColumn(
+            "float_event", F.coalesce("report_float", "float_event")
+        ).drop("report_float")
     filled = with_float.withColumn(
         "float_shares",
         F.coalesce(

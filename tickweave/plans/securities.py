@@ -132,12 +132,26 @@ def adjusted_inputs(spark: SparkSession, root: str) -> tuple[DataFrame, DataFram
     return bars, read_table(spark, root, "corporate_actions")
 
 
+def report_float_table(spark: SparkSession, reports_dir: str, field: int = 239) -> DataFrame:
+    """(six, report_date, float_shares) from a folder of binary report files.
+
+    ``field`` is the report field read as the float; 239 by default (238 holds
+    total shares).
+    """
+    from tickweave.sources import reports as REP
+
+    wide = REP.report_arrays(spark, reports_dir)
+    return REP.pick_fields(wide, {"float_shares": field}).select(F.col("code").alias("six"), "report_date", "float_shares")
+
+
 def adjusted_daily_refresh(
     spark: SparkSession,
     root: str,
     start: str | None = None,
     end: str | None = None,
     store: str | None = None,
+    reports_dir: str | None = None,
+    float_field: int = 239,
 ) -> DataFrame:
     """Forward-adjusted share bars with float shares, float cap and turnover.
 
@@ -147,10 +161,11 @@ def adjusted_daily_refresh(
     """
     prepare(spark)
     bars, actions = adjusted_inputs(spark, root)
+    reports = report_float_table(spark, reports_dir, float_field) if reports_dir else None
     path = store or run_dir(spark, "adjusted_daily")
     stored = read_stored(spark, path)
     if stored is None:
-        result = ADJ.forward_adjust(bars, actions, start, end)
+        result = ADJ.forward_adjust(bars, actions, start, end, reports)
     else:
         changed = ADJ.codes_with_new_events(actions, stored)
         last = stored.groupBy(six_digits(F.col("code")).alias("six")).agg(F.max("date").alias("last_date"))
@@ -164,7 +179,7 @@ def adjusted_daily_refresh(
         redo_bars = bars.join(redo, six_digits(F.col("code")) == F.col("six"), "left_semi")
         kept = stored.join(redo, six_digits(F.col("code")) == F.col("six"), "left_anti")
         result = kept.select(*ADJUSTED_COLUMNS).unionByName(
-            ADJ.forward_adjust(redo_bars, actions, start, end).select(*ADJUSTED_COLUMNS)
+            ADJ.forward_adjust(redo_bars, actions, start, end, reports).select(*ADJUSTED_COLUMNS)
         )
     result = result.select(*ADJUSTED_COLUMNS)
     replace_snapshot(spark, result, path, "date")
