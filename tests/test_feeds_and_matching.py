@@ -95,3 +95,34 @@ def test_resolve_prefers_exact_then_rank(spark):
     assert got[" coin "] == ("bitcoin", "contains")
     assert got["zet"] == ("unranked", "contains")
     assert got["nothing"] == (None, None)
+
+
+def test_analyst_pages_union_newest_first(spark):
+    # Rating pages made up for the test.
+    def rec(code, date, authors):
+        return ('{"title": "t", "stockName": "n", "stockCode": "%s", "orgSName": "o", "publishDate": "%s",'
+                ' "predictThisYearEps": "1.5", "authorID": %s, "count": "2", "extra": 1}' % (code, date, authors))
+    pages = [(1, '{"data": [%s]}' % rec("600000", "2024-01-02 00:00:00", '["a", "b"]')),
+             (2, '{"data": [%s, %s]}' % (rec("000001", "2024-03-01 00:00:00", '["c"]'),
+                                         rec("830001", "2024-02-01 00:00:00", "[]")))]
+    out = feeds.analyst_reports(spark.createDataFrame(pages, "page int, body string")).collect()
+    assert [r.code for r in out] == ["SZSE.000001", "BJSE.830001", "SHSE.600000"]
+    assert out[2].authorID == "a,b" and out[1].authorID == ""
+    assert out[0].predictThisYearEps == 1.5 and len(out[0]) == 23
+
+
+def test_cost_snapshot_labels_units_and_missing_columns(spark, tmp_path):
+    from tickweave.sources.costs import read_cost_snapshots
+
+    # A daily cost file made up for the test; two columns are absent and one row repeats.
+    text = ("股票代码,最新价,最新涨跌幅,平均成本[20240102],资金流向[20240102],主力资金流向[20240102],dde大单净量[20240102]\n"
+            "SHSE.600000,10.5,1.2,10.1,1.5亿,-2.5万,0.3\n"
+            "SHSE.600000,10.5,1.2,10.1,1.5亿,-2.5万,0.3\n"
+            "SZSE.000001,3.2,-0.5,3.0,1200,,--------------\n")
+    (tmp_path / "c.csv").write_bytes(text.encode("gbk"))
+    rows = {r.code: r for r in read_cost_snapshots(spark, str(tmp_path)).collect()}
+    assert len(rows) == 2
+    a, b = rows["SHSE.600000"], rows["SZSE.000001"]
+    assert a.date == dt.date(2024, 1, 2) and a.found_in == 1.5e8 and a.found_in_master == -2.5e4
+    assert a.benefit_pct == 0.0 and a.concentration_90 == 0.0
+    assert b.found_in == 1200.0 and b.found_in_master is None and b.big_order_dde_pct == 0.0

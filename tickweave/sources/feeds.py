@@ -159,3 +159,30 @@ def limit_up_pool(payloads: DataFrame) -> DataFrame:
         F.col("e.lbc").alias("consecutive_limits"),
         F.col("e.hybk").alias("industry"),
     )
+
+
+# The 22 kept fields of an analyst rating record, in the vendor's names.
+ANALYST_FIELDS = [
+    "title", "stockName", "stockCode", "orgSName", "publishDate", "predictNextTwoYearEps", "predictNextTwoYearPe",
+    "predictNextYearEps", "predictNextYearPe", "predictThisYearEps", "predictThisYearPe", "indvInduCode",
+    "indvInduName", "emRatingName", "lastEmRatingName", "researcher", "indvAimPriceT", "indvAimPriceL",
+    "sRatingName", "market", "authorID", "count",
+]
+
+
+def analyst_reports(pages: DataFrame, body: str = "body") -> DataFrame:
+    """Union of saved rating pages ``{"data": [records]}``: the 22 kept fields,
+    ``trade_date`` from the publish date, qualified code, author ids as text,
+    newest first (a range-partitioned global sort)."""
+    record = "struct<" + ",".join(f"{f}:string" for f in ANALYST_FIELDS if f != "authorID") + ",authorID:array<string>>"
+    rows = pages.select(F.explode(F.from_json(body, f"struct<data:array<{record}>>").getField("data")).alias("r"))
+    cols = [F.col(f"r.{f}").alias("trade_date" if f == "publishDate" else f) for f in ANALYST_FIELDS if f != "authorID"]
+    out = rows.select(
+        *cols,
+        F.array_join(F.col("r.authorID"), ",").alias("authorID"),
+        qualify(F.col("r.stockCode")).alias("code"),
+    )
+    numeric = [f for f in ANALYST_FIELDS if f.startswith("predict") or f.startswith("indvAimPrice") or f == "count"]
+    for f in numeric:
+        out = out.withColumn(f, F.col(f).try_cast("double"))
+    return out.withColumn("trade_date", F.to_timestamp(F.col("trade_date"))).orderBy(F.col("trade_date").desc())
