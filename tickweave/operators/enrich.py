@@ -57,19 +57,30 @@ def positioning_slots(metrics: DataFrame) -> DataFrame:
     return latest_per_key(m, ["symbol", "slot_ms"], "__created_ms").drop("__created_ms")
 
 
+DAY = "t_day"
+
+
+def by_day(df: DataFrame, ms_col: str) -> DataFrame:
+    """Add the UTC day of a millisecond time as ``t_day``; joins and fills on
+    bar boundaries key on it too, so they all reuse one (symbol, day) partitioning."""
+    return df.withColumn(DAY, day_bucket(F.col(ms_col)))
+
+
 def attach_funding(bars: DataFrame, events: DataFrame) -> DataFrame:
     """Exact-time funding rate and mark price, and the funding interval filled
-    forward then backward over each symbol's bars. ``bars`` carries ``t_ms``."""
-    joined = bars.join(
-        events.withColumnRenamed("ftime_ms", "t_ms"), ["symbol", "t_ms"], "left"
-    ).withColumnRenamed("gap_hours", "funding_interval")
-    return fill_nulls(
-        joined, ["symbol"], ["t_ms"], ["funding_interval"], day_bucket(F.col("t_ms")), "forward_then_backward"
-    )
+    forward then backward over each symbol's bars. ``bars`` carries ``t_ms``
+    (and ``t_day`` when it is partitioned by symbol and day)."""
+    if DAY not in bars.columns:
+        bars = by_day(bars, "t_ms")
+    ev = by_day(events.withColumnRenamed("ftime_ms", "t_ms"), "t_ms")
+    joined = bars.join(ev, ["symbol", DAY, "t_ms"], "left").withColumnRenamed("gap_hours", "funding_interval")
+    return fill_nulls(joined, ["symbol"], ["t_ms"], ["funding_interval"], DAY, "forward_then_backward")
 
 
 def attach_positioning(bars: DataFrame, slots: DataFrame) -> DataFrame:
     """Open interest and long/short ratio of the slot equal to the bar boundary."""
+    if DAY not in bars.columns:
+        bars = by_day(bars, "t_ms")
     s = slots.select(
         "symbol",
         F.col("slot_ms").alias("t_ms"),
@@ -77,7 +88,7 @@ def attach_positioning(bars: DataFrame, slots: DataFrame) -> DataFrame:
         F.col("sum_open_interest_value").alias("oi_value"),
         F.col("count_long_short_ratio").alias("long_short_account"),
     )
-    return bars.join(s, ["symbol", "t_ms"], "left")
+    return bars.join(by_day(s, "t_ms"), ["symbol", DAY, "t_ms"], "left")
 
 
 def asof_backward(

@@ -41,8 +41,13 @@ def finished(bars: DataFrame, as_of_ms: int | None) -> DataFrame:
 
 
 def latest_fetch(bars: DataFrame, keys: list[str] | None = None) -> DataFrame:
-    """One row per bar key, the most recently fetched one."""
-    return latest_per_key(bars, keys or [*SERIES, "open_ms"], "ingested_at")
+    """One row per bar key, the most recently fetched one.
+
+    On a :func:`bucketed` frame the bucket joins the key, so the dedup reuses
+    the bucket partitioning.
+    """
+    default = [*SERIES, BUCKET, "open_ms"] if BUCKET in bars.columns else [*SERIES, "open_ms"]
+    return latest_per_key(bars, keys or default, "ingested_at")
 
 
 def drop_zero_volume(bars: DataFrame) -> DataFrame:
@@ -50,10 +55,29 @@ def drop_zero_volume(bars: DataFrame) -> DataFrame:
     return bars.where((F.col("quote_volume") > 0) | F.col("interval").isin(FINE_INTERVALS))
 
 
+BUCKET = "series_bucket"
+
+
 def series_bucket(step: Column) -> Column:
     return F.floor(F.col("open_ms") / (step * F.lit(BUCKET_STEPS)))
 
 
+def bucketed(bars: DataFrame) -> DataFrame:
+    """Bars with ``step`` and a series bucket, hash-partitioned by (series, bucket).
+
+    Keyed dedup, neighbour windows and their join-back all group by supersets
+    of (series, bucket), so this is the only full shuffle of a repair; each
+    bucket holds at most ``BUCKET_STEPS`` steps of one series.
+    """
+    b = bars.withColumn("step", interval_ms(F.col("interval")))
+    b = b.withColumn(BUCKET, series_bucket(F.col("step")))
+    return b.repartition(*SERIES, BUCKET)
+
+
+def _bucket_of(df: DataFrame):
+    return BUCKET if BUCKET in df.columns else series_bucket(F.col("step"))
+
+
 def gaps(times: DataFrame) -> DataFrame:
     """Holes in each series of distinct ``open_ms`` values.
 
@@ -61,8 +85,9 @@ def gaps(times: DataFrame) -> DataFrame:
     ``prev_ms``, ``next_ms`` and ``missing`` bars. Leading and trailing
     absence is not a hole.
     """
-    t = times.withColumn("step", interval_ms(F.col("interval"))).where(F.col("step").isNotNull())
-    t = with_neighbors(t, SERIES, "open_ms", series_bucket(F.col("step")), next={"next_ms": "open_ms"})
+    t = times if "step" in times.columns else times.withColumn("step", interval_ms(F.col("interval")))
+    t = t.where(F.col("step").isNotNull())
+    t = with_neighbors(t, SERIES, "open_ms", _bucket_of(t), next={"next_ms": "open_ms"})
     diff = F.col("next_ms") - F.col("open_ms")
     return t.where(diff > F.col("step")).select(
         *SERIES,
@@ -80,9 +105,9 @@ def fill_gaps(bars: DataFrame) -> DataFrame:
     (each column carried on its own), have zero volumes and count, close at
     ``open + step - 1 ms`` and are flagged ``synthetic``.
     """
-    b = bars.withColumn("step", interval_ms(F.col("interval")))
+    b = bars if "step" in bars.columns else bars.withColumn("step", interval_ms(F.col("interval")))
     known = b.where(F.col("step").isNotNull())
-    with_next = with_neighbors(known, SERIES, "open_ms", series_bucket(F.col("step")), next={"next_ms": "open_ms"})
+    with_next = with_neighbors(known, SERIES, "open_ms", _bucket_of(known), next={"next_ms": "open_ms"})
     holes = with_next.where(F.col("next_ms") - F.col("open_ms") > F.col("step"))
     missing = F.floor((F.col("next_ms") - F.col("open_ms")) / F.col("step")).cast("long") - 1
     synthetic = holes.select(

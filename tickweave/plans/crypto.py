@@ -128,7 +128,7 @@ HISTORY_COLUMNS = [
 
 def repaired_history(bars: DataFrame, as_of_ms: int, drop_zero: bool = False) -> DataFrame:
     """Finished, deduplicated bars with interior holes filled by synthetic bars."""
-    clean = K.latest_fetch(K.finished(bars, as_of_ms))
+    clean = K.latest_fetch(K.bucketed(K.finished(bars, as_of_ms)))
     if drop_zero:
         clean = K.drop_zero_volume(clean)
     filled = K.fill_gaps(clean)
@@ -160,7 +160,7 @@ def crypto_history_sync(
 def detect_gaps(spark: SparkSession, root: str) -> DataFrame:
     """Each hole in a bar series with the open times on either side."""
     prepare(spark)
-    times = crypto_bars(spark, root).select(*K.SERIES, "open_ms").distinct()
+    times = K.bucketed(crypto_bars(spark, root).select(*K.SERIES, "open_ms")).distinct()
     g = K.gaps(times)
     return g.select(
         *K.SERIES,
@@ -171,16 +171,24 @@ def detect_gaps(spark: SparkSession, root: str) -> DataFrame:
 
 
 def hourly_perp_bars(spark: SparkSession, root: str, as_of: str | None = None) -> DataFrame:
+    """Finished hourly perpetual bars, the latest fetch per open time, with the
+    boundary ``t_ms`` (close + 1 ms), partitioned once by (symbol, boundary day)."""
     b = crypto_bars(spark, root).where((F.col("market") == "um") & (F.col("interval") == "1h"))
-    b = K.finished(b, literal_ms(as_of) if as_of else None)
-    return K.latest_fetch(b)
+    b = K.finished(b, literal_ms(as_of) if as_of else None).withColumn("t_ms", F.col("close_ms") + 1)
+    b = EN.by_day(b, "t_ms").repartition("symbol", EN.DAY)
+    return K.latest_fetch(b, ["symbol", "market", "interval", EN.DAY, "open_ms"])
 
 
 def perp_bar_enrichment(spark: SparkSession, root: str) -> DataFrame:
     """Hourly perpetual bars with funding rate, funding interval, open interest
-    and long/short ratio attached by bar boundary; one row per bar."""
+    and long/short ratio attached by bar boundary; one row per bar.
+
+    The bars are shuffled once, by (symbol, day); the funding and positioning
+    joins and the funding-interval fill all key on (symbol, day), so only the
+    smaller funding and positioning tables move to meet them.
+    """
     prepare(spark)
-    bars = hourly_perp_bars(spark, root).select("symbol", "open_ms", "close", "volume", (F.col("close_ms") + 1).alias("t_ms"))
+    bars = hourly_perp_bars(spark, root).select("symbol", EN.DAY, "t_ms", "open_ms", "close", "volume")
     events = EN.funding_events(read_table(spark, root, "funding_rates"))
     slots = EN.positioning_slots(read_table(spark, root, "market_metrics"))
     out = EN.attach_positioning(EN.attach_funding(bars, events), slots)
@@ -641,7 +649,7 @@ def attach_funding(spark: SparkSession, root: str) -> DataFrame:
     """Hourly perpetual bars with the funding rate and mark price at their
     boundary and the funding interval filled over each symbol's bars."""
     prepare(spark)
-    bars = hourly_perp_bars(spark, root).select("symbol", "open_ms", "close", (F.col("close_ms") + 1).alias("t_ms"))
+    bars = hourly_perp_bars(spark, root).select("symbol", EN.DAY, "t_ms", "open_ms", "close")
     out = EN.attach_funding(bars, EN.funding_events(read_table(spark, root, "funding_rates")))
     return out.select(
         "symbol", ms_to_ts(F.col("open_ms")).alias("open_time"), "close", "funding_rate", "mark_price",
@@ -653,7 +661,7 @@ def attach_positioning(spark: SparkSession, root: str) -> DataFrame:
     """Hourly perpetual bars with open interest and the account long/short
     ratio of the five-minute slot at their boundary."""
     prepare(spark)
-    bars = hourly_perp_bars(spark, root).select("symbol", "open_ms", "close", (F.col("close_ms") + 1).alias("t_ms"))
+    bars = hourly_perp_bars(spark, root).select("symbol", EN.DAY, "t_ms", "open_ms", "close")
     out = EN.attach_positioning(bars, EN.positioning_slots(read_table(spark, root, "market_metrics")))
     return out.select(
         "symbol", ms_to_ts(F.col("open_ms")).alias("open_time"), "close", "open_interest", "oi_value",
