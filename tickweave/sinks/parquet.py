@@ -36,11 +36,17 @@ def read_back(spark: SparkSession, path: str, like: DataFrame) -> DataFrame:
 
 
 def _writer(df: DataFrame, partition_cols: Sequence[str], sort_cols: Sequence[str] | None):
+    """A Parquet writer laid out by partition and sort columns.
+
+    Rows are range-partitioned on (partition columns, sort columns): one
+    output partition (a day, a month) spreads over as many tasks as its size
+    needs instead of landing in one task, and each file holds a sorted run,
+    which keeps row-group statistics tight for later range reads.
+    """
     out = df
-    if partition_cols:
-        out = out.repartition(*partition_cols)
-    if sort_cols:
-        out = out.sortWithinPartitions(*partition_cols, *sort_cols)
+    order = [*partition_cols, *(sort_cols or [])]
+    if order:
+        out = out.repartitionByRange(*order).sortWithinPartitions(*order)
     w = out.write.option("compression", COMPRESSION)
     if partition_cols:
         w = w.partitionBy(*partition_cols)
