@@ -38,15 +38,17 @@ def read_back(spark: SparkSession, path: str, like: DataFrame) -> DataFrame:
 def _writer(df: DataFrame, partition_cols: Sequence[str], sort_cols: Sequence[str] | None):
     """A Parquet writer laid out by partition and sort columns.
 
-    Rows are range-partitioned on (partition columns, sort columns): one
-    output partition (a day, a month) spreads over as many tasks as its size
-    needs instead of landing in one task, and each file holds a sorted run,
-    which keeps row-group statistics tight for later range reads.
+    A rebalance on the partition columns groups each output partition (a
+    day, a month) into few files, and adaptive execution splits a partition
+    that is too large into several tasks and merges small ones, so no task
+    holds a whole busy day and no job re-reads its input to sample it. Rows
+    are sorted within files, which keeps row-group statistics tight for later
+    range reads.
     """
-    out = df
+    out = df.hint("rebalance", *partition_cols) if partition_cols else df
     order = [*partition_cols, *(sort_cols or [])]
     if order:
-        out = out.repartitionByRange(*order).sortWithinPartitions(*order)
+        out = out.sortWithinPartitions(*order)
     w = out.write.option("compression", COMPRESSION)
     if partition_cols:
         w = w.partitionBy(*partition_cols)
