@@ -99,32 +99,39 @@ def asof_backward(
     right_time: str,
     right_cols: Sequence[str],
     max_lag_ms: int | None = None,
+    bucket: str | None = None,
 ) -> DataFrame:
     """For each left row, the right row with the latest time at or before it.
 
     Times are millisecond longs. Right rows at the same time as a left row
     count (they sort first). With ``max_lag_ms`` a match older than that is
     dropped. Returns the left rows with ``right_cols`` and ``asof_ms``.
+    ``bucket`` names a day column both sides carry; when both are already
+    hash-partitioned by (keys, bucket) the union keeps that partitioning and
+    the as-of fill needs no further shuffle of either side.
     """
     packed = F.struct(F.col(right_time).alias("asof_ms"), *[F.col(c) for c in right_cols])
+    shared = [*keys, bucket] if bucket else list(keys)
+    left_rest = [f for f in left.schema.fields if f.name not in shared]
     r = right.select(
-        *keys, F.col(right_time).alias("__t"), F.lit(0).alias("__side"), packed.alias("__r"),
-        *[F.lit(None).cast(f.dataType).alias(f.name) for f in left.schema.fields if f.name not in keys],
+        *shared, F.col(right_time).alias("__t"), F.lit(0).alias("__side"), packed.alias("__r"),
+        *[F.lit(None).cast(f.dataType).alias(f.name) for f in left_rest],
     )
     l_ = left.select(
-        *keys, F.col(left_time).alias("__t"), F.lit(1).alias("__side"), F.lit(None).cast(packed_type(right, right_time, right_cols)).alias("__r"),
-        *[F.col(f.name) for f in left.schema.fields if f.name not in keys],
+        *shared, F.col(left_time).alias("__t"), F.lit(1).alias("__side"),
+        F.lit(None).cast(packed_type(right, right_time, right_cols)).alias("__r"),
+        *[F.col(f.name) for f in left_rest],
     )
     both = r.unionByName(l_)
-    filled = fill_nulls(both, keys, ["__t", "__side"], ["__r"], day_bucket(F.col("__t")), "forward")
+    filled = fill_nulls(both, keys, ["__t", "__side"], ["__r"], bucket or day_bucket(F.col("__t")), "forward")
     out = filled.where(F.col("__side") == 1)
     match = F.col("__r")
     if max_lag_ms is not None:
         match = F.when(F.col("__r.asof_ms") >= F.col("__t") - F.lit(max_lag_ms), F.col("__r"))
     out = out.withColumn("__m", match)
     return out.select(
-        *keys,
-        *[F.col(f.name) for f in left.schema.fields if f.name not in keys],
+        *shared,
+        *[F.col(f.name) for f in left_rest],
         F.col("__m.asof_ms").alias("asof_ms"),
         *[F.col(f"__m.{c}").alias(c) for c in right_cols],
     )
@@ -137,22 +144,22 @@ def packed_type(right: DataFrame, right_time: str, right_cols: Sequence[str]):
 def spot_existence(futures: DataFrame, spot: DataFrame) -> DataFrame:
     """Flag futures bars with spot volume carried forward up to 30 days.
 
-    ``futures`` has (symbol, open_ms, close_ms); ``spot`` has (symbol,
-    close_ms, volume). The futures boundary is close + 1 ms; a spot bar's time
-    is its close + 1 s rounded to the nearest minute.
+    ``futures`` has (symbol, t_ms, t_day, open_ms) where ``t_ms`` is the bar
+    boundary (close + 1 ms); ``spot`` has (symbol, spot_ms, t_day, volume)
+    where ``spot_ms`` is the spot close + 1 s rounded to the nearest minute.
+    ``t_day`` is the UTC day of each side's time.
     """
-    f = futures.select("symbol", "open_ms", (F.col("close_ms") + 1).alias("t_ms"))
-    s = spot.select(
-        "symbol",
-        (F.floor((F.col("close_ms") + F.lit(1000 + MINUTE_MS // 2)) / F.lit(MINUTE_MS)) * F.lit(MINUTE_MS)).alias(
-            "spot_ms"
-        ),
-        F.col("volume").alias("spot_volume"),
-    )
-    joined = asof_backward(f, s, ["symbol"], "t_ms", "spot_ms", ["spot_volume"], SPOT_LOOKBACK_MS)
+    f = futures.select("symbol", DAY, "t_ms", "open_ms")
+    s = spot.select("symbol", DAY, "spot_ms", F.col("volume").alias("spot_volume"))
+    joined = asof_backward(f, s, ["symbol"], "t_ms", "spot_ms", ["spot_volume"], SPOT_LOOKBACK_MS, bucket=DAY)
     return joined.select("symbol", "open_ms", "spot_volume", F.col("spot_volume").isNotNull().alias("has_spot"))
 
 
+def spot_time(close_ms: Column) -> Column:
+    """A spot bar's time: its close + 1 s, rounded to the nearest minute."""
+    return F.floor((close_ms + F.lit(1000 + MINUTE_MS // 2)) / F.lit(MINUTE_MS)) * F.lit(MINUTE_MS)
+
+
 def raw_ms(c: str) -> Column:
     return epoch_ms(F.col(c))
 

@@ -208,11 +208,19 @@ def perp_bar_enrichment(spark: SparkSession, root: str) -> DataFrame:
 
 def attach_spot_existence(spark: SparkSession, root: str) -> DataFrame:
     """Hourly futures bars flagged with whether spot bars of the symbol exist,
-    spot volume carried forward up to 30 days."""
+    spot volume carried forward up to 30 days.
+
+    Each side is shuffled once, by (symbol, day of its time); the as-of fill
+    runs within that partitioning.
+    """
     prepare(spark)
     bars = crypto_bars(spark, root).where(F.col("interval") == "1h")
-    futures = K.latest_fetch(bars.where(F.col("market") == "um"))
-    spot = K.latest_fetch(bars.where(F.col("market") == "spot"))
+    fut = bars.where(F.col("market") == "um").withColumn("t_ms", F.col("close_ms") + 1)
+    fut = EN.by_day(fut, "t_ms").repartition("symbol", EN.DAY)
+    futures = K.latest_fetch(fut, ["symbol", "market", "interval", EN.DAY, "open_ms"])
+    spt = bars.where(F.col("market") == "spot").withColumn("spot_ms", EN.spot_time(F.col("close_ms")))
+    spt = EN.by_day(spt, "spot_ms").repartition("symbol", EN.DAY)
+    spot = K.latest_fetch(spt, ["symbol", "market", "interval", EN.DAY, "open_ms"])
     out = EN.spot_existence(futures, spot)
     return out.select("symbol", ms_to_ts(F.col("open_ms")).alias("open_time"), "spot_volume", "has_spot")
 
