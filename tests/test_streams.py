@@ -104,5 +104,5 @@ def test_gate_worked_case(spark):
     last = spark.createDataFrame(
         [(p, "1h", stored_close) for p in "ABC"], "symbol string, interval string, last_close_ms long"
     )
-    verdict = {r.pair: r.accepted for r in S.continuity_gate(bars, last).select("pair", "accepted").distinct().collect()}
-    assert verdict == {"A": True, "B": False, "C": False, "D": False}
+    decision = {r.pair: r.accepted for r in S.continuity_gate(bars, last).select("pair", "accepted").distinct().collect()}
+    assert decision == {"A": True, "B": False, "C": False, "D": False}

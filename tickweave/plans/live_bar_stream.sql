@@ -38,10 +38,10 @@ WITH m AS (
     SELECT symbol AS pair, interval, max(close_ms) AS last_ms FROM stored GROUP BY symbol, interval
 ), g AS (
     SELECT *, t - lag(t) OVER (PARTITION BY pair, interval ORDER BY t) AS gap FROM c
-), verdict AS (
+), decision AS (
     SELECT g.pair, g.interval, max(gap) AS max_gap, min(t) AS first_ms FROM g GROUP BY g.pair, g.interval
 ), ok AS (
-    SELECT v.pair, v.interval FROM verdict v JOIN last_close l USING (pair, interval)
+    SELECT v.pair, v.interval FROM decision v JOIN last_close l USING (pair, interval)
     WHERE coalesce(v.max_gap, 0) <= CASE v.interval WHEN '1m' THEN 60000 WHEN '1h' THEN 3600000 WHEN '1d' THEN 86400000 END
       AND v.first_ms <= l.last_ms + 1000 AND l.last_ms >= v.first_ms - 2592000000
 )

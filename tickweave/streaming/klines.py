@@ -122,7 +122,7 @@ def continuity_gate(bars: DataFrame, stored_last: DataFrame) -> DataFrame:
         F.max("__gap").alias("__max_gap"), F.min("__open_ms").alias("__first_ms"), F.first("__step").alias("__s")
     )
     last = stored_last.select(F.col("symbol").alias("pair"), "interval", "last_close_ms")
-    verdict = per_pair.join(last, ["pair", "interval"], "left").select(
+    decision = per_pair.join(last, ["pair", "interval"], "left").select(
         "pair",
         "interval",
         F.coalesce(
@@ -132,7 +132,7 @@ def continuity_gate(bars: DataFrame, stored_last: DataFrame) -> DataFrame:
             F.lit(False),
         ).alias("accepted"),
     )
-    return bars.join(verdict, ["pair", "interval"], "left")
+    return bars.join(decision, ["pair", "interval"], "left")
 
 
 def stored_last_close(spark: SparkSession, table: str, since: Column | None = None) -> DataFrame:
@@ -157,17 +157,17 @@ def gated_sink(spark: SparkSession, table: str, quarantine: str) -> Callable[[Da
                 return
             first = bars.agg(F.min("date").alias("d")).first()["d"]
             recent = F.col("date") >= F.date_sub(F.lit(first), 31)
-            # The verdict reads the bar table, which the upsert below rewrites:
+            # The gate reads the bar table, which the upsert below rewrites:
             # materialize it first so neither write sees a half-replaced table.
-            judged = continuity_gate(bars, stored_last_close(spark, table, recent)).persist()
-            judged.count()
-            accepted = judged.where(F.col("accepted")).drop("accepted").withColumnRenamed("pair", "symbol")
-            rejected = judged.where(~F.col("accepted")).drop("accepted").withColumn("batch_id", F.lit(batch_id))
+            gated = continuity_gate(bars, stored_last_close(spark, table, recent)).persist()
+            gated.count()
+            accepted = gated.where(F.col("accepted")).drop("accepted").withColumnRenamed("pair", "symbol")
+            rejected = gated.where(~F.col("accepted")).drop("accepted").withColumn("batch_id", F.lit(batch_id))
             upsert_keep_latest(
                 spark, accepted, table, ["symbol", "interval", "open_time"], ["date"], sort_cols=["symbol", "open_time"]
             )
             upsert_keep_latest(spark, rejected, quarantine, BAR_KEY, ["date"])
-            judged.unpersist()
+            gated.unpersist()
         finally:
             bars.unpersist()
 
