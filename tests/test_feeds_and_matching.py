@@ -126,3 +126,15 @@ def test_cost_snapshot_labels_units_and_missing_columns(spark, tmp_path):
     assert a.date == dt.date(2024, 1, 2) and a.found_in == 1.5e8 and a.found_in_master == -2.5e4
     assert a.benefit_pct == 0.0 and a.concentration_90 == 0.0
     assert b.found_in == 1200.0 and b.found_in_master is None and b.big_order_dde_pct == 0.0
+
+
+def test_agg_trade_csv(spark, tmp_path):
+    (tmp_path / "symbol=AUSDT").mkdir()
+    (tmp_path / "symbol=AUSDT" / "a.csv").write_text(
+        "agg_trade_id,price,qty,first_trade_id,last_trade_id,transact_time,is_buyer_maker\n"
+        "7,1.5,2,10,12,1704067200000,false\n")
+    rows = trades.read_agg_trades(spark, str(tmp_path)).collect()
+    assert len(rows) == 1
+    r = rows[0]
+    assert (r.agg_trade_id, r.first_trade_id, r.last_trade_id, r.is_buyer_maker) == (7, 10, 12, False)
+    assert r.transact_time == dt.datetime(2024, 1, 1) and r.symbol == "AUSDT"

@@ -12,7 +12,6 @@ from datetime import datetime, timezone
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-MS = 1
 SECOND_MS = 1000
 MINUTE_MS = 60 * SECOND_MS
 HOUR_MS = 60 * MINUTE_MS
@@ -67,12 +66,3 @@ def literal_ms(value: str | datetime) -> int:
     if value.tzinfo is None:
         value = value.replace(tzinfo=timezone.utc)
     return int(value.timestamp() * 1000)
-
-
-def floor_ms(c: Column, unit_ms: int) -> Column:
-    return c - F.pmod(c, F.lit(unit_ms))
-
-
-def snap_close(close_ms: Column) -> Column:
-    """The boundary a bar closes on: ``close + 1 ms``."""
-    return close_ms + 1

@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickweave.functions.times import DAY_MS, HOUR_MS, MINUTE_MS, epoch_ms, ts_to_ms
+from tickweave.functions.times import DAY_MS, HOUR_MS, MINUTE_MS, ts_to_ms
 from tickweave.operators.sequence import fill_nulls, latest_per_key, with_neighbors
 
 FIVE_MINUTES_MS = 5 * MINUTE_MS
@@ -160,10 +160,6 @@ def spot_time(close_ms: Column) -> Column:
     return F.floor((close_ms + F.lit(1000 + MINUTE_MS // 2)) / F.lit(MINUTE_MS)) * F.lit(MINUTE_MS)
 
 
-def raw_ms(c: str) -> Column:
-    return epoch_ms(F.col(c))
-
-
 def attach_supply(bars: DataFrame, supply: DataFrame, back_fill: bool = True) -> DataFrame:
     """Token supply and market-cap to diluted-value ratio attached to bars by date.
 

@@ -11,8 +11,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickweave.session import bounded_broadcast
-
 
 def side_amounts(trades: DataFrame) -> DataFrame:
     """Per ``(code, minute)`` the traded amount of buys and of sells (null when absent)."""
@@ -58,8 +56,9 @@ def size_histogram(amounts: DataFrame, bins: int = 200) -> DataFrame:
     """Equal-width histogram of ``amt`` per code, with the code's summary statistics.
 
     Per-code statistics are one row per instrument; they are joined back to
-    the trades (broadcast when a count proves them small) and carried through
-    the second grouping as keys, so no further join is needed.
+    the trades (adaptive execution broadcasts them once their measured size
+    is small) and carried through the second grouping as keys, so no further
+    join is needed.
     """
     stats = amounts.groupBy("code").agg(
         F.min("amt").alias("lo"),
@@ -69,7 +68,7 @@ def size_histogram(amounts: DataFrame, bins: int = 200) -> DataFrame:
         F.stddev_samp("amt").alias("code_std"),
     )
     stats = stats.withColumn("width", (F.col("hi") - F.col("lo")) / F.lit(float(bins)))
-    joined = amounts.join(bounded_broadcast(stats), "code")
+    joined = amounts.join(stats, "code")
     raw_bin = F.floor((F.col("amt") - F.col("lo")) / F.col("width")).cast("int") + 1
     bin_ = (
         F.when(F.col("width") == 0, F.lit(1))

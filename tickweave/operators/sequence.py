@@ -170,8 +170,3 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], version: str) -> DataFram
         .select(*keys, *[F.col("__row").getField(c).alias(c) for c in others])
         .select(*df.columns)
     )
-
-
-def distinct_by(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Drop copies when rows equal on ``keys`` are known to be identical."""
-    return df.dropDuplicates(list(keys))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tickweave.functions.codes import base_asset, unlevered
-from tickweave.functions.times import HOUR_MS, epoch_ms, interval_ms, literal_ms, ms_to_ts, ts_to_ms
+from tickweave.functions.times import epoch_ms, literal_ms, ms_to_ts, ts_to_ms
 from tickweave.operators import enrich as EN
 from tickweave.operators import klines as K
 from tickweave.operators.sequence import latest_per_key

@@ -9,7 +9,6 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -55,14 +54,13 @@ def run_dir(spark: SparkSession, name: str) -> str:
 
 
 def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Broadcast ``df`` only if it holds at most ``max_rows`` rows.
+    """Broadcast a dimension table only if it holds at most ``max_rows`` rows.
 
-    ``df`` is persisted (memory, then disk) before it is counted, so a side
-    derived from a large table, such as per-code statistics, is computed once
-    for both the check and the join. Beyond the bound the join falls back to
-    a shuffle join, which adaptive execution may still convert at run time.
-    Lost cached blocks are recomputed from lineage.
+    Meant for sides read from catalog-sized tables (masters, member lists),
+    where the count is a small job. Beyond the bound the join falls back to a
+    shuffle join, which adaptive execution may still convert at run time.
+    Sides derived from fact tables are joined plainly: adaptive execution
+    measures them after they are computed and broadcasts them only when small.
     """
-    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
-    n = kept.limit(max_rows + 1).count()
-    return F.broadcast(kept) if n <= max_rows else kept
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df

@@ -135,12 +135,16 @@ def merge_keep_existing(
     """Add incoming rows whose key is not stored; on a clash the stored row wins.
 
     ``before`` limits the incoming rows (for example to times before the end
-    of the requested range). Rerunning with the same input adds nothing.
+    of the requested range). Only the stored partitions the batch touches are
+    read for the key check (a semi-join on the partition columns, which Spark
+    turns into partition pruning). Rerunning with the same input adds nothing.
     """
     incoming = new if before is None else new.where(before)
     stored = read_stored(spark, path)
     if stored is not None:
-        incoming = incoming.join(stored.select(*keys), list(keys), "left_anti")
+        touched = incoming.select(*partition_cols).distinct()
+        stored_keys = stored.join(touched, list(partition_cols), "left_semi").select(*keys)
+        incoming = incoming.join(stored_keys, list(keys), "left_anti")
     write_partitioned(incoming, path, partition_cols, sort_cols)
 
 
