@@ -106,3 +106,27 @@ def test_jobs_use_no_python_row_functions_or_global_windows(spark, data_root):
         plan = _plan(job(spark, data_root))
         assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan, job.__name__
         assert "SinglePartition" not in plan, job.__name__
+
+
+def test_hot_code_spreads_over_day_partitions(spark):
+    import datetime as dt
+
+    from tickweave.operators.bars import day_partitioned, with_returns
+
+    # Made-up bars: one code holds nearly all rows, over twenty trading days.
+    rows = []
+    for d in range(20):
+        day = dt.datetime(2024, 1, 1) + dt.timedelta(days=d)
+        rows += [("HOT", day + dt.timedelta(minutes=m), 10.0 + m % 7, 1.0) for m in range(1, 241)]
+    rows.append(("COLD", dt.datetime(2024, 1, 1, 9, 31), 5.0, 1.0))
+    df = spark.createDataFrame(rows, "code string, datetime timestamp, close double, amount double")
+    key = "spark.sql.adaptive.coalescePartitions.enabled"
+    old = spark.conf.get(key)
+    spark.conf.set(key, "false")
+    try:
+        out = with_returns(day_partitioned(df)).withColumn("pid", F.spark_partition_id())
+        parts = out.where(F.col("code") == "HOT").select("pid").distinct().count()
+    finally:
+        spark.conf.set(key, old)
+    assert parts > 1
+    assert out.where(F.col("chgpct").isNull()).count() == 2
