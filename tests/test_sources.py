@@ -80,3 +80,13 @@ def test_packed_share_bar_order(spark):
     assert rows[0].code == "SZSE.000001"
     assert (rows[0].open, rows[0].high, rows[0].low, rows[0].close) == (10.0, 12.0, 9.0, 11.0)
     assert rows[1].open is None and rows[1].volume is None and rows[1].amount == 1.0
+
+
+def test_member_csvs_group_from_file_name(spark, tmp_path):
+    from tickweave.sources.constituents import member_csv_constituents
+
+    # Member lists made up for the test: one group with three codes, one with two.
+    (tmp_path / "BK1001.csv").write_text("code,name\n600000,a\n1,b\n 000002,c\n000002,c\n")
+    (tmp_path / "BK1002.csv").write_text("code,name\n600000,a\n600001,b\n")
+    rows = sorted((r.sector, r.code, r.member_count) for r in member_csv_constituents(spark, str(tmp_path)).collect())
+    assert rows == [("BK1001", "000001", 3), ("BK1001", "000002", 3), ("BK1001", "600000", 3)]
