@@ -33,6 +33,9 @@ JOBS = [
     ("base_assets", crypto.base_assets),
     ("market_cap_mapping_export", crypto.market_cap_mapping_export),
     ("normalize_market_caps", crypto.normalize_market_caps),
+    ("attach_funding", crypto.attach_funding),
+    ("attach_positioning", crypto.attach_positioning),
+    ("fill_gaps", crypto.fill_gaps),
 ]
 
 
