@@ -130,3 +130,12 @@ def test_hot_code_spreads_over_day_partitions(spark):
         spark.conf.set(key, old)
     assert parts > 1
     assert out.where(F.col("chgpct").isNull()).count() == 2
+
+
+def test_keyed_dedup_keeps_first_or_last(spark):
+    from tickweave.operators.sequence import latest_per_key
+
+    df = spark.createDataFrame([("a", 1, "x"), ("a", 3, "z"), ("a", 2, "y"), ("b", 5, "q")], "k string, v int, s string")
+    last = {r.k: r.s for r in latest_per_key(df, ["k"], "v").collect()}
+    first = {r.k: r.s for r in latest_per_key(df, ["k"], "v", keep="first").collect()}
+    assert last == {"a": "z", "b": "q"} and first == {"a": "x", "b": "q"}

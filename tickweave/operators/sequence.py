@@ -156,17 +156,21 @@ def fill_nulls(
     return out.select(*[result[c].alias(c) if c in cols else F.col(c) for c in df.columns])
 
 
-def latest_per_key(df: DataFrame, keys: Sequence[str], version: str) -> DataFrame:
-    """One row per key: the row with the greatest ``version``.
+def latest_per_key(df: DataFrame, keys: Sequence[str], version: str, keep: str = "last") -> DataFrame:
+    """One row per key: the row with the greatest ``version`` (``keep="last"``)
+    or the smallest (``keep="first"``).
 
-    Written as a grouped ``max_by`` so that each task reduces its rows before
-    the shuffle; rows tied on the version must be identical.
+    Written as a grouped ``max_by``/``min_by`` so that each task reduces its
+    rows before the shuffle; rows tied on the version must be identical.
     """
+    if keep not in ("last", "first"):
+        raise ValueError("keep must be last or first")
     others = [c for c in df.columns if c not in keys]
     packed = F.struct(*_cols(others))
+    pick = F.max_by if keep == "last" else F.min_by
     return (
         df.groupBy(*keys)
-        .agg(F.max_by(packed, F.col(version)).alias("__row"))
+        .agg(pick(packed, F.col(version)).alias("__row"))
         .select(*keys, *[F.col("__row").getField(c).alias(c) for c in others])
         .select(*df.columns)
     )

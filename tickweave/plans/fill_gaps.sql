@@ -15,14 +15,14 @@ WITH cb AS (
     SELECT symbol, market, '1h' AS interval, open_ms // 3600000 * 3600000 AS open_ms,
            open_ms // 3600000 * 3600000 + 3599999 AS close_ms,
            arg_min(open, open_ms) AS open, max(high) AS high, min(low) AS low, arg_max(close, open_ms) AS close,
-           sum(volume) AS volume, sum(quote_volume) AS quote_volume, sum("count") AS "count",
+           sum(volume) AS volume, sum(quote_volume) AS quote_volume, CAST(sum("count") AS BIGINT) AS "count",
            sum(taker_buy_volume) AS taker_buy_volume, sum(taker_buy_quote_volume) AS taker_buy_quote_volume
     FROM d WHERE interval = '1m' GROUP BY symbol, market, open_ms // 3600000 HAVING count(*) = 60
     UNION ALL
     SELECT symbol, market, '1d' AS interval, open_ms // 86400000 * 86400000 AS open_ms,
            open_ms // 86400000 * 86400000 + 86399999 AS close_ms,
            arg_min(open, open_ms) AS open, max(high) AS high, min(low) AS low, arg_max(close, open_ms) AS close,
-           sum(volume) AS volume, sum(quote_volume) AS quote_volume, sum("count") AS "count",
+           sum(volume) AS volume, sum(quote_volume) AS quote_volume, CAST(sum("count") AS BIGINT) AS "count",
            sum(taker_buy_volume) AS taker_buy_volume, sum(taker_buy_quote_volume) AS taker_buy_quote_volume
     FROM d WHERE interval = '1h' GROUP BY symbol, market, open_ms // 86400000 HAVING count(*) = 24
 ), span AS (

@@ -16,5 +16,5 @@ WITH t AS (SELECT DISTINCT * FROM tick_trades), n AS (
 SELECT code, make_timestamp(label_us) AS datetime,
        first(price ORDER BY datetime, ex_order_id) AS open, max(price) AS high, min(price) AS low,
        first(price ORDER BY datetime DESC, ex_order_id ASC) AS close,
-       sum(volume) AS volume, sum(price * volume) AS amount, count(*) AS trades
+       CAST(sum(volume) AS BIGINT) AS volume, sum(price * volume) AS amount, count(*) AS trades
 FROM f GROUP BY code, label_us
