@@ -138,3 +138,12 @@ def test_agg_trade_csv(spark, tmp_path):
     r = rows[0]
     assert (r.agg_trade_id, r.first_trade_id, r.last_trade_id, r.is_buyer_maker) == (7, 10, 12, False)
     assert r.transact_time == dt.datetime(2024, 1, 1) and r.symbol == "AUSDT"
+
+
+def test_string_share_rows(spark):
+    rows = [("2024-01-02", "sh.600000", "10.1", "10.5", "9.9", "10.2", "10.0", "1000", "", "3", "0.5", "1", "2.0", "0"),
+            ("2024-01-03", "sz.000001", "", "x", "1", "1", "1", "1", "1", "3", "", "", "", "1")]
+    out = feeds.string_share_bars(spark.createDataFrame(rows, ", ".join(f"{c} string" for c in feeds.STRING_SHARE_BAR_FIELDS)))
+    got = {r.code: r for r in out.collect()}
+    assert got["SHSE.600000"].close == 10.2 and got["SHSE.600000"].amount is None
+    assert got["SZSE.000001"].open is None and got["SZSE.000001"].high is None and got["SZSE.000001"].is_st == 1

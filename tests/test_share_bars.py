@@ -71,3 +71,18 @@ def test_fill_missing_backward_first(spark, data_root):
     bwd = shares.fill_missing(spark, data_root, order="backward_first").toPandas()
     assert len(fwd) == len(bwd)
     assert fwd.filled.sum() == bwd.filled.sum()
+
+
+def test_share_sync_completeness(spark, data_root):
+    row = shares.share_sync_completeness(spark, data_root).first()
+    want = duck(
+        data_root,
+        """WITH r AS (SELECT code, timezone('UTC', datetime) AS t FROM minute_bars
+                      WHERE timezone('UTC', datetime) > TIMESTAMP '2024-12-31 14:58:00'
+                        AND timezone('UTC', datetime) <= TIMESTAMP '2024-12-31 15:00:00')
+           SELECT max(t) AS newest, (SELECT count(DISTINCT code) FROM r WHERE t = (SELECT max(t) FROM r)) AS present
+           FROM r""",
+    )
+    assert row.newest == want.newest[0].to_pydatetime()
+    assert row.present == int(want.present[0])
+    assert row.complete == (row.present >= row.expected * 0.98)

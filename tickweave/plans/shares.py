@@ -169,3 +169,34 @@ def trading_calendar(spark: SparkSession, root: str) -> DataFrame:
     )
     dates = bars.where(~is_bond & (F.col("open") != 0)).select("date").distinct()
     return dates.select("date", (F.row_number().over(Window.orderBy("date")) - 1).cast("int").alias("day_index"))
+
+
+def share_sync_completeness(
+    spark: SparkSession, root: str, as_of: str = "2024-12-31 15:00:00", min_ratio: float = 0.98
+) -> DataFrame:
+    """Whether the newest minute of a share sync has enough shares.
+
+    Rows of the minute bars with datetime in (as_of - 2 minutes, as_of]; the
+    newest such minute; present = distinct codes at it; expected = shares of
+    the four main boards in the master. Complete when present reaches
+    ``min_ratio`` of expected; false with nulls when no row is in range.
+    """
+    prepare(spark)
+    from tickweave.functions.codes import MAIN_BOARDS, board_of
+
+    ts = F.col("datetime")
+    hi = F.to_timestamp(F.lit(as_of))
+    recent = read_table(spark, root, "minute_bars").where((ts > hi - F.expr("INTERVAL 2 MINUTES")) & (ts <= hi))
+    per_time = recent.groupBy("datetime").agg(F.countDistinct("code").alias("n"))
+    newest = per_time.agg(F.max("datetime").alias("newest"), F.max_by("n", "datetime").alias("present"))
+    sec = read_table(spark, root, "securities")
+    expected = sec.where((F.col("kind") == "share") & board_of(F.col("code")).isin(MAIN_BOARDS)).agg(
+        F.countDistinct("code").alias("expected")
+    )
+    j = newest.withColumn("__k", F.lit(1)).join(expected.withColumn("__k", F.lit(1)), "__k")
+    return j.select(
+        "newest",
+        F.col("present").cast("long").alias("present"),
+        F.col("expected").cast("long").alias("expected"),
+        F.coalesce(F.col("present") >= F.col("expected") * F.lit(min_ratio), F.lit(False)).alias("complete"),
+    )

@@ -186,3 +186,23 @@ def analyst_reports(pages: DataFrame, body: str = "body") -> DataFrame:
     for f in numeric:
         out = out.withColumn(f, F.col(f).try_cast("double"))
     return out.withColumn("trade_date", F.to_timestamp(F.col("trade_date"))).orderBy(F.col("trade_date").desc())
+
+
+# Columns of all-string daily share rows as one vendor returns them; blank means null.
+STRING_SHARE_BAR_FIELDS = ["date", "code", "open", "high", "low", "close", "preclose", "volume", "amount",
+                           "adjustflag", "turn", "tradestatus", "pctChg", "isST"]
+
+
+def string_share_bars(rows: DataFrame) -> DataFrame:
+    """Daily share bars from all-string rows (``sh.600000`` style codes); blank or bad values become null."""
+    def num(c: str):
+        return F.when(F.trim(F.col(c)) != "", F.trim(F.col(c)).try_cast("double"))
+
+    code = F.regexp_replace(F.col("code"), r"\.", "")
+    return rows.select(
+        qualify(code).alias("code"),
+        F.try_to_date(F.col("date"), "yyyy-MM-dd").alias("date"),
+        *[num(c).alias(c) for c in ("open", "high", "low", "close", "preclose", "volume", "amount", "turn")],
+        F.when(F.trim(F.col("tradestatus")) != "", F.col("tradestatus").try_cast("int")).alias("tradestatus"),
+        F.when(F.trim(F.col("isST")) != "", F.col("isST").try_cast("int")).alias("is_st"),
+    )
