@@ -139,3 +139,20 @@ def test_keyed_dedup_keeps_first_or_last(spark):
     last = {r.k: r.s for r in latest_per_key(df, ["k"], "v").collect()}
     first = {r.k: r.s for r in latest_per_key(df, ["k"], "v", keep="first").collect()}
     assert last == {"a": "z", "b": "q"} and first == {"a": "x", "b": "q"}
+
+
+def test_bar_repair_ignores_row_order_and_partitioning(spark, data_root):
+    from tickweave.operators import klines as K
+    from tickweave.plans import crypto
+    from tickweave.sources.tables import read_table
+
+    raw = read_table(spark, data_root, "crypto_bars")
+    cols = ["symbol", "market", "interval", "open_time", "synthetic", "open", "close", "volume"]
+
+    def run(df):
+        out = K.history_rows(crypto.repaired_history(K.with_ms(df), 1738368000000))
+        return out.select(*cols).toPandas().sort_values(cols[:4]).reset_index(drop=True)
+
+    a = run(raw)
+    b = run(raw.repartition(5).orderBy(F.rand(11)))
+    pd.testing.assert_frame_equal(a, b)
