@@ -153,3 +153,10 @@ def test_patch_from_finer_bars_then_synthesize(spark):
     assert patched.patched and not patched.synthetic
     assert (patched.open, patched.close, patched.volume, patched["count"]) == (20.0, 80.0, 60.0, 60)
     assert out[2].synthetic and out[2].close == 80.0
+
+
+def test_zero_volume_filter_removes_synthetic_coarse_bars(spark, data_root):
+    out = crypto.crypto_history_sync(spark, data_root, drop_zero_volume=True).toPandas()
+    coarse = out[~out.interval.isin(["1s", "1m"])]
+    assert (coarse.quote_volume > 0).all()
+    assert not coarse.synthetic.any()
