@@ -106,3 +106,35 @@ def test_gate_worked_case(spark):
     )
     decision = {r.pair: r.accepted for r in S.continuity_gate(bars, last).select("pair", "accepted").distinct().collect()}
     assert decision == {"A": True, "B": False, "C": False, "D": False}
+
+
+def test_gated_batch_replay_and_malformed_count(spark, tmp_path):
+    import pyspark.sql.functions as F
+
+    t0 = 1_704_067_200_000
+    stored = spark.createDataFrame(
+        [("AUSDT", "1m", dt.datetime(2024, 1, 1, 0, 0) - dt.timedelta(minutes=1), dt.datetime(2023, 12, 31, 23, 59, 59, 999000),
+          1.0, 1.0, 1.0, 1.0, 1.0, 1.0, 1.0, 1.0, 1)],
+        "symbol string, interval string, open_time timestamp, close_time timestamp, open double, close double, "
+        "high double, low double, volume double, quote_volume double, taker_buy_volume double, "
+        "taker_buy_quote_volume double, count long",
+    )
+    table = str(tmp_path / "bars")
+    S.seed_bar_table(stored, table)
+    rows = [(i, dt.datetime(2025, 1, 1), _message("AUSDT", t0 + i * 60_000)) for i in range(3)]
+    rows += [(9, dt.datetime(2025, 1, 1), "not json"), (10, dt.datetime(2025, 1, 1), _message("BUSDT", t0))]
+    batch = spark.createDataFrame(rows, "msg_offset long, received_at timestamp, payload string")
+    sink = S.gated_sink(spark, table, str(tmp_path / "quarantine"))
+    sink(batch, 0)
+    once = spark.read.parquet(table).toPandas()
+    sink(batch, 0)
+    twice = spark.read.parquet(table).toPandas()
+    assert_same_rows(twice[once.columns.tolist()], once)
+    assert len(once) == 4
+    quarantined = spark.read.parquet(str(tmp_path / "quarantine"))
+    assert [r.pair for r in quarantined.select("pair").distinct().collect()] == ["BUSDT"]
+
+    closed = S.closed_bar_sink(spark, str(tmp_path / "closed"), str(tmp_path / "metrics"))
+    closed(batch, 3)
+    m = spark.read.parquet(str(tmp_path / "metrics")).where(F.col("batch_id") == 3).first()
+    assert m.messages == 5 and m.malformed == 1
