@@ -116,6 +116,8 @@ def test_return_model_held_out_accuracy(spark):
     pred = R.predict(R.fit(train), test).toPandas()
     rmse = ((pred.prediction - pred.label) ** 2).mean() ** 0.5
     assert rmse < 0.05
+    scores = R.evaluate(R.predict(R.fit(train), test)).first()
+    assert scores.rmse == pytest.approx(rmse) and scores.rmse < scores.zero_rmse and scores.r2 > 0.9
 
 
 def test_return_model_job_runs(spark, data_root):

@@ -63,3 +63,16 @@ def complete_rows(rows: DataFrame, features: Sequence[str] = FEATURES, label: st
     for c in features:
         cond = cond & F.col(c).isNotNull() & ~F.isnan(c)
     return rows.where(cond)
+
+
+def evaluate(predictions: DataFrame, label: str = "label") -> DataFrame:
+    """Per split: row count, RMSE of the model, RMSE of always predicting zero, and R²."""
+    y = F.col(label)
+    err = F.col("prediction") - y
+    total = F.sum(y * y) - F.count(F.lit(1)) * F.avg(y) * F.avg(y)
+    return predictions.groupBy("split").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.sqrt(F.avg(err * err)).alias("rmse"),
+        F.sqrt(F.avg(y * y)).alias("zero_rmse"),
+        (F.lit(1.0) - F.try_divide(F.sum(err * err), total)).alias("r2"),
+    )

@@ -181,10 +181,13 @@ def run_available(
     checkpoint: str,
     sink: Callable[[DataFrame, int], None],
     max_files_per_trigger: int | None = None,
+    trigger: dict | None = None,
 ) -> None:
-    """Process every Parquet file landed in ``folder`` whose name matches
-    ``pattern``, then stop; a rerun resumes from ``checkpoint`` and only sees
-    files landed since."""
+    """Process the Parquet files landed in ``folder`` whose name matches
+    ``pattern``; a rerun resumes from ``checkpoint`` and only sees files
+    landed since. By default everything available is processed and the query
+    stops; pass ``trigger={"processingTime": "1 minute"}`` to keep it running.
+    """
     schema = spark.read.option("pathGlobFilter", pattern).parquet(folder).schema
     reader = spark.readStream.schema(schema).option("pathGlobFilter", pattern)
     if max_files_per_trigger:
@@ -193,7 +196,7 @@ def run_available(
     q = (
         stream.writeStream.foreachBatch(sink)
         .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
+        .trigger(**(trigger or {"availableNow": True}))
         .start()
     )
     q.awaitTermination()
