@@ -535,7 +535,9 @@ def export_jdbc(rows: DataFrame, url: str, table: str, keys: Sequence[str], prop
 
     The staging table is written in parallel by Spark's JDBC writer; the
     merge (insert of keys not yet present, update of the others) is one
-    statement run by the database, so a failed load leaves ``table`` as it was.
+    statement run by the database over a JDBC connection opened in the Spark
+    driver's JVM, so a failed load leaves ``table`` as it was. One load per
+    table at a time: the staging table is shared.
     """
     staging = f"{table}_staging"
     rows.write.jdbc(url, staging, mode="overwrite", properties=properties)
