@@ -86,3 +86,50 @@ def test_share_sync_completeness(spark, data_root):
     assert row.newest == want.newest[0].to_pydatetime()
     assert row.present == int(want.present[0])
     assert row.complete == (row.present >= row.expected * 0.98)
+
+
+def test_snapshot_worked_case(spark):
+    from tickweave.operators.bars import day_partitioned, snapshots
+
+    rows = [("SHSE.600000", dt.datetime(2024, 1, 1, 15, 0), 10.0, 10.0, 10.0, 10.0, 5.0, 50.0)]
+    rows += [("SHSE.600000", dt.datetime(2024, 1, 2, 9, 30 + i), c, c, c, c, v, c * v)
+             for i, (c, v) in enumerate([(10.0, 1.0), (12.0, 2.0), (11.0, 3.0)], 1)]
+    df = spark.createDataFrame(
+        rows, "code string, datetime timestamp, open double, high double, low double, close double, volume double, amount double"
+    )
+    out = snapshots(day_partitioned(df)).where("date = '2024-01-02'").orderBy("datetime").collect()
+    assert [r.volume for r in out] == [1.0, 3.0, 6.0]
+    assert [r.dchgpct for r in out] == pytest.approx([0.0, 0.2, 0.1])
+    assert all(r.dchgpct_next0 == pytest.approx(0.1) for r in out)
+    assert [r.high for r in out] == [10.0, 12.0, 12.0] and out[2].low == 10.0
+
+
+def test_resample_worked_case(spark):
+    from tickweave.operators.bars import resample
+
+    rows = [("SHSE.600000", dt.datetime(2024, 1, 2, 9, m), float(m), float(m), float(m), float(m), 1.0, 1.0)
+            for m in (35, 40, 45, 50)]
+    df = spark.createDataFrame(
+        rows, "code string, datetime timestamp, open double, high double, low double, close double, volume double, amount double"
+    )
+    out = {r.datetime.strftime("%H:%M"): r for r in resample(df, 15).collect()}
+    assert sorted(out) == ["09:45", "10:00"]
+    assert out["09:45"].volume == 3.0 and out["09:45"].open == 35.0 and out["09:45"].close == 45.0
+    assert out["10:00"].volume == 1.0
+
+
+def test_sector_index_worked_case(spark):
+    from tickweave.operators.sectors import minute_index
+
+    t = dt.datetime(2024, 1, 2, 9, 31)
+    snaps = spark.createDataFrame(
+        [("SHSE.600001", t, 0.02, 1.0, 10.0, 1.0), ("SHSE.600002", t, 0.01, 2.0, 20.0, None),
+         ("SHSE.600003", t, -0.01, 3.0, 30.0, -1.0)],
+        "code string, datetime timestamp, dchgpct double, volume double, amount double, money_flow double",
+    )
+    members = spark.createDataFrame(
+        [("S", c, 4) for c in ("600001", "600002", "600003", "600004")], "sector string, code string, member_count long"
+    )
+    row = minute_index(snaps, members).first()
+    assert row.chgpct == pytest.approx(0.02) and row.breadth == pytest.approx(0.25) and row.member_count == 4
+    assert row.volume == 6.0 and row.money_flow == 0.0
