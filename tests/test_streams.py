@@ -138,3 +138,26 @@ def test_gated_batch_replay_and_malformed_count(spark, tmp_path):
     closed(batch, 3)
     m = spark.read.parquet(str(tmp_path / "metrics")).where(F.col("batch_id") == 3).first()
     assert m.messages == 5 and m.malformed == 1
+
+
+def test_gate_carries_accepted_bars_into_the_next_batch(spark, tmp_path):
+    import os
+
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+
+    t0 = 1_738_368_000_000
+    landed = str(tmp_path / "landed")
+    os.makedirs(landed)
+    # Stored one-minute history made up for the test: the pair's last bar closes just before t0.
+    bars = pa.table({
+        "symbol": ["AUSDT"], "interval": ["1m"], "market": ["um"], "open_time": [t0 - 60_000],
+        "open": [1.0], "high": [1.0], "low": [1.0], "close": [1.0], "volume": [1.0], "close_time": [t0 - 1],
+        "quote_volume": [1.0], "count": [1], "taker_buy_volume": [1.0], "taker_buy_quote_volume": [1.0],
+        "ignore": [0.0], "ingested_at": pa.array([dt.datetime(2025, 2, 1)], pa.timestamp("us", tz="UTC")),
+    })
+    pq.write_table(bars, f"{landed}/crypto_bars.parquet")
+    _land(spark, landed, "kline_messages_1.parquet", [_message("AUSDT", t0 + i * 60_000) for i in range(3)])
+    _land(spark, landed, "kline_messages_2.parquet", [_message("AUSDT", t0 + i * 60_000) for i in range(3, 6)], 10)
+    out = streams.live_bar_stream(spark, landed, store=str(tmp_path / "store"), max_files_per_trigger=1)
+    assert out.count() == 6

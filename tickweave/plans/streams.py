@@ -52,7 +52,9 @@ def stored_minute_history(spark: SparkSession, root: str, as_of: str = DEFAULT_A
     )
 
 
-def live_bar_stream(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+def live_bar_stream(
+    spark: SparkSession, root: str, store: str | None = None, max_files_per_trigger: int | None = None
+) -> DataFrame:
     """Closed streamed bars stored when their pair's batch is continuous with
     stored history; the other pairs' bars go to a quarantine table.
 
@@ -61,8 +63,9 @@ def live_bar_stream(spark: SparkSession, root: str, store: str | None = None) ->
     prepare(spark)
     base = store or run_dir(spark, "live_bars")
     table = f"{base}/bars"
-    S.seed_bar_table(stored_minute_history(spark, root), table)
+    if not store or S.read_stored(spark, table) is None:
+        S.seed_bar_table(stored_minute_history(spark, root), table)
     sink = S.gated_sink(spark, table, f"{base}/quarantine")
-    S.run_available(spark, root, MESSAGES, f"{base}/checkpoint", sink)
+    S.run_available(spark, root, MESSAGES, f"{base}/checkpoint", sink, max_files_per_trigger)
     stored = read_back(spark, table, spark.createDataFrame([], S.STORED_BAR_SCHEMA))
     return stored.where(F.col("event_time").isNotNull()).select(*LIVE_COLUMNS)
