@@ -159,5 +159,8 @@ def test_gate_carries_accepted_bars_into_the_next_batch(spark, tmp_path):
     pq.write_table(bars, f"{landed}/crypto_bars.parquet")
     _land(spark, landed, "kline_messages_1.parquet", [_message("AUSDT", t0 + i * 60_000) for i in range(3)])
     _land(spark, landed, "kline_messages_2.parquet", [_message("AUSDT", t0 + i * 60_000) for i in range(3, 6)], 10)
+    # The file source takes files in landing (modification time) order; make that order explicit.
+    os.utime(f"{landed}/kline_messages_1.parquet", (1_700_000_000, 1_700_000_000))
+    os.utime(f"{landed}/kline_messages_2.parquet", (1_700_000_100, 1_700_000_100))
     out = streams.live_bar_stream(spark, landed, store=str(tmp_path / "store"), max_files_per_trigger=1)
     assert out.count() == 6
