@@ -156,3 +156,25 @@ def test_bar_repair_ignores_row_order_and_partitioning(spark, data_root):
     a = run(raw)
     b = run(raw.repartition(5).orderBy(F.rand(11)))
     pd.testing.assert_frame_equal(a, b)
+
+
+@SLOW
+@given(
+    micros=st.lists(st.integers(min_value=0, max_value=86_400_000_000 * 3 - 1), min_size=1, max_size=40),
+    width=st.sampled_from([1, 5, 15, 30, 60]),
+)
+def test_bucket_labels_match_brute_force(spark, micros, width):
+    import datetime as dt
+
+    from tickweave.operators.bars import right_edge_label
+
+    base = dt.datetime(2024, 1, 1)
+    df = spark.createDataFrame([(base + dt.timedelta(microseconds=m),) for m in micros], "t timestamp")
+    got = [r.l for r in df.select(right_edge_label(F.col("t"), width).alias("l")).collect()]
+    w = width * 60_000_000
+    want = []
+    for m in micros:
+        day, off = divmod(m, 86_400_000_000)
+        steps = -(-off // w)
+        want.append(base + dt.timedelta(microseconds=day * 86_400_000_000 + steps * w))
+    assert got == want
