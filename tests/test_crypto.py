@@ -160,3 +160,11 @@ def test_zero_volume_filter_removes_synthetic_coarse_bars(spark, data_root):
     coarse = out[~out.interval.isin(["1s", "1m"])]
     assert (coarse.quote_volume > 0).all()
     assert not coarse.synthetic.any()
+
+
+def test_stale_ranges_lookback_clip(spark, data_root):
+    full = {r.symbol: r for r in crypto.stale_ranges(spark, data_root, interval="1d").collect()}
+    clipped = {r.symbol: r for r in crypto.stale_ranges(spark, data_root, interval="1d", max_lookback_days=29).collect()}
+    floor = dt.datetime(2025, 2, 1) - dt.timedelta(days=29)
+    for sym, r in clipped.items():
+        assert r.from_time >= floor and sym in full

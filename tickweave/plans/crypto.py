@@ -349,8 +349,13 @@ def stale_ranges(
     start: str = DEFAULT_START,
     as_of: str = DEFAULT_AS_OF,
     interval: str = "1h",
+    max_lookback_days: int | None = None,
 ) -> DataFrame:
-    """Missing (symbol, from, to) ranges per perpetual, clipped to listing and delivery dates."""
+    """Missing (symbol, from, to) ranges per perpetual, clipped to listing and delivery dates.
+
+    ``max_lookback_days`` clips ranges for feeds that only serve recent
+    history (positioning data reaches back 29 days).
+    """
     prepare(spark)
     c = contracts(spark, root).where((F.col("contract_type") == "PERPETUAL") & ~F.col("symbol").endswith("USDC"))
     dates = F.struct(ts_to_ms(F.col("onboard_date")).alias("on"), ts_to_ms(F.col("delivery_date")).alias("off"))
@@ -362,9 +367,12 @@ def stale_ranges(
         .agg(F.max("close_ms").alias("latest_ms"))
     )
     step = F.lit(interval_ms_of(interval))
+    floor_ms = literal_ms(start)
+    if max_lookback_days is not None:
+        floor_ms = max(floor_ms, literal_ms(as_of) - max_lookback_days * 86_400_000)
     j = per.join(latest, "symbol", "left").select(
         "symbol",
-        F.greatest(F.lit(literal_ms(start)), F.col("d.on"), F.coalesce("latest_ms", F.lit(literal_ms(start)))).alias("f"),
+        F.greatest(F.lit(floor_ms), F.col("d.on"), F.coalesce("latest_ms", F.lit(floor_ms))).alias("f"),
         F.least(F.lit(literal_ms(as_of)), F.col("d.off")).alias("t"),
     )
     span = F.col("t") - F.col("f")
