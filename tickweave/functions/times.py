@@ -56,7 +56,8 @@ def ts_to_ms(c: Column) -> Column:
 
 def interval_ms(interval: Column) -> Column:
     """Length of a bar interval named like ``1m`` or ``1h``; null when unknown."""
-    return F.create_map(*[x for k, v in INTERVAL_MS.items() for x in (F.lit(k), F.lit(v))])[interval]
+    pairs = [x for k, v in INTERVAL_MS.items() for x in (F.lit(k), F.lit(v).cast("long"))]
+    return F.create_map(*pairs)[interval]
 
 
 def literal_ms(value: str | datetime) -> int:

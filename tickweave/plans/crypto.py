@@ -366,7 +366,7 @@ def stale_ranges(
         .groupBy("symbol")
         .agg(F.max("close_ms").alias("latest_ms"))
     )
-    step = F.lit(interval_ms_of(interval))
+    step = F.lit(interval_ms_of(interval)).cast("long")
     floor_ms = literal_ms(start)
     if max_lookback_days is not None:
         floor_ms = max(floor_ms, literal_ms(as_of) - max_lookback_days * 86_400_000)
