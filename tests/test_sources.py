@@ -90,3 +90,13 @@ def test_member_csvs_group_from_file_name(spark, tmp_path):
     (tmp_path / "BK1002.csv").write_text("code,name\n600000,a\n600001,b\n")
     rows = sorted((r.sector, r.code, r.member_count) for r in member_csv_constituents(spark, str(tmp_path)).collect())
     assert rows == [("BK1001", "000001", 3), ("BK1001", "000002", 3), ("BK1001", "600000", 3)]
+
+
+def test_corrupt_minute_record_date_reads_as_null(spark, tmp_path):
+    folder = tmp_path / "bars"
+    folder.mkdir()
+    good = struct.pack("<HHfffffII", 41061, 575, 1.0, 1.0, 1.0, 1.0, 1.0, 1, 0)
+    bad = struct.pack("<HHfffffII", 41099, 575, 1.0, 1.0, 1.0, 1.0, 1.0, 1, 0)
+    (folder / "sz000001.lc1").write_bytes(good + bad)
+    rows = read_minute_bar_files(spark, str(folder)).orderBy("close_time").collect()
+    assert len(rows) == 2 and rows[0].close_time is None and rows[1].close_time == dt.datetime(2024, 1, 1, 9, 35)

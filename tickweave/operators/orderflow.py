@@ -36,7 +36,7 @@ def sample_excess_kurtosis(x: Column, n: Column, std: Column) -> Column:
 
 def imbalance_factors(minutes: DataFrame) -> DataFrame:
     """Per code, statistics of the minute imbalance ``(buy - sell) / (buy + sell)``."""
-    ratio = (F.col("buy") - F.col("sell")) / (F.col("buy") + F.col("sell"))
+    ratio = F.try_divide(F.col("buy") - F.col("sell"), F.col("buy") + F.col("sell"))
     net = F.col("buy") - F.col("sell")
     m = minutes.select("code", ratio.alias("ratio"), net.alias("net"))
     n = F.count(F.lit(1))

@@ -87,8 +87,13 @@ def bars_from_records(records: DataFrame, start: str | None = None, end: str | N
     exchange = F.create_map(*[x for k, v in EXCHANGES.items() for x in (F.lit(k), F.lit(v))])[market]
     n = F.col("packed_date")
     mmdd = n % YEAR_DIVISOR
-    day = F.make_date(
-        (F.floor(n / YEAR_DIVISOR) + YEAR_BASE).cast("int"), F.floor(mmdd / 100).cast("int"), (mmdd % 100).cast("int")
+    # A corrupt record's date reads as null instead of failing the job.
+    day = F.try_to_date(
+        F.format_string(
+            "%04d-%02d-%02d",
+            (F.floor(n / YEAR_DIVISOR) + YEAR_BASE).cast("int"), F.floor(mmdd / 100).cast("int"), (mmdd % 100).cast("int"),
+        ),
+        "yyyy-MM-dd",
     )
     close_s = F.unix_date(day).cast("long") * 86400 + F.col("minute").cast("long") * 60
     out = records.select(
