@@ -50,8 +50,8 @@ def funding_events(funding: DataFrame) -> DataFrame:
 
 def positioning_slots(metrics: DataFrame) -> DataFrame:
     """Five-minute positioning rows keyed by (symbol, slot), the latest create time per slot."""
-    created = ts_to_ms(F.to_timestamp(F.col("create_time"), "yyyy-MM-dd HH:mm:ss"))
-    m = metrics.withColumn("__created_ms", created).withColumn(
+    created = ts_to_ms(F.try_to_timestamp(F.col("create_time"), F.lit("yyyy-MM-dd HH:mm:ss")))
+    m = metrics.withColumn("__created_ms", created).where(F.col("__created_ms").isNotNull()).withColumn(
         "slot_ms", F.col("__created_ms") - F.pmod(F.col("__created_ms"), F.lit(FIVE_MINUTES_MS))
     )
     return latest_per_key(m, ["symbol", "slot_ms"], "__created_ms").drop("__created_ms")

@@ -185,7 +185,7 @@ def analyst_reports(pages: DataFrame, body: str = "body") -> DataFrame:
     numeric = [f for f in ANALYST_FIELDS if f.startswith("predict") or f.startswith("indvAimPrice") or f == "count"]
     for f in numeric:
         out = out.withColumn(f, F.col(f).try_cast("double"))
-    return out.withColumn("trade_date", F.to_timestamp(F.col("trade_date"))).orderBy(F.col("trade_date").desc())
+    return out.withColumn("trade_date", F.try_to_timestamp(F.col("trade_date"))).orderBy(F.col("trade_date").desc())
 
 
 # Columns of all-string daily share rows as one vendor returns them; blank means null.
