@@ -83,7 +83,7 @@ def bars_from_records(records: DataFrame, start: str | None = None, end: str | N
     """Bars with qualified code, close time from the record, open time one period earlier."""
     market = F.regexp_extract("path", FILE_PATTERN, 1)
     digits = F.regexp_extract("path", FILE_PATTERN, 2)
-    period = F.regexp_extract("path", FILE_PATTERN, 3).cast("int")
+    period = F.regexp_extract("path", FILE_PATTERN, 3).try_cast("int")
     exchange = F.create_map(*[x for k, v in EXCHANGES.items() for x in (F.lit(k), F.lit(v))])[market]
     n = F.col("packed_date")
     mmdd = n % YEAR_DIVISOR
