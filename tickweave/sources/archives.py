@@ -94,9 +94,12 @@ def parse_bar_lines(lines: DataFrame) -> DataFrame:
     """Typed bars from archive lines, with market, symbol, interval and month from the path."""
     good = lines.where(F.col("error").isNull())
     fields = F.split(F.col("line"), ",")
-    first = F.trim(fields.getItem(0))
+    first = F.trim(F.try_element_at(fields, F.lit(1)))
     data = good.where(first.rlike("^-?[0-9]+$"))
-    typed = [F.trim(fields.getItem(i)).try_cast(t).alias(name) for i, (name, t) in enumerate(ARCHIVE_BAR_FIELDS)]
+    typed = [
+        F.trim(F.try_element_at(fields, F.lit(i + 1))).try_cast(t).alias(name)
+        for i, (name, t) in enumerate(ARCHIVE_BAR_FIELDS)
+    ]
     name = F.col("path")
     return data.select(
         F.regexp_extract(name, r"/([^/]+)/[^/]+$", 1).alias("market"),

@@ -52,7 +52,7 @@ def read_cost_snapshots(spark: SparkSession, folder: str, pattern: str = "*.csv"
     text = F.when(F.is_valid_utf8(c), F.decode(c, "UTF-8")).otherwise(F.decode(c, "GBK"))
     lines = F.filter(F.split(F.regexp_replace(text, "\r", ""), "\n"), lambda x: F.trim(x) != "")
     per_file = files.select(lines.alias("lines")).select(
-        F.split(F.col("lines")[0], ",").alias("head"), F.col("lines"),
+        F.split(F.try_element_at("lines", F.lit(1)), ",").alias("head"), F.col("lines"),
     )
     per_file = per_file.withColumn(
         "d", F.regexp_extract(F.array_join("head", ","), r"\[([0-9]{8})\]", 1)
@@ -73,7 +73,7 @@ def read_cost_snapshots(spark: SparkSession, folder: str, pattern: str = "*.csv"
     for name, label in COST_LABELS.items():
         wanted = F.replace(F.lit(label), F.lit("{d}"), F.col("d")) if "{d}" in label else F.lit(label)
         pos = F.array_position(F.col("head"), wanted).cast("int")
-        value = typed(name, F.element_at(fields, F.greatest(pos, F.lit(1))))
+        value = typed(name, F.try_element_at(fields, F.greatest(pos, F.lit(1))))
         missing = F.lit(None).cast("string") if name == "code" else F.lit(0.0)
         out.append(F.when(pos > 0, value).otherwise(missing).alias(name))
     snap = rows.select(F.try_to_date(F.col("d"), "yyyyMMdd").alias("date"), *out)

@@ -33,7 +33,7 @@ def parse_exports(texts: DataFrame) -> DataFrame:
     """Bars of every data line, tagged with the file's code, name, period and adjustment."""
     lines = F.filter(F.split(F.regexp_replace("text", "\r", ""), "\n"), lambda x: F.trim(x) != "")
     per_file = texts.select("path", lines.alias("lines")).select(
-        "path", F.split(F.col("lines")[0], " ").alias("head"), F.size("lines").alias("n"), "lines"
+        "path", F.split(F.try_element_at("lines", F.lit(1)), " ").alias("head"), F.size("lines").alias("n"), "lines"
     )
     rows = per_file.select(
         "path", "head", "n", F.posexplode("lines").alias("pos", "line")
@@ -42,15 +42,12 @@ def parse_exports(texts: DataFrame) -> DataFrame:
     intraday = F.size(f) >= 8
     shift = F.when(intraday, 1).otherwise(0)
     values = [
-        F.trim(F.element_at(f, (shift + F.lit(i + 2)).cast("int"))).try_cast("double").alias(name)
+        F.trim(F.try_element_at(f, (shift + F.lit(i + 2)).cast("int"))).try_cast("double").alias(name)
         for i, name in enumerate(NUMERIC_FIELDS)
     ]
     return rows.select(
-        F.col("head")[0].alias("code"),
-        F.col("head")[1].alias("name"),
-        F.col("head")[2].alias("period"),
-        F.col("head")[3].alias("adjustment"),
-        F.try_to_date(F.trim(f[0]), "MM-dd-yyyy").alias("date"),
+        *[F.try_element_at("head", F.lit(i + 1)).alias(c) for i, c in enumerate(["code", "name", "period", "adjustment"])],
+        F.try_to_date(F.trim(F.try_element_at(f, F.lit(1))), "MM-dd-yyyy").alias("date"),
         *values,
     )
 

@@ -48,7 +48,7 @@ def exchange_bars(payloads: DataFrame, as_of_ms: int, order: str) -> DataFrame:
     )
     typed = arrays.select(
         "symbol", "__order", "__pos",
-        *[F.col("a")[i].try_cast(t).alias(name) for i, (name, t) in enumerate(EXCHANGE_BAR_FIELDS)],
+        *[F.try_element_at("a", F.lit(i + 1)).try_cast(t).alias(name) for i, (name, t) in enumerate(EXCHANGE_BAR_FIELDS)],
     ).where(F.col("close_time") <= F.lit(as_of_ms))
     typed = typed.withColumn("__version", F.struct("__order", "__pos"))
     one = latest_per_key(typed, ["symbol", "close_time"], "__version")
@@ -68,8 +68,11 @@ def packed_share_bars(docs: DataFrame, body: str = "body") -> DataFrame:
     pos = {name: i for i, name in enumerate(PACKED_SHARE_BAR_FIELDS)}
     return rows.select(
         qualify(F.col("code")).alias("code"),
-        F.try_to_date(F.trim(f[pos["date"]]), "yyyy-MM-dd").alias("date"),
-        *[F.trim(f[pos[c]]).try_cast("double").alias(c) for c in ("open", "high", "low", "close", "volume", "amount")],
+        F.try_to_date(F.trim(F.try_element_at(f, F.lit(pos["date"] + 1))), "yyyy-MM-dd").alias("date"),
+        *[
+            F.trim(F.try_element_at(f, F.lit(pos[c] + 1))).try_cast("double").alias(c)
+            for c in ("open", "high", "low", "close", "volume", "amount")
+        ],
     )
 
 
@@ -94,8 +97,11 @@ def swap_bars(payloads: DataFrame) -> DataFrame:
     )
     typed = rows.select(
         "code",
-        ms_to_ts(F.col("a")[0].try_cast("long")).alias("open_time"),
-        *[F.col("a")[i].try_cast("double").alias(c) for i, c in enumerate(["open", "high", "low", "close", "volume"], 1)],
+        ms_to_ts(F.try_element_at("a", F.lit(1)).try_cast("long")).alias("open_time"),
+        *[
+            F.try_element_at("a", F.lit(i + 1)).try_cast("double").alias(c)
+            for i, c in enumerate(["open", "high", "low", "close", "volume"], 1)
+        ],
     ).dropDuplicates()
     mean = (F.col("open") + F.col("high") + F.col("low") + F.col("close")) / 4.0
     return typed.select(
