@@ -191,7 +191,12 @@ def attach_supply(bars: DataFrame, supply: DataFrame, back_fill: bool = True) ->
 
 def holder_rollup(holders: DataFrame) -> DataFrame:
     """Per (code, date): summed amount and USD value, distinct chains, and the
-    sorted distinct ``chain-address`` list as text."""
+    sorted distinct ``chain-address`` list as text.
+
+    ``holders`` are stored top-holder lists (see :func:`top_holders`), so each
+    (code, date) group holds at most a few snapshots of twenty wallets per
+    chain and the address list stays small.
+    """
     h = holders.withColumn("date", F.to_date("datetime"))
     return h.groupBy("code", "date").agg(
         F.sum("amount").alias("holder_amount"),
