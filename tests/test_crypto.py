@@ -168,3 +168,10 @@ def test_stale_ranges_lookback_clip(spark, data_root):
     floor = dt.datetime(2025, 2, 1) - dt.timedelta(days=29)
     for sym, r in clipped.items():
         assert r.from_time >= floor and sym in full
+
+
+def test_merge_statement_updates_non_keys_and_inserts_all():
+    sql = crypto.merge_statement("bars", "bars_staging", ["code", "close_time", "close"], ["code", "close_time"])
+    assert sql.startswith("MERGE INTO bars t USING bars_staging s ON (t.code = s.code AND t.close_time = s.close_time)")
+    assert "UPDATE SET close = s.close" in sql
+    assert "INSERT (code, close_time, close) VALUES (s.code, s.close_time, s.close)" in sql

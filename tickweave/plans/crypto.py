@@ -538,6 +538,17 @@ def export_jdbc_rows(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def merge_statement(table: str, staging: str, columns: Sequence[str], keys: Sequence[str]) -> str:
+    """The database-side MERGE that loads ``staging`` into ``table`` (incoming rows win)."""
+    on = " AND ".join(f"t.{k} = s.{k}" for k in keys)
+    updates = ", ".join(f"{c} = s.{c}" for c in columns if c not in keys)
+    return (
+        f"MERGE INTO {table} t USING {staging} s ON ({on}) "
+        f"WHEN MATCHED THEN UPDATE SET {updates} "
+        f"WHEN NOT MATCHED THEN INSERT ({', '.join(columns)}) VALUES ({', '.join('s.' + c for c in columns)})"
+    )
+
+
 def export_jdbc(rows: DataFrame, url: str, table: str, keys: Sequence[str], properties: dict[str, str]) -> None:
     """Load ``rows`` into ``table`` through a staging table and one database-side merge.
 
@@ -549,19 +560,11 @@ def export_jdbc(rows: DataFrame, url: str, table: str, keys: Sequence[str], prop
     """
     staging = f"{table}_staging"
     rows.write.jdbc(url, staging, mode="overwrite", properties=properties)
-    spark = rows.sparkSession
-    cols = rows.columns
-    on = " AND ".join(f"t.{k} = s.{k}" for k in keys)
-    updates = ", ".join(f"{c} = s.{c}" for c in cols if c not in keys)
-    merge = (
-        f"MERGE INTO {table} t USING {staging} s ON ({on}) "
-        f"WHEN MATCHED THEN UPDATE SET {updates} "
-        f"WHEN NOT MATCHED THEN INSERT ({', '.join(cols)}) VALUES ({', '.join('s.' + c for c in cols)})"
-    )
-    jvm = spark.sparkContext._gateway.jvm
+    statement = merge_statement(table, staging, rows.columns, keys)
+    jvm = rows.sparkSession.sparkContext._gateway.jvm
     conn = jvm.java.sql.DriverManager.getConnection(url, properties.get("user"), properties.get("password"))
     try:
-        conn.createStatement().execute(merge)
+        conn.createStatement().execute(statement)
     finally:
         conn.close()
 
