@@ -178,3 +178,14 @@ def test_bucket_labels_match_brute_force(spark, micros, width):
         steps = -(-off // w)
         want.append(base + dt.timedelta(microseconds=day * 86_400_000_000 + steps * w))
     assert got == want
+
+
+def test_library_stands_alone():
+    from pathlib import Path
+
+    import tickweave
+
+    root = Path(tickweave.__file__).parent
+    for path in root.rglob("*.py"):
+        text = path.read_text()
+        assert "_checks" not in text and "__spark_entry__" not in text, path
