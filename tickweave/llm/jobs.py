@@ -7,12 +7,25 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickweave.llm import language, line_dedup, packing, quality, sharding, syncmers, toxicity
+from tickweave.llm import (
+    byte_bpe,
+    context_mixing,
+    jaccard_join,
+    language,
+    line_dedup,
+    packing,
+    quality,
+    sharding,
+    syncmers,
+    toxicity,
+)
 from tickweave.llm.texts import documents, in_share
 from tickweave.sources.tables import read_table
 
 #: Documents whose id falls in this share of five are held out from learning languages.
 HELD_OUT = 0
+#: The same for language-model scores.
+SCORE_HELD_OUT = 1
 
 
 def _tokenizer_file(name: str, folder: str | None) -> str:
@@ -64,6 +77,22 @@ def toxic_severity(spark: SparkSession, root: str) -> DataFrame:
     return docs.select("doc_id", toxicity.severity(F.col("text"), model).alias("found")).select("doc_id", "found.*")
 
 
+def byte_tokens(spark: SparkSession, root: str, tokenizers: str | None = None) -> DataFrame:
+    """Byte-level BPE tokens of every document, and the text that they decode to, as digests."""
+    with open(_tokenizer_file("byte_bpe_50k.tiktoken", tokenizers)) as f:
+        ranks = byte_bpe.read_ranks(f.read())
+    docs = documents(spark, root)
+    codec = byte_bpe.learn_codec(docs, ranks)
+    encoded = docs.select("doc_id", byte_bpe.encode(spark, F.col("text"), codec).alias("ids"))
+    decoded = encoded.select("doc_id", "ids", byte_bpe.decode(spark, F.col("ids"), codec).alias("decoded"))
+    return decoded.select(
+        "doc_id",
+        (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
 def languages(spark: SparkSession, root: str) -> DataFrame:
     """The language of every document, learned from four fifths of the labelled ones."""
     docs = documents(spark, root)
@@ -99,3 +128,16 @@ def quality_verdicts(spark: SparkSession, root: str) -> DataFrame:
     """Quality measures of every document and whether it stays."""
     judged = quality.judge(documents(spark, root).select("doc_id", "text", "lang", "source"))
     return judged.select("doc_id", "quality.*")
+
+
+def similar_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Every document with the smallest id among its near duplicates."""
+    return jaccard_join.similar_documents(documents(spark, root))
+
+
+def text_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Language-model scores of every document, learned from four fifths of them."""
+    docs = documents(spark, root)
+    held_out = in_share(F.col("doc_id"), 5, SCORE_HELD_OUT)
+    scores = context_mixing.score(docs, ~held_out)
+    return scores.select("doc_id", held_out.alias("held_out"), *[c for c in scores.columns if c != "doc_id"])

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import os
 from functools import lru_cache
+from unicodedata import is_normalized
 
 import numpy as np
 import pyarrow as pa
@@ -18,13 +19,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructType
 
-from tickweave.llm.texts import utf8
+from tickweave.llm.texts import Remembered, utf8
 
 CAPACITY = 4096
 #: Pieces of an average group: enough for full sequences, few enough for one task.
 GROUP_PIECES = 4000
-#: Distinct words whose tokens a worker remembers before it starts anew.
-REMEMBERED = 400_000
 _MARKS = (b".", b",", b"!", b"?", b";", b":")
 
 
@@ -52,42 +51,46 @@ def first_fit_decreasing(sizes: np.ndarray, capacity: int = CAPACITY) -> tuple[n
     return bins, offsets
 
 
+def _byte_letters() -> dict[int, int]:
+    """The visible stand-in for each byte in byte-level vocabularies: itself if printable, else the next from 256 up."""
+    printable = {*range(33, 127), *range(161, 173), *range(174, 256)}
+    spare = iter(range(256, 512))
+    return {b: b if b in printable else next(spare) for b in range(256)}
+
+
 @lru_cache(maxsize=2)
-def _tokenizer(definition: str):
+def _words(definition: str) -> Remembered:
+    """Token ids, as little-endian 32-bit integers, of every lower-cased word met."""
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark's tasks are the parallelism
     from tokenizers import Tokenizer
 
-    made = Tokenizer.from_str(definition)
-    made.encode_special_tokens = True
-    return made, [{}, {}]
+    tokenizer = Tokenizer.from_str(definition)
+    tokenizer.encode_special_tokens = True
+    model, letters = tokenizer.model, _byte_letters()
+
+    def ids(word: bytes) -> bytes:
+        # A closing mark after a letter is a token of its own.
+        if word[-1:] in _MARKS and word[-2:-1].isalpha():
+            return known[word[:-1]] + known[word[-1:]]
+        text = word.decode("utf-8", "replace")
+        if word.isalpha() or text.lower().isalpha() and "\u03a3" not in text and is_normalized("NFC", text):
+            # Letters alone need no splitting: the vocabulary is asked directly.
+            found = [t.id for t in model.tokenize(text.lower().encode().decode("latin-1").translate(letters))]
+        else:
+            found = tokenizer.encode(text, add_special_tokens=False).ids
+        return np.array(found, "<u4").tobytes()
+
+    known = Remembered(ids)
+    return known
 
 
-def _encode(text: bytes, definition: str) -> bytes:
+def encode(text: bytes, definition: str) -> bytes:
     """Token ids of a text as little-endian 32-bit integers.
 
     The tokenizer lower-cases and never joins what white space separates, so
-    each distinct word is encoded once and remembered. Words are remembered in
-    two generations: when the young one is full it becomes the old one, and
-    what is not looked up again is forgotten.
+    each distinct word is encoded once and remembered.
     """
-    tokenizer, memory = _tokenizer(definition)
-    words = text.lower().split()
-    young, old = memory
-    new = {w for w in words if w not in young}
-    if new:
-        if len(young) + len(new) > REMEMBERED:
-            memory[:] = young, old = {}, young
-            new = set(words)
-        young.update((w, old[w]) for w in new if w in old)
-        new = [w for w in new if w not in young]
-        # A closing mark after a letter is a token of its own.
-        bare = {w: w[:-1] for w in new if w[-1:] in _MARKS and w[-2:-1].isalpha()}
-        todo = {bare.get(w, w) for w in new} | {w[-1:] for w in bare}
-        todo = [w for w in todo if w not in young]
-        found = tokenizer.encode_batch_fast([w.decode("utf-8", "replace") for w in todo], add_special_tokens=False)
-        young.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(todo, found, strict=True))
-        young.update((w, young[b] + young[w[-1:]]) for w, b in bare.items())
-    return b"".join([young[w] for w in words])
+    return b"".join(map(_words(definition).__getitem__, text.lower().split()))
 
 
 def pieces(text: Column, definition: str, end: int, capacity: int = CAPACITY) -> Column:
@@ -103,7 +106,7 @@ def pieces(text: Column, definition: str, end: int, capacity: int = CAPACITY) ->
         starts, lengths, ids, totals, ends = [], [], [], [], [0]
         close = np.array([end], "<u4").tobytes()
         for text in texts.to_pylist():
-            all_ids = _encode(text, definition) + close
+            all_ids = encode(text, definition) + close
             n = len(all_ids) // 4
             for start in range(0, n, capacity):
                 part = all_ids[4 * start : 4 * (start + capacity)]

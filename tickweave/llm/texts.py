@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -45,3 +47,36 @@ def utf8(text: Column) -> Column:
 def in_share(doc_id: Column, of: int, part: int) -> Column:
     """Whether a document falls in one of ``of`` stable shares of all ids."""
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % of == part, F.lit(False))
+
+
+def frequent(counts: DataFrame, most: int) -> DataFrame:
+    """The rows of ``counts`` with the greatest ``n``: all from some count up, and at most ``most``.
+
+    A histogram of the counts finds that limit, so no task or driver ranks all rows.
+    """
+    top = 10_000
+    histogram = counts.groupBy(F.least("n", F.lit(top)).alias("n")).agg(F.count("*").alias("rows")).collect()
+    least, total = top + 1, 0
+    for row in sorted(histogram, key=lambda r: -r["n"]):
+        total += row["rows"]
+        if total > most:
+            break
+        least = row["n"]
+    return counts.where(F.col("n") >= least)
+
+
+class Remembered(dict):
+    """What ``make`` gives for each key met, worked out once; starts anew when ``most`` keys are held."""
+
+    def __init__(self, make: Callable, most: int = 400_000) -> None:
+        super().__init__()
+        self.make, self.most = make, most
+
+    def __missing__(self, key):
+        if len(self) >= self.most:
+            self.clear()
+        value = self[key] = self.make(key)
+        return value
+
+    def __reduce__(self):
+        return Remembered, (self.make, self.most)

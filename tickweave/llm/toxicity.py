@@ -10,22 +10,21 @@ from __future__ import annotations
 
 import math
 from collections import Counter
-from dataclasses import dataclass, field
+from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickweave.llm.texts import utf8
+from tickweave.llm.texts import Remembered, utf8
 
-#: Most labelled documents that a model is fitted on, and bytes read of them in all.
+#: Most labelled documents that a model is fitted on, and the longest text among them.
 SAMPLE_ROWS = 8_000
-SAMPLE_BYTES = 40_000_000
+SAMPLE_BYTES = 10_000
 #: Grades above 0 that toxic documents are split into.
 GRADES = 3
-#: Distinct words whose features a worker remembers before it starts anew.
-REMEMBERED = 200_000
 _STEM = 5
 _EDGES = b".,;:!?\"'()[]"
 
@@ -54,19 +53,20 @@ class OrdinalModel:
 
     weights: dict[bytes, float]
     thresholds: np.ndarray
-    #: What words met before add to a text's features: most add nothing.
-    known: dict[bytes, tuple[bytes, ...]] = field(default_factory=dict)
+
+    def telling(self, word: bytes) -> tuple[bytes, ...]:
+        return tuple(p for p in parts(word) if p in self.weights)
+
+    @cached_property
+    def known(self) -> Remembered:
+        """What words met before add to a text's features: most add nothing."""
+        return Remembered(self.telling)
 
     def exceeds(self, text: bytes) -> np.ndarray:
         """P(grade > j) for every j."""
         counts: Counter[bytes] = Counter()
         for word, n in Counter(text.lower().split()).items():
-            telling = self.known.get(word)
-            if telling is None:
-                if len(self.known) > REMEMBERED:
-                    self.known.clear()
-                telling = self.known[word] = tuple(p for p in parts(word) if p in self.weights)
-            for part in telling:
+            for part in self.known[word]:
                 counts[part] += n
         score = sum(self.weights[f] * math.log1p(n) for f, n in counts.items())
         return 1 / (1 + np.exp(np.clip(self.thresholds - score, -50, 50)))
@@ -82,9 +82,13 @@ def fit(texts: list[bytes], grades: list[int], steps: int = 200, rate: float = 0
     n_bad = max(1, sum(g > 0 for g in grades))
     bad = Counter(f for row, g in zip(rows, grades, strict=True) if g for f in row)
     good = Counter(f for row, g in zip(rows, grades, strict=True) if not g for f in row)
-    ratio = max(1, len(rows) - n_bad) / n_bad
-    telling = (f for f in bad.keys() | good.keys() if bad[f] + good[f] > 2 and not 0.5 < (bad[f] * ratio + 1) / (good[f] + 1) < 2)
-    ids = {f: i for i, f in enumerate(sorted(telling))}
+    share = n_bad / len(rows)
+
+    def tells(f: bytes) -> bool:
+        n = bad[f] + good[f]
+        return n > 2 and abs(bad[f] - n * share) > 3 * math.sqrt(n * share * (1 - share) + 0.1)
+
+    ids = {f: i for i, f in enumerate(sorted(f for f in bad.keys() | good.keys() if tells(f)))}
     at = np.array([i for i, row in enumerate(rows) for f in row if f in ids], np.int64)
     which = np.array([ids[f] for row in rows for f in row if f in ids], np.int64)
     x = np.array([v for row in rows for f, v in row.items() if f in ids])
@@ -145,25 +149,20 @@ def severity_grades(texts: list[bytes], toxic: list[int]) -> list[int]:
 
 
 def learn(docs: DataFrame, labels: DataFrame, rows: int = SAMPLE_ROWS, size: int = SAMPLE_BYTES) -> OrdinalModel:
-    """Fit on at most ``rows`` labelled documents, chosen by a hash of their id.
+    """Fit on at most ``rows`` labelled documents, chosen by a hash of their id, of at most ``size`` bytes each.
 
     Only fitting is bounded. Rows without a text or a label teach nothing;
-    without any labelled row every text scores as harmless.
+    without any toxic row every text scores as harmless.
     """
     known = labels.where(F.col("toxic").isNotNull()).select("doc_id", "toxic")
     # Ids are chosen before any text is read.
     chosen = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows)
-    sample = docs.where(F.col("text").isNotNull()).select("doc_id", utf8(F.col("text")).alias("text")).join(F.broadcast(chosen), "doc_id")
-    texts, toxic, left = [], [], size
-    for row in sample.select("text", "toxic").toLocalIterator():
-        left -= len(row["text"])
-        if left < 0:
-            break
-        texts.append(bytes(row["text"]))
-        toxic.append(int(row["toxic"] > 0))
+    texts = docs.where(F.octet_length("text") <= size).select("doc_id", F.col("text").cast("binary").alias("text"))
+    sample = sorted((r["doc_id"], bytes(r["text"]), int(r["toxic"] > 0)) for r in texts.join(F.broadcast(chosen), "doc_id").collect())
+    toxic = [r[2] for r in sample]
     if not any(toxic):
         return OrdinalModel({}, np.full(GRADES, 50.0))
-    return fit(texts, severity_grades(texts, toxic))
+    return fit([r[1] for r in sample], severity_grades([r[1] for r in sample], toxic))
 
 
 def severity(text: Column, model: OrdinalModel) -> Column:
