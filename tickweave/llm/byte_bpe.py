@@ -23,7 +23,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickweave.llm.texts import Remembered, frequent
+from tickweave.llm.texts import Remembered, frequent, stored
 
 #: How texts split into words, each encoded by itself.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -177,7 +177,7 @@ class Codec:
 def learn_codec(docs: DataFrame, ranks: dict[bytes, int], most: int = FREQUENT) -> Codec:
     """Encode the corpus' most frequent words, at most ``most``, with Spark's functions."""
     table = rank_table(ranks)
-    words = frequent(count_words(docs), most).select("word")
+    words = frequent(stored(count_words(docs), "word-counts"), most).select("word")
     spread = words.repartition(docs.sparkSession.sparkContext.defaultParallelism * 4)
     ids = encode_word(F.hex(F.col("word").cast("binary")), table)
     rows = spread.select("word", ids.alias("ids")).collect()
