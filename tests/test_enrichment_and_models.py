@@ -84,14 +84,18 @@ def test_archive_coverage_marks_stored_months(spark, data_root):
     assert (cov.status == "stored").any()
     stored = duck(
         data_root,
-        """SELECT DISTINCT symbol, strftime(make_timestamp(CASE WHEN open_time >= 10000000000000
-               THEN open_time // 1000 ELSE open_time END * 1000), '%Y-%m') AS m
-           FROM crypto_bars WHERE market = 'um' AND interval = '1h'""",
+        """SELECT symbol, strftime(t, '%Y-%m') AS m, count(DISTINCT CAST(t AS DATE)) AS days, max(day(last_day(t))) AS of
+           FROM (SELECT symbol, make_timestamp(CASE WHEN open_time >= 10000000000000
+                   THEN open_time // 1000 ELSE open_time END * 1000) AS t
+                 FROM crypto_bars WHERE market = 'um' AND interval = '1h') GROUP BY ALL""",
     )
     monthly = cov[(cov.kind == "monthly") & (cov.status == "stored")]
     got = {(r.symbol, r.file.split("-1h-")[1][:7]) for r in monthly.itertuples()}
-    want = {(r.symbol, r.m) for r in stored.itertuples() if r.m < "2025-02"}
-    assert got == want
+    begun = {(r.symbol, r.m) for r in stored.itertuples() if r.m < "2025-02"}
+    whole = {(r.symbol, r.m) for r in stored.itertuples() if r.m < "2025-02" and r.days == r.of}
+    # A month counts as stored with a bar on each of its days, or of those on which the contract was listed.
+    assert whole <= got <= begun
+    assert got != begun
 
 
 def test_export_rows_one_per_close(spark, data_root):

@@ -575,9 +575,10 @@ def archive_coverage(
     """Per perpetual, the monthly archive files in range plus daily files after
     the last complete month, each marked stored, available or absent.
 
-    A file is ``stored`` when the bar table holds bars in its period,
-    ``available`` when the contract was listed for the whole period (so the
-    exchange publishes it), else ``absent``.
+    A file is ``stored`` when the bar table holds bars of every day of its
+    period on which the contract was listed, ``available`` when the contract
+    was listed at some time in the period (so the exchange publishes it), else
+    ``absent``.
     """
     prepare(spark)
     lo, hi = literal_ms(start), literal_ms(as_of)
@@ -619,13 +620,15 @@ def archive_coverage(
     stored_files = (
         stored.select("symbol", F.lit("monthly").alias("kind"), F.trunc("day", "month").alias("p"))
         .unionByName(stored.select("symbol", F.lit("daily").alias("kind"), F.col("day").alias("p")))
-        .distinct()
-        .withColumn("is_stored", F.lit(True))
+        .groupBy("symbol", "kind", "p")
+        .agg(F.count("*").alias("days"))
     )
     out = files.join(stored_files, ["symbol", "kind", "p"], "left")
+    first, last = F.greatest(p_lo, F.col("d.on")), F.least(p_hi, F.col("d.off"))
+    listed_days = F.date_diff(ms_to_ts(last - 1).cast("date"), ms_to_ts(first).cast("date")) + 1
     status = (
-        F.when(F.col("is_stored"), F.lit("stored"))
-        .when((F.col("d.on") <= p_lo) & (F.col("d.off") >= p_hi), F.lit("available"))
+        F.when(F.col("days") >= F.greatest(listed_days, F.lit(1)), F.lit("stored"))
+        .when((F.col("d.on") < p_hi) & (F.col("d.off") > p_lo), F.lit("available"))
         .otherwise(F.lit("absent"))
     )
     name = F.concat_ws(

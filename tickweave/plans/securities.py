@@ -158,6 +158,7 @@ def adjusted_daily_refresh(
     The stored table is replaced unless its first and last dates are
     unchanged. On a refresh over an existing table only codes with new
     ex-dates (or not yet stored) are recomputed; other codes keep their rows.
+    ``start`` and ``end`` filter what is returned, never what is stored.
     """
     prepare(spark)
     bars, actions = adjusted_inputs(spark, root)
@@ -165,7 +166,7 @@ def adjusted_daily_refresh(
     path = store or run_dir(spark, "adjusted_daily")
     stored = read_stored(spark, path)
     if stored is None:
-        result = ADJ.forward_adjust(bars, actions, start, end, reports)
+        result = ADJ.forward_adjust(bars, actions, reports=reports)
     else:
         changed = ADJ.codes_with_new_events(actions, stored)
         last = stored.groupBy(six_digits(F.col("code")).alias("six")).agg(F.max("date").alias("last_date"))
@@ -179,11 +180,16 @@ def adjusted_daily_refresh(
         redo_bars = bars.join(redo, six_digits(F.col("code")) == F.col("six"), "left_semi")
         kept = stored.join(redo, six_digits(F.col("code")) == F.col("six"), "left_anti")
         result = kept.select(*ADJUSTED_COLUMNS).unionByName(
-            ADJ.forward_adjust(redo_bars, actions, start, end, reports).select(*ADJUSTED_COLUMNS)
+            ADJ.forward_adjust(redo_bars, actions, reports=reports).select(*ADJUSTED_COLUMNS)
         )
     result = result.select(*ADJUSTED_COLUMNS)
     replace_snapshot(spark, result, path, "date")
-    return read_back(spark, path, result).select(*ADJUSTED_COLUMNS)
+    out = read_back(spark, path, result).select(*ADJUSTED_COLUMNS)
+    if start is not None:
+        out = out.where(F.col("date") >= F.to_date(F.lit(start)))
+    if end is not None:
+        out = out.where(F.col("date") <= F.to_date(F.lit(end)))
+    return out
 
 
 def align_raw_adjusted(spark: SparkSession, root: str) -> DataFrame:

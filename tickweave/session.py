@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.legacy.javaCharsets": "true",
+    "spark.sql.legacy.codingErrorAction": "true",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
 }
@@ -33,8 +34,9 @@ def prepare(spark: SparkSession) -> SparkSession:
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 
-    When the session has none (a local test session), a folder is made once
-    and registered as the checkpoint folder, so later calls agree.
+    When a local session has none, a folder is made once and registered as the
+    checkpoint folder, so later calls agree. On a cluster that would be a
+    folder other machines cannot see, so there the setting is required.
     """
     conf = spark.sparkContext.getConf()
     path = conf.get("spark.checkpoint.dir", None)
@@ -43,6 +45,8 @@ def shared_dir(spark: SparkSession) -> str:
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current.rstrip("/")
+    if not spark.sparkContext.master.startswith("local["):
+        raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     local = tempfile.mkdtemp(prefix="tickweave-")
     spark.sparkContext.setCheckpointDir(local)
     return spark.sparkContext.getCheckpointDir().rstrip("/")

@@ -15,21 +15,31 @@ from collections.abc import Sequence
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 COMPRESSION = "zstd"
 
 
-def read_stored(spark: SparkSession, path: str) -> DataFrame | None:
-    """The stored table at ``path``, or ``None`` when nothing was written yet."""
+def read_stored(spark: SparkSession, path: str, like: DataFrame | None = None) -> DataFrame | None:
+    """The stored table at ``path``, or ``None`` when nothing was written yet.
+
+    Partition values are folder names, whose types Spark would guess (``1d``
+    reads as a number); ``like`` tells them, and the types of all its columns.
+    """
     try:
-        return spark.read.parquet(path)
+        stored = spark.read.parquet(path)
+        if like is None:
+            return stored
+        types = {f.name: f.dataType for f in like.schema}
+        fields = [StructField(f.name, types.get(f.name, f.dataType)) for f in stored.schema]
+        return spark.read.schema(StructType(fields)).parquet(path)
     except AnalysisException:
         return None
 
 
 def read_back(spark: SparkSession, path: str, like: DataFrame) -> DataFrame:
     """The stored table at ``path``; an empty frame shaped like ``like`` when nothing was written."""
-    stored = read_stored(spark, path)
+    stored = read_stored(spark, path, like)
     if stored is None:
         return spark.createDataFrame([], like.schema)
     return stored
@@ -140,7 +150,7 @@ def merge_keep_existing(
     turns into partition pruning). Rerunning with the same input adds nothing.
     """
     incoming = new if before is None else new.where(before)
-    stored = read_stored(spark, path)
+    stored = read_stored(spark, path, new)
     if stored is not None:
         touched = incoming.select(*partition_cols).distinct()
         stored_keys = stored.join(touched, list(partition_cols), "left_semi").select(*keys)
@@ -162,7 +172,7 @@ def upsert_keep_latest(
     merged with the batch in a staging folder, which then overwrites exactly
     those partitions. Applying the same batch twice gives the same table.
     """
-    stored = read_stored(spark, path)
+    stored = read_stored(spark, path, new)
     if stored is None:
         write_partitioned(new, path, partition_cols, sort_cols)
         return

@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import io
 import zipfile
+import zlib
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -50,6 +51,9 @@ _ARROW_LINES = pa.schema(
     [("path", pa.string()), ("line_no", pa.int64()), ("line", pa.string()), ("error", pa.string())]
 )
 
+# What damaged, truncated, encrypted or unknown kinds of archives raise.
+UNREADABLE = (zipfile.BadZipFile, zlib.error, EOFError, RuntimeError, NotImplementedError, ValueError, OSError)
+
 
 def _unzip(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
@@ -69,7 +73,7 @@ def _unzip(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                         out_no.append(i)
                         out_line.append(line)
                         out_err.append(None)
-            except (zipfile.BadZipFile, ValueError, UnicodeDecodeError, OSError) as exc:
+            except UNREADABLE as exc:
                 out_path, out_no, out_line, out_err = [path], [None], [None], [f"{type(exc).__name__}: {exc}"]
             yield pa.RecordBatch.from_arrays(
                 [pa.array(out_path, pa.string()), pa.array(out_no, pa.int64()), pa.array(out_line, pa.string()),

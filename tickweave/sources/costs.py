@@ -31,8 +31,8 @@ COST_LABELS = {
 MONEY_COLUMNS = ["found_in", "found_in_master"]
 # Unit suffixes of money amounts.
 UNITS = {"万": 1e4, "亿": 1e8}
-# Longer text in the big-order column is a vendor error marker and reads as 0.
-MAX_DDE_TEXT = 10
+# Dashes in the big-order column stand for no big orders.
+NO_VALUE = "^[-\u2013\u2014]+$"
 
 
 def money(text: Column) -> Column:
@@ -66,7 +66,7 @@ def read_cost_snapshots(spark: SparkSession, folder: str, pattern: str = "*.csv"
         if name in MONEY_COLUMNS:
             return money(v)
         if name == "big_order_dde_pct":
-            return F.when(F.length(v) < MAX_DDE_TEXT, v.try_cast("double")).otherwise(F.lit(0.0))
+            return F.when(F.trim(v).rlike(NO_VALUE), F.lit(0.0)).otherwise(v.try_cast("double"))
         return v.try_cast("double")
 
     out = []

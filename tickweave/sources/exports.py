@@ -16,6 +16,10 @@ from pyspark.sql import functions as F
 NUMERIC_FIELDS = ["open", "high", "low", "close", "volume", "amount"]
 
 
+# Any character but ASCII, Chinese signs, their punctuation and full-width forms.
+NOT_CHINESE = "[^\\x00-\\x7F\\u3000-\\u303F\\u4E00-\\u9FFF\\uFF00-\\uFFEF]"
+
+
 def export_text(spark: SparkSession, folder: str, pattern: str = "*.txt") -> DataFrame:
     """(path, text) of every export under ``folder``, decoded as UTF-8 or else GBK."""
     files = (
@@ -25,7 +29,11 @@ def export_text(spark: SparkSession, folder: str, pattern: str = "*.txt") -> Dat
         .load(folder)
     )
     c = F.col("content")
-    text = F.when(F.is_valid_utf8(c), F.decode(c, "UTF-8")).otherwise(F.decode(c, "GBK"))
+    utf8, gbk = F.decode(c, "UTF-8"), F.decode(c, "GBK")
+    # Some GBK names are valid UTF-8, too: then the reading whose other letters are all Chinese counts.
+    text = (
+        F.when(~F.is_valid_utf8(c), gbk).when(~utf8.rlike(NOT_CHINESE), utf8).when(~gbk.rlike(NOT_CHINESE), gbk).otherwise(utf8)
+    )
     return files.select("path", text.alias("text"))
 
 
