@@ -25,7 +25,8 @@ _MASK = (1 << 40) - 1
 
 
 def words_of(line: Column) -> Column:
-    return F.filter(F.split(line, SPACE), lambda w: w != "")
+    """The line's words; a blank line gives one empty word."""
+    return F.split(F.btrim(line, F.lit(" \t\n\v\f\r")), SPACE)
 
 
 def _half_keys(words: Column) -> Column:
@@ -101,12 +102,14 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     ``doc_id`` and a text count as one document.
     """
     line = docs.where(F.col("text").isNotNull()).select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    worded = line.select("doc_id", "line_no", words_of(F.col("line")).alias("words")).where(F.size("words") >= LEAST_WORDS)
+    worded = line.select("doc_id", "line_no", words_of(F.col("line")).alias("words"))
+    # Short lines are left out after the write: a filter before it would split every line a second time.
+    full = F.when(F.size("words") >= LEAST_WORDS, F.xxhash64("words"))
     near = F.size("words") >= LEAST_NEAR_WORDS
     lines = stored(
-        worded.select("doc_id", "line_no", F.xxhash64("words").alias("full"), F.when(near, _half_keys(F.col("words"))).alias("halves")),
+        worded.select("doc_id", "line_no", full.alias("full"), F.when(near, _half_keys(F.col("words"))).alias("halves")),
         "lines",
-    )
+    ).where(F.col("full").isNotNull())
     place = F.struct("doc_id", "line_no")
     first = lines.groupBy("full").agg(F.min(place).alias("first"), F.count("*").alias("n"))
     exact = (
