@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickweave.llm.texts import utf8
+from tickweave.llm.texts import stored, utf8
 
 SYMBOLS = b"#*$%&|<>"
 WINDOW = 5
@@ -118,6 +118,8 @@ def thresholds(rated: DataFrame) -> DataFrame:
     own = rated.groupBy("lang", "source").agg(
         F.count("*").alias("n"), *[F.kll_sketch_agg_double(r).alias(r) for r in RULES]
     )
+    # One small row per group, used twice below: written, so that the texts are not measured again.
+    own = stored(own, "quality-sketches")
     wide = own.groupBy("lang").agg(*[F.kll_merge_agg_double(r).alias(f"all_{r}") for r in RULES])
     both = own.join(wide.withColumnRenamed("lang", "all_lang"), F.col("lang").eqNullSafe(F.col("all_lang")))
     limits = []
