@@ -4,6 +4,7 @@ archive coverage and the return model."""
 from __future__ import annotations
 
 import datetime as dt
+import os
 import random
 
 import pytest
@@ -129,3 +130,18 @@ def test_return_model_job_runs(spark, data_root):
 
     out = models.next_day_return_model(spark, data_root).toPandas()
     assert set(out.split) <= {"train", "test"}
+
+
+def test_holder_sums_cover_every_wallet(spark):
+    data_root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")  # smaller tables have no bar on a holder's day
+    rows = spark.read.parquet(f"{data_root}/token_holders.parquet").toPandas()
+    rows = rows.drop_duplicates(["datetime", "code", "chain", "wallet_address"])
+    rows["date"] = rows.datetime.dt.date
+    want = rows.groupby(["code", "date"]).agg(amount=("amount", "sum"), chains=("chain", "nunique"))
+    got = crypto.attach_holders(spark, data_root).where("holder_amount is not null").collect()
+    assert got
+    for r in got:
+        assert r.holder_amount == pytest.approx(want.loc[(r.code, r.date)].amount)
+        assert r.holder_chains == want.loc[(r.code, r.date)].chains
+    wallets = rows[["code", "date", "chain", "wallet_address"]].drop_duplicates()
+    assert crypto.holder_addresses(spark, data_root).count() == len(wallets)

@@ -190,24 +190,27 @@ def attach_supply(bars: DataFrame, supply: DataFrame, back_fill: bool = True) ->
 
 
 def holder_rollup(holders: DataFrame) -> DataFrame:
-    """Per (code, date): summed amount and USD value, distinct chains, and the
-    sorted distinct ``chain-address`` list as text.
+    """Per (code, date): summed amount and USD value, distinct chains and distinct wallets of all holders.
 
-    ``holders`` are stored top-holder lists (see :func:`top_holders`), so each
-    (code, date) group holds at most a few snapshots of twenty wallets per
-    chain and the address list stays small.
+    A wallet is counted once per chain; wallets are summed first, so that a
+    token with very many holders is spread over tasks.
     """
-    h = holders.withColumn("date", F.to_date("datetime"))
-    return h.groupBy("code", "date").agg(
+    wallets = holders.groupBy("code", F.to_date("datetime").alias("date"), "chain", "wallet_address").agg(
+        F.sum("amount").alias("amount"), F.sum("usd_value").alias("usd_value")
+    )
+    return wallets.groupBy("code", "date").agg(
         F.sum("amount").alias("holder_amount"),
         F.sum("usd_value").alias("holder_usd_value"),
         F.countDistinct("chain").alias("holder_chains"),
-        F.array_join(F.array_sort(F.collect_set(F.concat_ws("-", "chain", "wallet_address"))), ",").alias(
-            "holder_addresses"
-        ),
+        F.count("*").alias("holder_wallets"),
     )
 
 
+def holder_addresses(holders: DataFrame) -> DataFrame:
+    """The wallets behind each roll-up, one row per (code, date, chain, wallet_address)."""
+    return holders.select("code", F.to_date("datetime").alias("date"), "chain", "wallet_address").distinct()
+
+
 # Chains whose holder lists are kept: the nine supported networks.
 KNOWN_CHAINS = ["ETHEREUM", "POLYGON", "BSC", "AVALANCHE", "ARBITRUM_ONE", "OPTIMISM", "BASE", "ZKSYNC", "MERLIN"]
 TOP_HOLDERS = 20

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickweave.functions.codes import pad_code, six_digits
-from tickweave.session import bounded_broadcast
 
 MIN_MEMBERS = 3
 
@@ -33,7 +32,7 @@ def minute_index(snapshots: DataFrame, members: DataFrame) -> DataFrame:
     keyed = snapshots.select(
         six_digits(F.col("code")).alias("code"), "datetime", "dchgpct", "volume", "amount", "money_flow"
     )
-    joined = keyed.join(bounded_broadcast(members), "code")
+    joined = keyed.join(members, "code")
     up = F.count(F.when(F.col("dchgpct") > 0, 1))
     down = F.count(F.when(F.col("dchgpct") < 0, 1))
     return joined.groupBy("sector", "datetime", "member_count").agg(

@@ -19,7 +19,7 @@ from tickweave.functions.times import epoch_ms, literal_ms, ms_to_ts, ts_to_ms
 from tickweave.operators import enrich as EN
 from tickweave.operators import klines as K
 from tickweave.operators.sequence import latest_per_key
-from tickweave.session import bounded_broadcast, prepare, run_dir
+from tickweave.session import prepare, run_dir
 from tickweave.sinks.parquet import export_csv, merge_keep_existing, read_back, upsert_keep_latest
 from tickweave.sources.tables import read_table
 
@@ -459,7 +459,7 @@ def market_cap_mapping_export(spark: SparkSession, root: str, out: str | None =
     prepare(spark)
     tickers = coin_ticker_map(read_table(spark, root, "coin_markets"))
     s = contracts(spark, root).select("symbol").distinct().withColumn("base", base_asset(F.col("symbol")))
-    mapped = s.join(bounded_broadcast(tickers), F.lower(F.col("base")) == F.col("ticker")).select(
+    mapped = s.join(tickers, F.lower(F.col("base")) == F.col("ticker")).select(
         "symbol", "base", "coin_id", "market_cap", "total_supply", "circulating_supply"
     )
     path = out or run_dir(spark, "market_cap_mapping")
@@ -504,7 +504,7 @@ def supply_snapshots(spark: SparkSession, root: str) -> DataFrame:
         "coin_id",
     )
     s = contracts(spark, root).select("symbol").distinct().withColumn("base", base_asset(F.col("symbol")))
-    mapped = s.join(bounded_broadcast(tickers), F.lower(F.col("base")) == F.col("ticker"))
+    mapped = s.join(tickers, F.lower(F.col("base")) == F.col("ticker"))
     day = F.date_trunc("day", F.col("last_updated"))
     rows = mapped.select("symbol", ts_to_ms(day).alias("t_ms"), "total_supply", "mcap_fdv_ratio", "last_updated")
     return latest_per_key(rows, ["symbol", "t_ms"], "last_updated").drop("last_updated")
@@ -691,3 +691,30 @@ def attach_positioning(spark: SparkSession, root: str) -> DataFrame:
         "symbol", ms_to_ts(F.col("open_ms")).alias("open_time"), "close", "open_interest", "oi_value",
         "long_short_account",
     )
+
+
+def _holders(spark: SparkSession, root: str) -> DataFrame:
+    """Landed holder snapshots, reloaded copies left out."""
+    return read_table(spark, root, "token_holders").dropDuplicates(["datetime", "code", "chain", "wallet_address"])
+
+
+def top_holders(spark: SparkSession, root: str) -> DataFrame:
+    """The twenty largest balances per snapshot, token and supported chain."""
+    prepare(spark)
+    return EN.top_holders(_holders(spark, root))
+
+
+def attach_holders(spark: SparkSession, root: str) -> DataFrame:
+    """Daily perpetual bars with that day's sums over all holders of the token."""
+    prepare(spark)
+    bars = K.with_ms(read_table(spark, root, "crypto_bars")).where((F.col("market") == "um") & (F.col("interval") == "1d"))
+    days = K.latest_fetch(bars).select(
+        F.col("symbol").alias("code"), F.to_date(F.timestamp_millis("open_ms")).alias("date"), "close", "volume"
+    )
+    return days.join(EN.holder_rollup(_holders(spark, root)), ["code", "date"], "left")
+
+
+def holder_addresses(spark: SparkSession, root: str) -> DataFrame:
+    """The wallets that held each token on each day, as rows."""
+    prepare(spark)
+    return EN.holder_addresses(read_table(spark, root, "token_holders"))

@@ -13,7 +13,7 @@ from tickweave.operators import bonds as BONDS
 from tickweave.operators import sectors as SECT
 from tickweave.operators.bars import snapshots
 from tickweave.plans.shares import minute_bars, trading_calendar
-from tickweave.session import bounded_broadcast, prepare, run_dir
+from tickweave.session import prepare, run_dir
 from tickweave.sinks.parquet import read_back, read_stored, replace_snapshot, write_partitioned
 from tickweave.sources.tables import read_table
 
@@ -69,7 +69,7 @@ def redemption_status(spark: SparkSession, root: str) -> DataFrame:
 def convertible_valuation(spark: SparkSession, root: str, premium_scale: float = 1.0) -> DataFrame:
     """Daily bond value, premium, double low and size against the underlying's close."""
     prepare(spark)
-    bonds = bounded_broadcast(read_table(spark, root, "securities").where(F.col("kind") == "bond"))
+    bonds = read_table(spark, root, "securities").where(F.col("kind") == "bond")
     return BONDS.valuation(bonds, daily_bars(spark, root), premium_scale)
 
 
@@ -80,7 +80,7 @@ def bars_with_master(spark: SparkSession, root: str, offset: int = 0) -> DataFra
         F.col("code").alias("six"), F.rtrim(F.col("name")).alias("name"), "industry"
     )
     bars = daily_bars(spark, root).withColumn("six", six_digits(F.col("code")))
-    out = bars.join(bounded_broadcast(master), "six")
+    out = bars.join(master, "six")
     if offset < 0:
         w = Window.partitionBy("code").orderBy(F.col("date").desc())
         out = out.withColumn("__rn", F.row_number().over(w)).where(F.col("__rn") <= -offset)
@@ -126,7 +126,7 @@ def sector_minute_index(spark: SparkSession, root: str, store: str | None = None
 
 
 def adjusted_inputs(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
-    shares = bounded_broadcast(share_codes(spark, root).select(F.col("code").alias("__six")))
+    shares = share_codes(spark, root).select(F.col("code").alias("__six"))
     bars = daily_bars(spark, root)
     bars = bars.join(shares, six_digits(F.col("code")) == F.col("__six"), "left_semi")
     return bars, read_table(spark, root, "corporate_actions")
@@ -218,9 +218,7 @@ def convertible_history(spark: SparkSession, root: str, as_of: str = "2024-12-31
     """
     prepare(spark)
     sec = read_table(spark, root, "securities")
-    listed = bounded_broadcast(
-        BONDS.bond_master(sec, as_of, "include").select("bond_code", "bond_name", "stock_code", "size")
-    )
+    listed = BONDS.bond_master(sec, as_of, "include").select("bond_code", "bond_name", "stock_code", "size")
     daily = daily_bars(spark, root)
     keyed = daily.withColumn("six", six_digits(F.col("code")))
     scale = BONDS.BOND_PRICE_SCALE
@@ -229,7 +227,7 @@ def convertible_history(spark: SparkSession, root: str, as_of: str = "2024-12-31
         *[(F.col(c) / scale).alias(c) for c in ("open", "high", "low", "close")],
         (F.col("volume") * BONDS.BOND_VOLUME_SCALE).alias("volume"),
     )
-    bonds = bounded_broadcast(sec.where(F.col("kind") == "bond"))
+    bonds = sec.where(F.col("kind") == "bond")
     vals = BONDS.valuation(bonds, daily).select("bond_code", "date", "value", "premium")
     with_val = bond_bars.join(vals, ["bond_code", "date"])
     shares = keyed.select(

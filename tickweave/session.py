@@ -1,4 +1,4 @@
-"""Session settings, shared storage locations and size-checked broadcasts.
+"""Session settings and shared storage locations.
 
 Every job calls :func:`prepare` on the session it is given: market times are
 kept as UTC wall clock, and GBK text needs Java's extended charsets.
@@ -9,8 +9,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import SparkSession
 
 SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
@@ -20,10 +19,6 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
 }
 
-# Dimension tables (masters, sector lists, per-code statistics) are broadcast
-# only when a count proves them below this many rows; above it the join shuffles.
-DEFAULT_BROADCAST_ROWS = 2_000_000
-
 
 def prepare(spark: SparkSession) -> SparkSession:
     for key, value in SESSION_SETTINGS.items():
@@ -55,16 +50,3 @@ def shared_dir(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder for one run of a job under the shared folder."""
     return f"{shared_dir(spark)}/tickweave/{name}/{uuid.uuid4().hex}"
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Broadcast a dimension table only if it holds at most ``max_rows`` rows.
-
-    Meant for sides read from catalog-sized tables (masters, member lists),
-    where the count is a small job. Beyond the bound the join falls back to a
-    shuffle join, which adaptive execution may still convert at run time.
-    Sides derived from fact tables are joined plainly: adaptive execution
-    measures them after they are computed and broadcasts them only when small.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
