@@ -3,9 +3,10 @@
 For every document a few measures of its text are taken. A quantile sketch per
 language and source summarizes each measure; sketches merge, so a source with
 few documents borrows its whole language's sketch. A document is rejected when
-a measure lies far outside the middle half of its group: beyond a quartile by
-three times the distance between the quartiles, or by a least margin where the
-group hardly varies.
+a measure lies far beyond its group's median: by seven times the distance from
+the median to the quartile on the unsuspicious side, or by a least margin where
+the group hardly varies. Both stay among good documents as long as these are
+more than half of the group, however many of the others are alike.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from tickweave.llm.texts import stored, utf8
 SYMBOLS = b"#*$%&|<>"
 WINDOW = 5
 
-#: measure -> (side on which a value is suspicious, least margin beyond the quartile)
+#: measure -> (side on which a value is suspicious, least margin beyond the median)
 RULES = {
     "symbol_rate": ("high", 0.10),
     "upper_share": ("high", 0.30),
@@ -30,6 +31,8 @@ RULES = {
     "distinct_share": ("low", 0.25),
     "word_length": ("high", 6.0),
 }
+#: Furthest acceptable distance from the median, in distances to the unsuspicious quartile.
+REACH = 7
 #: Groups with fewer documents use the sketch of their language.
 LEAST_GROUP = 100
 
@@ -126,9 +129,9 @@ def thresholds(rated: DataFrame) -> DataFrame:
     for rule, (side, margin) in RULES.items():
         sketch = F.when(F.col("n") >= LEAST_GROUP, F.col(rule)).otherwise(F.col(f"all_{rule}"))
         filled = F.when(F.kll_sketch_get_n_double(sketch) > 0, sketch)
-        low, high = (F.kll_sketch_get_quantile_double(filled, F.lit(q)) for q in (0.25, 0.75))
-        reach = F.greatest(3 * (high - low), F.lit(margin))
-        limits.append((high + reach if side == "high" else low - reach).alias(f"limit_{rule}"))
+        clean, middle = (F.kll_sketch_get_quantile_double(filled, F.lit(q)) for q in (0.25 if side == "high" else 0.75, 0.5))
+        reach = F.greatest(REACH * F.abs(middle - clean), F.lit(margin))
+        limits.append((middle + reach if side == "high" else middle - reach).alias(f"limit_{rule}"))
     return both.select(F.col("lang").alias("limit_lang"), F.col("source").alias("limit_source"), *limits)
 
 
