@@ -8,6 +8,8 @@ are compared word by word, and the earliest line stays.
 Only lines with a possible partner emit variants. One edit leaves the first or
 the second half of a line untouched, so a line whose halves stand in no other
 line has no partner.
+
+In scripts that set no blanks between words, each sign counts as a word.
 """
 
 from __future__ import annotations
@@ -17,16 +19,18 @@ from pyspark.sql import functions as F
 
 from tickweave.llm.texts import SPACE, stored
 
-#: Shorter lines are no evidence of copying and stay; one-word edits count from the second bound on.
-LEAST_WORDS = 3
-LEAST_NEAR_WORDS = 10
+#: One-word edits count from this length on, where three quarters of a line stay; shorter lines repeat exactly or not at all.
+LEAST_NEAR_WORDS = 4
+
+#: Where words part: at white space, and after each sign of Thai, Lao, Burmese, Khmer, Japanese and Chinese.
+_PARTS = SPACE + "|(?<=[\\u0E00-\\u0EFF\\u1000-\\u109F\\u1780-\\u17FF\\u3040-\\u30FF\\u3400-\\u9FFF\\uF900-\\uFAFF\\x{20000}-\\x{3FFFF}])(?=[^\\x20\\x09-\\x0D])"
 
 _MASK = (1 << 40) - 1
 
 
 def words_of(line: Column) -> Column:
     """The line's words; a blank line gives one empty word."""
-    return F.split(F.btrim(line, F.lit(" \t\n\v\f\r")), SPACE)
+    return F.split(F.btrim(line, F.lit(" \t\n\v\f\r")), _PARTS)
 
 
 def _half_keys(words: Column) -> Column:
@@ -98,13 +102,13 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     """One row (doc_id, removed) per document with repeats: its repeated lines' numbers, from 0, ascending.
 
     Earlier means a smaller ``doc_id``, then a smaller line number. Null texts
-    and lines of fewer than three words have no repeats. Rows that share a
+    and blank lines have no repeats. Rows that share a
     ``doc_id`` and a text count as one document.
     """
     line = docs.where(F.col("text").isNotNull()).select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
     worded = line.select("doc_id", "line_no", words_of(F.col("line")).alias("words"))
-    # Short lines are left out after the write: a filter before it would split every line a second time.
-    full = F.when(F.size("words") >= LEAST_WORDS, F.xxhash64("words"))
+    # Blank lines are left out after the write: a filter before it would split every line a second time.
+    full = F.when(F.get("words", F.lit(0)) != "", F.xxhash64("words"))
     near = F.size("words") >= LEAST_NEAR_WORDS
     lines = stored(
         worded.select("doc_id", "line_no", full.alias("full"), F.when(near, _half_keys(F.col("words"))).alias("halves")),
