@@ -9,17 +9,22 @@ from pyspark.sql import functions as F
 
 from tickweave.llm import (
     byte_bpe,
+    collocations,
     context_mixing,
     jaccard_join,
     language,
     line_dedup,
+    link_trust,
+    merkle,
     packing,
     quality,
     sharding,
     syncmers,
     toxicity,
 )
+from tickweave.llm.link_trust import Rule
 from tickweave.llm.texts import documents, in_share
+from tickweave.session import prepare
 from tickweave.sources.tables import read_table
 
 #: Documents whose id falls in this share of five are held out from learning languages.
@@ -27,6 +32,15 @@ HELD_OUT = 0
 #: The same for language-model scores.
 SCORE_HELD_OUT = 1
 
+#: Which addresses to take and which to leave, whatever the links between hosts say.
+URL_RULES = [
+    Rule("org", "/", allow=True),
+    Rule("example.org", "/es/", allow=False),
+    Rule("example.org", "/en/1", allow=False),
+    Rule("com", "/fr/", allow=True),
+    Rule("com", "/de/", allow=False),
+]
+
 
 def _tokenizer_file(name: str, folder: str | None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
@@ -141,3 +155,26 @@ def text_scores(spark: SparkSession, root: str) -> DataFrame:
     held_out = in_share(F.col("doc_id"), 5, SCORE_HELD_OUT)
     scores = context_mixing.score(docs, ~held_out)
     return scores.select("doc_id", held_out.alias("held_out"), *[c for c in scores.columns if c != "doc_id"])
+
+
+def set_phrases(spark: SparkSession, root: str) -> DataFrame:
+    """The phrases that hold together best in each language, over all documents."""
+    return collocations.collocations(documents(spark, root).select("lang", "text"))
+
+
+def url_verdicts(spark: SparkSession, root: str) -> DataFrame:
+    """Whether to take each landed page, by rules and by the links between hosts."""
+    prepare(spark)
+    return link_trust.judge(read_table(spark, root, "pages"), URL_RULES)
+
+
+def manifest(spark: SparkSession, root: str) -> DataFrame:
+    """Every document proved against one digest of them all.
+
+    In a third of the documents the text to check is put in lower case, to show
+    that the proof fails exactly where that changes it.
+    """
+    head = F.concat(*[merkle.field(F.col(c)) for c in ("doc_id", "source", "lang", "n_chars")])
+    digests = merkle.leaves(head, F.col("text"), in_share(F.col("doc_id"), 3, 0))
+    docs = documents(spark, root).select("doc_id", "lang", digests.alias("digests"))
+    return merkle.prove(docs.select("doc_id", "lang", "digests.*"))

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from tickweave.session import prepare, run_dir
 from tickweave.sources.tables import read_table
 
-#: Documents per Arrow batch: bounds what a Python worker holds at once.
+#: Documents and bytes per Arrow batch: bound what a Python worker holds at once. A longer text comes alone.
 BATCH_ROWS = 1000
+BATCH_BYTES = 8 << 20
 
 #: White space between words: blank, tab, line feed, vertical tab, form feed, carriage return.
 SPACE = "[\\x20\\x09-\\x0D]+"
@@ -26,6 +27,7 @@ def documents(spark: SparkSession, root: str) -> DataFrame:
 
 def small_batches(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(BATCH_ROWS))
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:
