@@ -58,7 +58,52 @@ COIN_MARKETS = T.StructType(
         field("updated_at", T.TimestampType(), "last_updated"),
     ]
 )
-DECLARED = {"positioning": POSITIONING, "funding": FUNDING, "coin_markets": COIN_MARKETS}
+
+
+def share_bars() -> T.StructType:
+    """Share and fund bars as the vendor labels them, times at the bar's end."""
+    labels = {"open": "开盘", "high": "最高", "low": "最低", "close": "收盘", "volume": "成交量", "amount": "成交额", "turn": "换手率"}
+    values = [field(name, T.DoubleType(), label) for name, label in labels.items()]
+    return T.StructType([field("datetime", T.TimestampType(), "日期"), field("code", T.StringType(), "代码"), *values])
+
+
+def bond_bars() -> T.StructType:
+    """Convertible-bond bars, which keep both ends of a bar."""
+    times = [field(name, T.TimestampType(), name) for name in ("open_time", "close_time")]
+    values = [field(name, T.DoubleType(), name) for name in ("open", "high", "low", "close", "volume", "amount")]
+    return T.StructType([*times, field("code", T.StringType(), "code"), *values])
+
+
+def exchange_bars() -> T.StructType:
+    """Bars of a crypto exchange; ``datetime`` is the time at which a bar closes."""
+    prices = [field(name, T.DoubleType(), name) for name in ("open", "high", "low", "close", "volume")]
+    flows = [field(name, T.DoubleType(), name) for name in ("quote_volume", "taker_buy_volume", "taker_buy_quote_volume")]
+    return T.StructType(
+        [
+            field("code", T.StringType(), "jj_code"),
+            field("open_time", T.TimestampType(), "open_time"),
+            *prices,
+            field("datetime", T.TimestampType(), "close_time"),
+            *flows,
+            field("count", T.LongType(), "count"),
+        ]
+    )
+
+
+# Bar tables: the name tells the market, the bar's length and, for shares, the adjustment
+# (nfq: none, hfq: backward).
+BAR_TABLES = {
+    **{
+        name: share_bars()
+        for name in ("kline_daily_nfq", "kline_daily_hfq", "stock_kline_5m", "stock_kline_15m", "stock_kline_hfq_15m", "fund_kline_daily_hfq")
+    },
+    "bond_kline_5m": bond_bars(),
+    **{
+        name: exchange_bars()
+        for name in ("kline_futures_5m", "kline_futures_15m", "kline_futures_1h", "kline_futures_4h", "kline_futures_1d", "kline_spot_1h")
+    },
+}
+DECLARED = {"positioning": POSITIONING, "funding": FUNDING, "coin_markets": COIN_MARKETS, **BAR_TABLES}
 
 
 class MissingColumnError(ValueError):

@@ -81,6 +81,11 @@ def write_partitioned(
     _writer(df, partition_cols, sort_cols).mode(mode).parquet(path)
 
 
+def replace_partitions(df: DataFrame, path: str, partition_cols: Sequence[str], sort_cols: Sequence[str] | None = None) -> None:
+    """Write ``df`` over the partitions that it has rows in; all others stay."""
+    _writer(df, partition_cols, sort_cols).mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(path)
+
+
 def append_new_partitions(
     spark: SparkSession,
     df: DataFrame,
@@ -96,12 +101,7 @@ def append_new_partitions(
     """
     stored = read_stored(spark, path)
     if force:
-        (
-            _writer(df, [partition_col], sort_cols)
-            .mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .parquet(path)
-        )
+        replace_partitions(df, path, [partition_col], sort_cols)
         return
     fresh = df
     if stored is not None:
@@ -184,12 +184,7 @@ def upsert_keep_latest(
     staging = f"{path.rstrip('/')}.staging-{uuid.uuid4().hex}"
     _writer(merged, partition_cols, sort_cols).mode("overwrite").parquet(staging)
     staged = spark.read.schema(merged.schema).parquet(staging)
-    (
-        _writer(staged, partition_cols, sort_cols)
-        .mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .parquet(path)
-    )
+    replace_partitions(staged, path, partition_cols, sort_cols)
 
 
 def export_csv(df: DataFrame, path: str, order_by: Sequence[str]) -> None:

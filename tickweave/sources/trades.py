@@ -14,6 +14,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tickweave.functions.times import epoch_ms, ms_to_ts
+from tickweave.sinks.parquet import read_stored, replace_partitions
+
+#: Symbol and day in the name of a file of aggregated trades.
+AGG_TRADE_FILE = r"^(.+)-aggTrades-(\d{4}-\d{2}-\d{2})\.csv$"
 
 TRADE_SCHEMA = T.StructType(
     [
@@ -38,7 +42,7 @@ AGG_TRADE_SCHEMA = T.StructType(
 )
 
 
-def _read(spark: SparkSession, folder: str, schema: T.StructType) -> DataFrame:
+def _read(spark: SparkSession, folder: str | list[str], schema: T.StructType) -> DataFrame:
     return spark.read.schema(schema).option("header", False).csv(folder)
 
 
@@ -66,12 +70,18 @@ def read_trades(spark: SparkSession, folder: str) -> DataFrame:
     return typed.orderBy(*_symbol(raw), "id")
 
 
-def read_agg_trades(spark: SparkSession, folder: str) -> DataFrame:
-    """Aggregated trades with typed fields and a UTC ``transact_time``."""
-    raw = _read(spark, folder, AGG_TRADE_SCHEMA)
+def read_agg_trades(spark: SparkSession, files: str | list[str]) -> DataFrame:
+    """Aggregated trades with typed fields and a UTC ``transact_time``, from a folder or from single files.
+
+    The symbol comes from file names like ``BTCUSDT-aggTrades-2025-01-31.csv``
+    where they have this form, else from the folder level.
+    """
+    raw = _read(spark, files, AGG_TRADE_SCHEMA)
+    named = F.nullif(F.regexp_extract("_metadata.file_name", AGG_TRADE_FILE, 1), F.lit(""))
+    symbol = F.coalesce(named, *_symbol(raw))
     ms = epoch_ms(F.col("transact_time").try_cast("long"))
     return raw.select(
-        *_symbol(raw),
+        symbol.alias("symbol"),
         F.col("agg_trade_id").try_cast("long").alias("agg_trade_id"),
         F.col("price").try_cast("double").alias("price"),
         F.col("qty").try_cast("double").alias("qty"),
@@ -80,3 +90,27 @@ def read_agg_trades(spark: SparkSession, folder: str) -> DataFrame:
         ms_to_ts(ms).alias("transact_time"),
         F.lower(F.trim("is_buyer_maker")).try_cast("boolean").alias("is_buyer_maker"),
     ).where(F.col("agg_trade_id").isNotNull())
+
+
+def convert_agg_trades(spark: SparkSession, folder: str, table: str) -> int:
+    """Add the trades of files under ``folder`` that are not converted yet to ``table``; returns the number of files.
+
+    ``<table>-files`` lists the converted files with their size and time, so a
+    rerun opens only files that are new or have changed since. A file's rows
+    are the table's partition of its symbol and day, which is written whole: a
+    run that died before it could list its files does them again, without
+    doubling a row. Listing reads no file content.
+    """
+    found = spark.read.format("binaryFile").option("pathGlobFilter", "*-aggTrades-*.csv").option("recursiveFileLookup", "true").load(folder)
+    files = found.select("path", "length", "modificationTime")
+    ledger = read_stored(spark, f"{table}-files", files)
+    fresh = files if ledger is None else files.join(ledger, files.columns, "left_anti")
+    # Spark's reader takes file names from the driver, which holds the listing anyway.
+    new = fresh.collect()
+    if not new:
+        return 0
+    day = F.regexp_extract("_metadata.file_name", AGG_TRADE_FILE, 2).alias("day")
+    rows = read_agg_trades(spark, [r["path"] for r in new]).select("*", day)
+    replace_partitions(rows, table, ["symbol", "day"], ["agg_trade_id"])
+    spark.createDataFrame(new, files.schema).coalesce(1).write.mode("append").parquet(f"{table}-files")
+    return len(new)
