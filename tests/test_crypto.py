@@ -85,7 +85,7 @@ def test_funding_interval_worked_case(spark):
         [("X", t0 - 8 * h + 3, 8, "0.1", "1"), ("X", t0 + 5, 8, "0.2", ""), ("X", t0 + 8 * h + 2, 8, "0.3", "2")],
         "symbol string, calc_time long, funding_interval_hours byte, last_funding_rate string, mark_price string",
     )
-    out = EN.attach_funding(bars, EN.funding_events(funding)).orderBy("t_ms").collect()
+    out = EN.attach_derivatives(bars, "open_ms", funding).orderBy("t_ms").collect()
     assert sum(r.funding_rate is not None for r in out) == 2
     assert {r.funding_interval for r in out} == {8}
     assert out[0].mark_price is None
@@ -146,8 +146,9 @@ def test_patch_from_finer_bars_then_synthesize(spark):
             for i in range(60)]
     fine += [("X", "um", "1m", t0 + 2 * h, t0 + 2 * h + m - 1, 5.0, 5.0, 5.0, 5.0, 1.0, 1.0, 1, 0.0, 0.0)]
     bars = _bars(spark, coarse + fine)
-    patch = K.rollup(bars.where("interval = '1m'"), "1h", 60)
-    out = K.fill_gaps(K.patch_holes(bars.where("interval = '1h'"), patch)).orderBy("open_ms").collect()
+    patch = K.rollup(bars, {"1h": ("1m", 60)})
+    stored = bars.where("interval = '1h'")
+    out = K.fill_gaps(K.add_patches(stored, K.within_series(patch, stored))).orderBy("open_ms").collect()
     assert [r.open_ms for r in out] == [t0 + k * h for k in range(4)]
     patched = out[1]
     assert patched.patched and not patched.synthetic

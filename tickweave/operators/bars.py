@@ -23,41 +23,43 @@ def money_flow(ret: Column, amount: Column) -> Column:
     return F.when(ret.isNotNull() & amount.isNotNull() & (arg > 0), F.log2(arg) * amount)
 
 
-def day_partitioned(bars: DataFrame, code: str = "code", time: str = "datetime") -> DataFrame:
+def day_partitioned(bars: DataFrame, code: str = "code", time: str = "datetime", closes: bool = True) -> DataFrame:
     """Bars with a ``date`` column, one row per (code, time), hash-partitioned by (code, date).
 
     Rows equal on (code, time) are copies. This is the only full shuffle of
     the minute-bar jobs: dedup, per-day windows and per-day rollups all group
     by supersets of (code, date), so Spark reuses this partitioning for them.
-    A busy code spreads over one task per trading day.
+    A busy code spreads over one task per trading day. With ``closes`` each
+    bar carries the columns of :func:`day_closes`, taken from the bars before
+    they are shuffled.
     """
-    dated = bars.withColumn("date", F.to_date(F.col(time))).repartition(code, "date")
+    dated = bars.withColumn("date", F.to_date(F.col(time)))
     others = [c for c in bars.columns if c not in (code, time)]
-    return dated.groupBy(code, "date", time).agg(*[F.max(c).alias(c) for c in others])
+    one = dated.repartition(code, "date").groupBy(code, "date", time).agg(*[F.max(c).alias(c) for c in others])
+    return one.join(day_closes(dated, code, time), [code, "date"], "left") if closes else one
 
 
 def day_closes(bars: DataFrame, code: str = "code", time: str = "datetime") -> DataFrame:
     """Per (code, date): the day's last close and the last close of the code's previous date present.
 
-    One row per trading day, so the per-code window runs over a small table.
+    Every task reduces its bars to one row per trading day before they move,
+    so the per-code window runs over a small table.
     """
     days = bars.groupBy(code, "date").agg(F.max_by("close", time).alias("dclose"))
     return days.withColumn("dclose_lag1", F.lag("dclose").over(Window.partitionBy(code).orderBy("date")))
 
 
 def with_returns(bars: DataFrame, code: str = "code", time: str = "datetime") -> DataFrame:
-    """Add ``chgpct`` (close over the previous bar's close, across days), ``money_flow``,
-    and the day columns ``dclose`` and ``dclose_lag1``.
+    """Add ``chgpct`` (close over the previous bar's close, across days) and ``money_flow``.
 
     ``bars`` comes from :func:`day_partitioned`. Within a day the previous
     close is a lag over (code, date); the first bar of a day takes the
-    previous date's last close from the per-day summary.
+    previous date's last close.
     """
-    joined = bars.join(day_closes(bars, code, time), [code, "date"], "left")
     w = Window.partitionBy(code, "date").orderBy(time)
     prev_in_day = F.lag(F.struct(F.col("close").alias("c"))).over(w)
     prev = F.when(prev_in_day.isNull(), F.col("dclose_lag1")).otherwise(prev_in_day.getField("c"))
-    out = joined.withColumn("__prev_close", prev)
+    out = bars.withColumn("__prev_close", prev)
     p = F.col("__prev_close")
     ret = F.when(p != 0, F.col("close") / p - F.lit(1.0))
     return (

@@ -1,158 +1,89 @@
 """Enrichment of perpetual bars: funding, positioning, spot existence,
 token supply and holder roll-ups.
 
-Exact-time attachments are left joins on ``(symbol, boundary)`` where the
-boundary is the bar's close + 1 ms, so they never change the bar count. The
-as-of join is a union of both sides ordered by time within a symbol, with the
-right-hand values carried forward by the two-level fill: one shuffle, no range
-join, and no task holding a whole symbol.
+Bars meet other tables at their boundary, the close + 1 ms. Bars here are an
+hour or longer, of which a symbol has at most 9,000 a year, so all of a
+symbol's rows fit one task. The tables are therefore laid on top of each other
+and shuffled once, by symbol; matches, looks back and fills are then windows
+within that partitioning, and no join moves the bars again.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickweave.functions.times import DAY_MS, HOUR_MS, MINUTE_MS, ts_to_ms
-from tickweave.operators.sequence import fill_nulls, latest_per_key, with_neighbors
+from tickweave.operators.sequence import fill_nulls, latest_per_key
 
 FIVE_MINUTES_MS = 5 * MINUTE_MS
 SPOT_LOOKBACK_MS = 30 * DAY_MS
 
 
-def day_bucket(ms: Column) -> Column:
-    return F.floor(ms / F.lit(DAY_MS))
-
-
-def funding_events(funding: DataFrame) -> DataFrame:
-    """One funding per (symbol, hour): the latest calculation, with hours since the previous one."""
-    f = funding.select(
-        "symbol",
-        (F.col("calc_time") - F.pmod(F.col("calc_time"), F.lit(HOUR_MS))).alias("ftime_ms"),
-        "calc_time",
-        F.col("last_funding_rate").try_cast("double").alias("funding_rate"),
-        F.col("mark_price").try_cast("double").alias("mark_price"),
-    )
-    one = latest_per_key(f, ["symbol", "ftime_ms"], "calc_time")
-    with_prev = with_neighbors(
-        one, ["symbol"], "ftime_ms", F.floor(F.col("ftime_ms") / F.lit(365 * DAY_MS)), prev={"prev_ms": "ftime_ms"}
-    )
-    return with_prev.select(
-        "symbol",
-        "ftime_ms",
-        "funding_rate",
-        "mark_price",
-        F.floor((F.col("ftime_ms") - F.col("prev_ms")) / F.lit(HOUR_MS)).cast("int").alias("gap_hours"),
-    )
+def _slots(metrics: DataFrame) -> DataFrame:
+    """Positioning rows with ``created_ms`` and the five-minute slot that it falls in."""
+    created = ts_to_ms(F.try_to_timestamp(F.col("create_time"), F.lit("yyyy-MM-dd HH:mm:ss")))
+    m = metrics.withColumn("created_ms", created).where(F.col("created_ms").isNotNull())
+    return m.withColumn("slot_ms", F.col("created_ms") - F.pmod(F.col("created_ms"), F.lit(FIVE_MINUTES_MS)))
 
 
 def positioning_slots(metrics: DataFrame) -> DataFrame:
     """Five-minute positioning rows keyed by (symbol, slot), the latest create time per slot."""
-    created = ts_to_ms(F.try_to_timestamp(F.col("create_time"), F.lit("yyyy-MM-dd HH:mm:ss")))
-    m = metrics.withColumn("__created_ms", created).where(F.col("__created_ms").isNotNull()).withColumn(
-        "slot_ms", F.col("__created_ms") - F.pmod(F.col("__created_ms"), F.lit(FIVE_MINUTES_MS))
-    )
-    return latest_per_key(m, ["symbol", "slot_ms"], "__created_ms").drop("__created_ms")
-
-
-DAY = "t_day"
-
+    return latest_per_key(_slots(metrics), ["symbol", "slot_ms"], "created_ms").drop("created_ms")
 
-def by_day(df: DataFrame, ms_col: str) -> DataFrame:
-    """Add the UTC day of a millisecond time as ``t_day``; joins and fills on
-    bar boundaries key on it too, so they all reuse one (symbol, day) partitioning."""
-    return df.withColumn(DAY, day_bucket(F.col(ms_col)))
 
+def _beside(bars: DataFrame, version: str, **others: tuple[DataFrame, str]) -> DataFrame:
+    """Bars and rows of other tables at the same symbol and ``t_ms``, as one struct column each.
 
-def attach_funding(bars: DataFrame, events: DataFrame) -> DataFrame:
-    """Exact-time funding rate and mark price, and the funding interval filled
-    forward then backward over each symbol's bars. ``bars`` carries ``t_ms``
-    (and ``t_day`` when it is partitioned by symbol and day)."""
-    if DAY not in bars.columns:
-        bars = by_day(bars, "t_ms")
-    ev = by_day(events.withColumnRenamed("ftime_ms", "t_ms"), "t_ms")
-    joined = bars.join(ev, ["symbol", DAY, "t_ms"], "left").withColumnRenamed("gap_hours", "funding_interval")
-    return fill_nulls(joined, ["symbol"], ["t_ms"], ["funding_interval"], DAY, "forward_then_backward")
-
-
-def attach_positioning(bars: DataFrame, slots: DataFrame) -> DataFrame:
-    """Open interest and long/short ratio of the slot equal to the bar boundary."""
-    if DAY not in bars.columns:
-        bars = by_day(bars, "t_ms")
-    s = slots.select(
-        "symbol",
-        F.col("slot_ms").alias("t_ms"),
-        F.col("sum_open_interest").alias("open_interest"),
-        F.col("sum_open_interest_value").alias("oi_value"),
-        F.col("count_long_short_ratio").alias("long_short_account"),
-    )
-    return bars.join(by_day(s, "t_ms"), ["symbol", DAY, "t_ms"], "left")
-
-
-def asof_backward(
-    left: DataFrame,
-    right: DataFrame,
-    keys: Sequence[str],
-    left_time: str,
-    right_time: str,
-    right_cols: Sequence[str],
-    max_lag_ms: int | None = None,
-    bucket: str | None = None,
-) -> DataFrame:
-    """For each left row, the right row with the latest time at or before it.
-
-    Times are millisecond longs. Right rows at the same time as a left row
-    count (they sort first). With ``max_lag_ms`` a match older than that is
-    dropped. Returns the left rows with ``right_cols`` and ``asof_ms``.
-    ``bucket`` names a day column both sides carry; when both are already
-    hash-partitioned by (keys, bucket) the union keeps that partitioning and
-    the as-of fill needs no further shuffle of either side.
+    Of several rows of a table at one time, the one with the greatest version
+    column stays. Times without a bar stay too, with a null ``bar``.
     """
-    packed = F.struct(F.col(right_time).alias("asof_ms"), *[F.col(c) for c in right_cols])
-    shared = [*keys, bucket] if bucket else list(keys)
-    left_rest = [f for f in left.schema.fields if f.name not in shared]
-    r = right.select(
-        *shared, F.col(right_time).alias("__t"), F.lit(0).alias("__side"), packed.alias("__r"),
-        *[F.lit(None).cast(f.dataType).alias(f.name) for f in left_rest],
-    )
-    l_ = left.select(
-        *shared, F.col(left_time).alias("__t"), F.lit(1).alias("__side"),
-        F.lit(None).cast(packed_type(right, right_time, right_cols)).alias("__r"),
-        *[F.col(f.name) for f in left_rest],
-    )
-    both = r.unionByName(l_)
-    filled = fill_nulls(both, keys, ["__t", "__side"], ["__r"], bucket or day_bucket(F.col("__t")), "forward")
-    out = filled.where(F.col("__side") == 1)
-    match = F.col("__r")
-    if max_lag_ms is not None:
-        match = F.when(F.col("__r.asof_ms") >= F.col("__t") - F.lit(max_lag_ms), F.col("__r"))
-    out = out.withColumn("__m", match)
-    return out.select(
-        *shared,
-        *[F.col(f.name) for f in left_rest],
-        F.col("__m.asof_ms").alias("asof_ms"),
-        *[F.col(f"__m.{c}").alias(c) for c in right_cols],
-    )
+    tables = {"bar": (bars, version), **others}
 
+    def alone(name: str) -> DataFrame:
+        table, order = tables[name]
+        values = F.struct(*[c for c in table.columns if c not in ("symbol", "t_ms")])
+        return table.select("symbol", "t_ms", F.struct(F.col(order).cast("double").alias("version"), values.alias("row")).alias(name))
 
-def packed_type(right: DataFrame, right_time: str, right_cols: Sequence[str]):
-    return right.select(F.struct(F.col(right_time).alias("asof_ms"), *[F.col(c) for c in right_cols])).schema[0].dataType
+    laid = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), map(alone, tables))
+    latest = [F.max_by(F.col(name)["row"], F.col(name)["version"]).alias(name) for name in tables]
+    return laid.repartition("symbol").groupBy("symbol", "t_ms").agg(*latest)
 
 
-def spot_existence(futures: DataFrame, spot: DataFrame) -> DataFrame:
-    """Flag futures bars with spot volume carried forward up to 30 days.
+def attach_derivatives(bars: DataFrame, version: str, funding: DataFrame | None = None, metrics: DataFrame | None = None) -> DataFrame:
+    """Add to hourly bars what the landed ``funding`` and ``metrics`` tables say at their boundary.
 
-    ``futures`` has (symbol, t_ms, t_day, open_ms) where ``t_ms`` is the bar
-    boundary (close + 1 ms); ``spot`` has (symbol, spot_ms, t_day, volume)
-    where ``spot_ms`` is the spot close + 1 s rounded to the nearest minute.
-    ``t_day`` is the UTC day of each side's time.
+    ``bars`` has symbol, ``t_ms`` (the boundary) and any other columns; of bars
+    with one boundary the latest by ``version`` stays. ``funding`` adds
+    funding_rate, mark_price and funding_interval, the hours since the funding
+    before, filled forward then backward over the symbol's bars. ``metrics``
+    adds open_interest, oi_value and long_short_account of the five-minute slot.
     """
-    f = futures.select("symbol", DAY, "t_ms", "open_ms")
-    s = spot.select("symbol", DAY, "spot_ms", F.col("volume").alias("spot_volume"))
-    joined = asof_backward(f, s, ["symbol"], "t_ms", "spot_ms", ["spot_volume"], SPOT_LOOKBACK_MS, bucket=DAY)
-    return joined.select("symbol", "open_ms", "spot_volume", F.col("spot_volume").isNotNull().alias("has_spot"))
+    others = {}
+    if funding is not None:
+        hour = F.col("calc_time") - F.pmod(F.col("calc_time"), F.lit(HOUR_MS))
+        rates = [F.col(c).try_cast("double").alias(name) for c, name in (("last_funding_rate", "funding_rate"), ("mark_price", "mark_price"))]
+        others["funding"] = funding.select("symbol", hour.alias("t_ms"), "calc_time", *rates), "calc_time"
+    if metrics is not None:
+        # Hourly bars meet one slot in twelve; the others need not move.
+        slots = _slots(metrics).where(F.pmod(F.col("slot_ms"), F.lit(HOUR_MS)) == 0)
+        names = {"sum_open_interest": "open_interest", "sum_open_interest_value": "oi_value", "count_long_short_ratio": "long_short_account"}
+        values = [F.col(c).alias(name) for c, name in names.items()]
+        others["slot"] = slots.select("symbol", F.col("slot_ms").alias("t_ms"), "created_ms", *values), "created_ms"
+    out = _beside(bars, version, **others)
+    added = [F.col(f"slot.{c}") for c in ("open_interest", "oi_value", "long_short_account")] if metrics is not None else []
+    if funding is not None:
+        by_time = Window.partitionBy("symbol").orderBy("t_ms")
+        funded = F.when(F.col("funding").isNotNull(), F.col("t_ms"))
+        before = F.last(funded, ignorenulls=True).over(by_time.rowsBetween(Window.unboundedPreceding, -1))
+        out = out.withColumn("hours", F.when(F.col("bar").isNotNull(), F.floor((funded - before) / F.lit(HOUR_MS)).cast("int")))
+        so_far = F.last("hours", ignorenulls=True).over(by_time.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+        first = F.min_by("hours", F.when(F.col("hours").isNotNull(), F.col("t_ms"))).over(Window.partitionBy("symbol"))
+        out = out.withColumn("funding_interval", F.coalesce(so_far, first))
+        added = ["funding.funding_rate", "funding.mark_price", "funding_interval", *added]
+    return out.where(F.col("bar").isNotNull()).select("symbol", "t_ms", "bar.*", *added)
 
 
 def spot_time(close_ms: Column) -> Column:
@@ -160,6 +91,23 @@ def spot_time(close_ms: Column) -> Column:
     return F.floor((close_ms + F.lit(1000 + MINUTE_MS // 2)) / F.lit(MINUTE_MS)) * F.lit(MINUTE_MS)
 
 
+def spot_existence(bars: DataFrame) -> DataFrame:
+    """Futures bars with the volume of the latest spot bar up to 30 days before, and whether there is one.
+
+    ``bars`` holds the hourly bars of both markets, re-fetched ones included. A
+    spot bar at a futures bar's own boundary counts.
+    """
+    spot = F.col("market") == "spot"
+    time = F.when(spot, spot_time(F.col("close_ms"))).otherwise(F.col("close_ms") + 1)
+    timed = bars.select("symbol", "market", "open_ms", time.alias("t_ms"), "volume", "ingested_at").repartition("symbol")
+    one = latest_per_key(timed, ["symbol", "market", "open_ms"], "ingested_at")
+    order = Window.partitionBy("symbol").orderBy("t_ms", F.when(spot, 0).otherwise(1))
+    seen = F.last(F.when(spot, F.struct("t_ms", "volume")), ignorenulls=True).over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    out = one.withColumn("seen", seen).where(F.col("market") == "um")
+    near = F.when(F.col("seen.t_ms") >= F.col("t_ms") - F.lit(SPOT_LOOKBACK_MS), F.col("seen.volume"))
+    return out.select("symbol", "open_ms", near.alias("spot_volume"), near.isNotNull().alias("has_spot"))
+
+
 def attach_supply(bars: DataFrame, supply: DataFrame, back_fill: bool = True) -> DataFrame:
     """Token supply and market-cap to diluted-value ratio attached to bars by date.
 
@@ -181,10 +129,9 @@ def attach_supply(bars: DataFrame, supply: DataFrame, back_fill: bool = True) ->
     )
     s = s.select(*s.columns, *[F.lit(None).cast(bars.schema[c].dataType).alias(c) for c in extra])
     both = b.unionByName(s)
-    bucket = day_bucket(F.col("t_ms"))
     if back_fill:
-        both = fill_nulls(both, ["symbol"], ["t_ms", "__bwd_side"], cols, bucket, "backward")
-    both = fill_nulls(both, ["symbol"], ["t_ms", "__fwd_side"], cols, bucket, "forward")
+        both = fill_nulls(both, ["symbol"], ["t_ms", "__bwd_side"], cols, None, "backward")
+    both = fill_nulls(both, ["symbol"], ["t_ms", "__fwd_side"], cols, None, "forward")
     out = both.where(F.col("__bar")).withColumn("mcap_fdv_ratio", F.coalesce("mcap_fdv_ratio", F.lit(1.0)))
     return out.select("symbol", "t_ms", *extra, *cols)
 

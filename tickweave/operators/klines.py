@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickweave.functions.times import epoch_ms, interval_ms, ms_to_ts, ts_to_ms
+from tickweave.functions.times import INTERVAL_MS, epoch_ms, interval_ms, ms_to_ts, ts_to_ms
 from tickweave.operators.sequence import latest_per_key, with_neighbors
 
 SERIES = ["symbol", "market", "interval"]
@@ -23,6 +23,8 @@ ZERO_COLUMNS = ["volume", "quote_volume", "count", "taker_buy_volume", "taker_bu
 FINE_INTERVALS = ["1s", "1m"]
 # Series windows run over buckets of this many steps.
 BUCKET_STEPS = 4096
+# Synthetic bars made from one array.
+HOLE_BLOCK = 10_000
 
 
 def with_ms(bars: DataFrame) -> DataFrame:
@@ -78,7 +80,13 @@ def _bucket_of(df: DataFrame):
     return BUCKET if BUCKET in df.columns else series_bucket(F.col("step"))
 
 
-def gaps(times: DataFrame) -> DataFrame:
+def edge_times(bars: DataFrame) -> DataFrame:
+    """What the ends of series buckets are reduced from: the keys of bars before any shuffle."""
+    keys = bars.select(*SERIES, "open_ms", interval_ms(F.col("interval")).alias("step"))
+    return keys.withColumn(BUCKET, series_bucket(F.col("step")))
+
+
+def gaps(times: DataFrame, edges: DataFrame | None = None) -> DataFrame:
     """Holes in each series of distinct ``open_ms`` values.
 
     One row per pair of consecutive open times further apart than the step:
@@ -87,7 +95,7 @@ def gaps(times: DataFrame) -> DataFrame:
     """
     t = times if "step" in times.columns else times.withColumn("step", interval_ms(F.col("interval")))
     t = t.where(F.col("step").isNotNull())
-    t = with_neighbors(t, SERIES, "open_ms", _bucket_of(t), next={"next_ms": "open_ms"})
+    t = with_neighbors(t, SERIES, "open_ms", _bucket_of(t), next={"next_ms": "open_ms"}, edges=edges)
     diff = F.col("next_ms") - F.col("open_ms")
     return t.where(diff > F.col("step")).select(
         *SERIES,
@@ -97,47 +105,37 @@ def gaps(times: DataFrame) -> DataFrame:
     )
 
 
-def fill_gaps(bars: DataFrame) -> DataFrame:
+def fill_gaps(bars: DataFrame, edges: DataFrame | None = None) -> DataFrame:
     """Add one synthetic bar per missing step inside each series.
 
     ``bars`` holds one row per key with ``open_ms`` and the value columns.
-    Synthetic bars copy open, high, low and close of the bar before the hole
-    (each column carried on its own), have zero volumes and count, close at
-    ``open + step - 1 ms`` and are flagged ``synthetic``.
+    Synthetic bars copy open, high, low and close of the bar before the hole,
+    have zero volumes and count, close at ``open + step - 1 ms`` and are
+    flagged ``synthetic``. Each bar yields itself and those of the hole after
+    it, in blocks, so one pass serves both and no array grows with a hole.
+    ``edges`` comes from :func:`edge_times`.
     """
     b = bars if "step" in bars.columns else bars.withColumn("step", interval_ms(F.col("interval")))
-    known = b.where(F.col("step").isNotNull())
-    with_next = with_neighbors(known, SERIES, "open_ms", _bucket_of(known), next={"next_ms": "open_ms"})
-    holes = with_next.where(F.col("next_ms") - F.col("open_ms") > F.col("step"))
-    missing = F.floor((F.col("next_ms") - F.col("open_ms")) / F.col("step")).cast("long") - 1
-    synthetic = holes.select(
-        *SERIES,
-        F.explode(F.sequence(F.lit(1).cast("long"), missing)).alias("k"),
-        "step",
-        "open",
-        "high",
-        "low",
-        "close",
-        "open_ms",
-    ).select(
+    b = with_neighbors(b, SERIES, "open_ms", _bucket_of(b), next={"next_ms": "open_ms"}, edges=edges)
+    steps = F.floor((F.col("next_ms") - F.col("open_ms")) / F.col("step")).cast("long")
+    last = F.greatest(F.coalesce(steps, F.lit(1)), F.lit(1)) - 1
+    blocks = b.withColumn("__last", last).withColumn("__at", F.explode(F.expr(f"sequence(0L, __last, {HOLE_BLOCK}L)")))
+    k = F.col("__k")
+    rows = blocks.withColumn("__k", F.explode(F.expr(f"sequence(__at, least(__last, __at + {HOLE_BLOCK - 1}L))")))
+    real = k == 0
+    open_ms = F.when(real, F.col("open_ms")).otherwise(F.col("open_ms") + k * F.col("step"))
+    return rows.select(
         *SERIES,
-        (F.col("open_ms") + F.col("k") * F.col("step")).alias("open_ms"),
-        (F.col("open_ms") + (F.col("k") + 1) * F.col("step") - 1).alias("close_ms"),
+        open_ms.alias("open_ms"),
+        F.when(real, F.col("close_ms")).otherwise(F.col("open_ms") + (k + 1) * F.col("step") - 1).alias("close_ms"),
         "open",
         "high",
         "low",
         "close",
-        *[F.lit(0).cast("long" if c == "count" else "double").alias(c) for c in ZERO_COLUMNS],
-        F.lit(True).alias("synthetic"),
+        *[F.when(real, F.col(c)).otherwise(F.lit(0)).cast("long" if c == "count" else "double").alias(c) for c in ZERO_COLUMNS],
+        *([(real & F.col("patched")).alias("patched")] if "patched" in bars.columns else []),
+        (~real).alias("synthetic"),
     )
-    flags = ["patched"] if "patched" in bars.columns else []
-    real = b.select(
-        *SERIES, "open_ms", "close_ms", "open", "high", "low", "close", *ZERO_COLUMNS, *flags,
-        F.lit(False).alias("synthetic"),
-    )
-    if flags:
-        synthetic = synthetic.withColumn("patched", F.lit(False))
-    return real.unionByName(synthetic)
 
 
 def history_rows(bars: DataFrame) -> DataFrame:
@@ -152,16 +150,24 @@ def history_rows(bars: DataFrame) -> DataFrame:
     )
 
 
-def rollup(bars: DataFrame, coarse: str, fine_steps: int) -> DataFrame:
-    """Bars of a coarser interval rolled up from finer bars of the same series.
+def rollup(bars: DataFrame, sources: dict[str, tuple[str, int]]) -> DataFrame:
+    """Bars of coarser intervals rolled up from finer bars of the same series.
 
-    Only complete periods (``fine_steps`` fine bars) give a bar, so a patch
-    never stands in for a period the finer source only partly covers.
+    ``sources`` maps a coarse interval to the finer one and its bars per
+    period. Only complete periods give a bar, so a patch never stands in for a
+    period the finer source only partly covers.
     """
-    step = interval_ms_value(coarse)
-    period = F.floor(F.col("open_ms") / F.lit(step)) * F.lit(step)
+
+    def of(value) -> Column:
+        pairs = [F.when(F.col("interval") == fine, F.lit(value(coarse, steps))) for coarse, (fine, steps) in sources.items()]
+        return F.coalesce(*pairs)
+
+    step = of(lambda coarse, _: INTERVAL_MS[coarse])
     t = F.col("open_ms")
-    agg = bars.groupBy("symbol", "market", period.alias("open_ms")).agg(
+    named = bars.select("*", of(lambda coarse, _: coarse).alias("__coarse"), step.alias("__step"), of(lambda _, steps: steps).alias("__steps"))
+    agg = named.where(F.col("__coarse").isNotNull()).groupBy(
+        "symbol", "market", F.col("__coarse").alias("interval"), "__step", "__steps", (t - F.pmod(t, F.col("__step"))).alias("start_ms")
+    ).agg(
         F.min_by("open", t).alias("open"),
         F.max("high").alias("high"),
         F.min("low").alias("low"),
@@ -169,30 +175,26 @@ def rollup(bars: DataFrame, coarse: str, fine_steps: int) -> DataFrame:
         *[F.sum(c).alias(c) for c in ZERO_COLUMNS],
         F.count(F.lit(1)).alias("__n"),
     )
-    return agg.where(F.col("__n") == fine_steps).drop("__n").select(
-        "symbol", "market", F.lit(coarse).alias("interval"), "open_ms",
-        (F.col("open_ms") + F.lit(step - 1)).alias("close_ms"),
+    return agg.where(F.col("__n") == F.col("__steps")).select(
+        *SERIES, F.col("start_ms").alias("open_ms"), (F.col("start_ms") + F.col("__step") - 1).alias("close_ms"),
         "open", "high", "low", "close", *ZERO_COLUMNS,
     )
 
 
-def interval_ms_value(interval: str) -> int:
-    from tickweave.functions.times import INTERVAL_MS
-
-    return INTERVAL_MS[interval]
+def within_series(patch: DataFrame, bars: DataFrame) -> DataFrame:
+    """The second-source bars that lie strictly between the first and the last bar of their series.
 
-
-def patch_holes(bars: DataFrame, patch: DataFrame) -> DataFrame:
-    """Add second-source bars that fall strictly inside a series and on no stored key.
-
-    Each series' first and last open time bound the patch (nothing is added
-    before or after a series), and an anti-join on the key keeps stored bars
-    first. Patched rows are flagged ``patched``.
+    ``bars`` may hold copies; each task reduces them to two times a series before they move.
     """
-    span = bars.groupBy(*SERIES).agg(F.min("open_ms").alias("__lo"), F.max("open_ms").alias("__hi"))
-    inside = patch.join(span, SERIES).where((F.col("open_ms") > F.col("__lo")) & (F.col("open_ms") < F.col("__hi")))
-    fresh = inside.join(bars.select(*SERIES, "open_ms"), [*SERIES, "open_ms"], "left_anti")
-    cols = [*SERIES, "open_ms", "close_ms", "open", "high", "low", "close", *ZERO_COLUMNS]
-    return bars.select(*cols, F.lit(False).alias("patched")).unionByName(
-        fresh.select(*cols, F.lit(True).alias("patched"))
-    )
+    ends = bars.groupBy(*SERIES).agg(F.min("open_ms").alias("__lo"), F.max("open_ms").alias("__hi"))
+    inside = (F.col("open_ms") > F.col("__lo")) & (F.col("open_ms") < F.col("__hi"))
+    return patch.join(ends, SERIES).where(inside).drop("__lo", "__hi")
+
+
+def add_patches(bars: DataFrame, patch: DataFrame) -> DataFrame:
+    """Add second-source bars whose key is not stored; those added are flagged ``patched``."""
+    patch = bucketed(patch) if BUCKET in bars.columns else patch
+    key = [*SERIES, *([BUCKET] if BUCKET in bars.columns else []), "open_ms"]
+    cols = [*key, "close_ms", "open", "high", "low", "close", *ZERO_COLUMNS]
+    both = bars.select(*cols, F.lit(False).alias("patched")).unionByName(patch.select(*cols, F.lit(True).alias("patched")))
+    return latest_per_key(both, key, "patched", keep="first")

@@ -6,6 +6,10 @@ levels: windows run over ``(keys, bucket)`` where the bucket is a coarse time
 slice (a trading day, a month), and a small per-bucket summary carries values
 across bucket edges. The big table is shuffled once on ``(keys, bucket)``; only
 the summary, one row per bucket, is windowed per key.
+
+Where the rows come out of a shuffle, pass the same rows from before it as
+``edges``: the summary then needs no second shuffle of them, since every task
+reduces its rows to one per bucket before anything moves.
 """
 
 from __future__ import annotations
@@ -29,11 +33,13 @@ def with_neighbors(
     bucket: Column | str | None,
     prev: dict[str, str] | None = None,
     next: dict[str, str] | None = None,
+    edges: DataFrame | None = None,
 ) -> DataFrame:
     """Add values of the previous and/or next row of each series.
 
     ``order`` must be unique within a series. ``prev`` and ``next`` map output
     names to source columns. ``bucket`` must not decrease as ``order`` grows.
+    ``edges`` may hold copies of rows, but no others than ``df``.
     """
     prev = prev or {}
     next = next or {}
@@ -60,7 +66,8 @@ def with_neighbors(
         aggs.append(F.max_by(prev_struct, F.col(order)).alias("__last"))
     if next:
         aggs.append(F.min_by(next_struct, F.col(order)).alias("__first"))
-    summary = (df.withColumn(_B, bucket) if added else df).groupBy(*keys, b).agg(*aggs)
+    ends = df if edges is None else edges
+    summary = (ends.withColumn(_B, bucket) if added else ends).groupBy(*keys, b).agg(*aggs)
     ws = Window.partitionBy(*keys).orderBy(b)
     carried = [F.col(k) for k in keys] + [F.col(b)]
     if prev:
@@ -95,6 +102,7 @@ def fill_nulls(
     cols: Sequence[str],
     bucket: Column | str | None,
     direction: str = "forward",
+    edges: DataFrame | None = None,
 ) -> DataFrame:
     """Replace nulls in ``cols`` with the nearest non-null value of the series.
 
@@ -102,7 +110,8 @@ def fill_nulls(
     one, ``forward_then_backward`` and ``backward_then_forward`` run both
     passes in the given order (in one pass over the data). Each column is
     filled on its own. Rows are never added or removed. ``bucket`` is a
-    column (or column name) that does not decrease along ``order``.
+    column (or column name) that does not decrease along ``order``. ``edges``
+    may hold copies of rows, but no others than ``df``.
     """
     passes = {
         "forward": ["forward"],
@@ -138,7 +147,8 @@ def fill_nulls(
         pick = F.max_by if fwd else F.min_by
         aggs += [pick(F.col(c), F.when(F.col(c).isNotNull(), pos)).alias(f"__edge_{dr}_{c}") for c in cols]
     d = d.select(*d.columns, *inner)
-    summary = df if not added else df.withColumn(_B, bucket)
+    ends = df if edges is None else edges
+    summary = ends.withColumn(_B, bucket) if added else ends
     summary = summary.groupBy(*keys, b).agg(*aggs)
     carried = []
     for dr in wanted:

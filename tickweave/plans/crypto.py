@@ -20,7 +20,7 @@ from tickweave.operators import enrich as EN
 from tickweave.operators import klines as K
 from tickweave.operators.sequence import latest_per_key
 from tickweave.session import prepare, run_dir
-from tickweave.sinks.parquet import export_csv, merge_keep_existing, read_back, upsert_keep_latest
+from tickweave.sinks.parquet import export_csv, merge_keep_existing, read_back, staged, upsert_keep_latest
 from tickweave.sources.tables import read_table
 
 DEFAULT_AS_OF = "2025-02-01 00:00:00"
@@ -128,13 +128,12 @@ HISTORY_COLUMNS = [
 
 def repaired_history(bars: DataFrame, as_of_ms: int, drop_zero: bool = False) -> DataFrame:
     """Finished, deduplicated bars with interior holes filled by synthetic bars."""
-    clean = K.latest_fetch(K.bucketed(K.finished(bars, as_of_ms)))
+    done = K.finished(bars, as_of_ms)
+    clean = K.latest_fetch(K.bucketed(done))
     if drop_zero:
-        clean = K.drop_zero_volume(clean)
-    filled = K.fill_gaps(clean)
-    if drop_zero:
-        filled = K.drop_zero_volume(filled)
-    return filled
+        # Which bars stay is known only once the latest fetch is.
+        return K.drop_zero_volume(K.fill_gaps(K.drop_zero_volume(clean)))
+    return K.fill_gaps(clean, K.edge_times(done))
 
 
 def crypto_history_sync(
@@ -160,8 +159,8 @@ def crypto_history_sync(
 def detect_gaps(spark: SparkSession, root: str) -> DataFrame:
     """Each hole in a bar series with the open times on either side."""
     prepare(spark)
-    times = K.bucketed(crypto_bars(spark, root).select(*K.SERIES, "open_ms")).distinct()
-    g = K.gaps(times)
+    landed = crypto_bars(spark, root).select(*K.SERIES, "open_ms")
+    g = K.gaps(K.bucketed(landed).distinct(), K.edge_times(landed))
     return g.select(
         *K.SERIES,
         ms_to_ts(F.col("prev_ms")).alias("prev_open_time"),
@@ -170,58 +169,29 @@ def detect_gaps(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def hourly_perp_bars(spark: SparkSession, root: str, as_of: str | None = None) -> DataFrame:
-    """Finished hourly perpetual bars, the latest fetch per open time, with the
-    boundary ``t_ms`` (close + 1 ms), partitioned once by (symbol, boundary day)."""
-    b = crypto_bars(spark, root).where((F.col("market") == "um") & (F.col("interval") == "1h"))
-    b = K.finished(b, literal_ms(as_of) if as_of else None).withColumn("t_ms", F.col("close_ms") + 1)
-    b = EN.by_day(b, "t_ms").repartition("symbol", EN.DAY)
-    return K.latest_fetch(b, ["symbol", "market", "interval", EN.DAY, "open_ms"])
+def hourly_perp_bars(spark: SparkSession, root: str) -> DataFrame:
+    """Finished hourly perpetual bars, re-fetched ones included, with their boundary ``t_ms`` (close + 1 ms)."""
+    b = K.finished(crypto_bars(spark, root), None).where((F.col("market") == "um") & (F.col("interval") == "1h"))
+    return b.select("symbol", (F.col("close_ms") + 1).alias("t_ms"), "open_ms", "close", "volume", "ingested_at")
 
 
 def perp_bar_enrichment(spark: SparkSession, root: str) -> DataFrame:
     """Hourly perpetual bars with funding rate, funding interval, open interest
-    and long/short ratio attached by bar boundary; one row per bar.
-
-    The bars are shuffled once, by (symbol, day); the funding and positioning
-    joins and the funding-interval fill all key on (symbol, day), so only the
-    smaller funding and positioning tables move to meet them.
-    """
+    and long/short ratio attached by bar boundary; one row per bar."""
     prepare(spark)
-    bars = hourly_perp_bars(spark, root).select("symbol", EN.DAY, "t_ms", "open_ms", "close", "volume")
-    events = EN.funding_events(read_table(spark, root, "funding_rates"))
-    slots = EN.positioning_slots(read_table(spark, root, "market_metrics"))
-    out = EN.attach_positioning(EN.attach_funding(bars, events), slots)
+    funding, metrics = read_table(spark, root, "funding_rates"), read_table(spark, root, "market_metrics")
+    out = EN.attach_derivatives(hourly_perp_bars(spark, root), "ingested_at", funding, metrics)
     return out.select(
-        "symbol",
-        ms_to_ts(F.col("open_ms")).alias("open_time"),
-        "close",
-        "volume",
-        "funding_rate",
-        "mark_price",
-        F.col("funding_interval").cast("int").alias("funding_interval"),
-        "open_interest",
-        "oi_value",
-        "long_short_account",
+        "symbol", ms_to_ts(F.col("open_ms")).alias("open_time"), "close", "volume", "funding_rate", "mark_price",
+        "funding_interval", "open_interest", "oi_value", "long_short_account",
     )
 
 
 def attach_spot_existence(spark: SparkSession, root: str) -> DataFrame:
     """Hourly futures bars flagged with whether spot bars of the symbol exist,
-    spot volume carried forward up to 30 days.
-
-    Each side is shuffled once, by (symbol, day of its time); the as-of fill
-    runs within that partitioning.
-    """
+    spot volume carried forward up to 30 days."""
     prepare(spark)
-    bars = crypto_bars(spark, root).where(F.col("interval") == "1h")
-    fut = bars.where(F.col("market") == "um").withColumn("t_ms", F.col("close_ms") + 1)
-    fut = EN.by_day(fut, "t_ms").repartition("symbol", EN.DAY)
-    futures = K.latest_fetch(fut, ["symbol", "market", "interval", EN.DAY, "open_ms"])
-    spt = bars.where(F.col("market") == "spot").withColumn("spot_ms", EN.spot_time(F.col("close_ms")))
-    spt = EN.by_day(spt, "spot_ms").repartition("symbol", EN.DAY)
-    spot = K.latest_fetch(spt, ["symbol", "market", "interval", EN.DAY, "open_ms"])
-    out = EN.spot_existence(futures, spot)
+    out = EN.spot_existence(crypto_bars(spark, root).where(F.col("interval") == "1h"))
     return out.select("symbol", ms_to_ts(F.col("open_ms")).alias("open_time"), "spot_volume", "has_spot")
 
 
@@ -286,23 +256,22 @@ def union_universe(spark: SparkSession, root: str) -> DataFrame:
 
 
 def futures_with_spot(spark: SparkSession, root: str) -> DataFrame:
-    """Trading USDT futures whose pair also trades on spot with spot permission."""
+    """Live USDT futures that trade and whose pair also trades on spot with spot permission.
+
+    Dated contracts, whose symbols end with a date, have no spot pair of their own.
+    """
     prepare(spark)
     c = contracts(spark, root)
     has_spot = F.exists(F.col("spot_permissions"), lambda perms: F.array_contains(perms, "SPOT"))
     ok = (
-        (F.col("status") == "TRADING")
+        F.col("symbol").endswith("USDT")
+        & (F.col("listing_source") == "live")
+        & (F.col("status") == "TRADING")
         & (F.col("quote_asset") == "USDT")
         & (F.col("spot_status") == "TRADING")
-        & F.coalesce(has_spot, F.lit(False))
-    )
-    row = F.struct("base_asset", "quote_asset")
-    return (
-        c.where(ok)
-        .groupBy("symbol")
-        .agg(F.max_by(row, (F.col("listing_source") == "live").cast("int")).alias("r"))
-        .select("symbol", "r.*")
+        & has_spot
     )
+    return c.where(ok).select("symbol", "base_asset", "quote_asset").dropDuplicates(["symbol"])
 
 
 def missing_symbols(spark: SparkSession, root: str, at: str = "2025-01-31 23:00:00") -> DataFrame:
@@ -661,35 +630,30 @@ def fill_gaps(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) -> Dat
     zero-volume bars copying the previous bar's prices.
     """
     prepare(spark)
-    clean = K.latest_fetch(K.finished(crypto_bars(spark, root), literal_ms(as_of)))
-    patches = None
-    for coarse, (fine, steps) in PATCH_SOURCES.items():
-        p = K.rollup(clean.where(F.col("interval") == fine), coarse, steps)
-        patches = p if patches is None else patches.unionByName(p)
-    return K.history_rows(K.fill_gaps(K.patch_holes(clean, patches)))
+    done = K.finished(crypto_bars(spark, root), literal_ms(as_of))
+    fine = K.latest_fetch(K.bucketed(done.where(F.col("interval").isin([fine for fine, _ in PATCH_SOURCES.values()]))))
+    # A small table, used twice below: written, so that the finer bars are rolled up once.
+    patches = staged(K.within_series(K.rollup(fine, PATCH_SOURCES), done), run_dir(spark, "bar_patches"))
+    patched = K.add_patches(K.latest_fetch(K.bucketed(done)), patches)
+    times = done.select(*K.SERIES, "open_ms").unionByName(patches.select(*K.SERIES, "open_ms"))
+    return K.history_rows(K.fill_gaps(patched, K.edge_times(times)))
 
 
 def attach_funding(spark: SparkSession, root: str) -> DataFrame:
     """Hourly perpetual bars with the funding rate and mark price at their
     boundary and the funding interval filled over each symbol's bars."""
     prepare(spark)
-    bars = hourly_perp_bars(spark, root).select("symbol", EN.DAY, "t_ms", "open_ms", "close")
-    out = EN.attach_funding(bars, EN.funding_events(read_table(spark, root, "funding_rates")))
-    return out.select(
-        "symbol", ms_to_ts(F.col("open_ms")).alias("open_time"), "close", "funding_rate", "mark_price",
-        F.col("funding_interval").cast("int").alias("funding_interval"),
-    )
+    out = EN.attach_derivatives(hourly_perp_bars(spark, root), "ingested_at", funding=read_table(spark, root, "funding_rates"))
+    return out.select("symbol", ms_to_ts(F.col("open_ms")).alias("open_time"), "close", "funding_rate", "mark_price", "funding_interval")
 
 
 def attach_positioning(spark: SparkSession, root: str) -> DataFrame:
     """Hourly perpetual bars with open interest and the account long/short
     ratio of the five-minute slot at their boundary."""
     prepare(spark)
-    bars = hourly_perp_bars(spark, root).select("symbol", EN.DAY, "t_ms", "open_ms", "close")
-    out = EN.attach_positioning(bars, EN.positioning_slots(read_table(spark, root, "market_metrics")))
+    out = EN.attach_derivatives(hourly_perp_bars(spark, root), "ingested_at", metrics=read_table(spark, root, "market_metrics"))
     return out.select(
-        "symbol", ms_to_ts(F.col("open_ms")).alias("open_time"), "close", "open_interest", "oi_value",
-        "long_short_account",
+        "symbol", ms_to_ts(F.col("open_ms")).alias("open_time"), "close", "open_interest", "oi_value", "long_short_account"
     )
 
 

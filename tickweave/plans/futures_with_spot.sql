@@ -1,5 +1,4 @@
--- Trading USDT futures whose pair trades on spot with spot permission.
-SELECT symbol, base_asset, quote_asset FROM contracts
-WHERE status = 'TRADING' AND quote_asset = 'USDT' AND spot_status = 'TRADING'
+-- Live USDT futures that trade and whose pair trades on spot with spot permission; no dated contracts.
+SELECT DISTINCT ON (symbol) symbol, base_asset, quote_asset FROM contracts
+WHERE symbol LIKE '%USDT' AND listing_source = 'live' AND status = 'TRADING' AND quote_asset = 'USDT' AND spot_status = 'TRADING'
   AND coalesce(len(list_filter(spot_permissions, lambda p: list_contains(p, 'SPOT'))) > 0, false)
-QUALIFY row_number() OVER (PARTITION BY symbol ORDER BY (listing_source = 'live') DESC) = 1

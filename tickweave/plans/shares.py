@@ -93,8 +93,10 @@ def fill_missing(spark: SparkSession, root: str, order: str = "forward_first") -
     if order not in ("forward_first", "backward_first"):
         raise ValueError("order must be forward_first or backward_first")
     direction = "forward_then_backward" if order == "forward_first" else "backward_then_forward"
-    bars = minute_bars(spark, root).select("code", "date", "datetime", "amount", F.col("amount").alias("__orig"))
-    out = fill_nulls(bars, ["code"], ["datetime"], ["amount"], "date", direction)
+    landed = read_table(spark, root, "minute_bars").select("code", "datetime", "amount")
+    bars = B.day_partitioned(landed, closes=False).withColumn("__orig", F.col("amount"))
+    edges = landed.withColumn("date", F.to_date("datetime"))
+    out = fill_nulls(bars, ["code"], ["datetime"], ["amount"], "date", direction, edges)
     return out.select(
         "code", "datetime", "amount", (F.col("__orig").isNull() & F.col("amount").isNotNull()).alias("filled")
     )

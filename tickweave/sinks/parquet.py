@@ -45,6 +45,12 @@ def read_back(spark: SparkSession, path: str, like: DataFrame) -> DataFrame:
     return stored
 
 
+def staged(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` to a new folder and read it back, so that later steps don't compute it again."""
+    df.write.option("compression", COMPRESSION).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def _writer(df: DataFrame, partition_cols: Sequence[str], sort_cols: Sequence[str] | None):
     """A Parquet writer laid out by partition and sort columns.
 
