@@ -10,7 +10,7 @@ import zipfile
 import pytest
 
 from tickweave.functions.times import literal_ms
-from tickweave.sources.archives import read_archive_bars
+from tickweave.sources.archives import convert_archives
 from tickweave.sources.exports import read_exported_bars
 from tickweave.sources.feeds import exchange_bars, packed_share_bars
 from tickweave.sources.minute_files import read_minute_bar_files
@@ -55,7 +55,7 @@ def test_archive_header_detected_by_content(spark, tmp_path):
             zf.writestr("AUSDT-1m-2024-01.csv", body)
         (tmp_path / market / "AUSDT-1m-2024-01.zip").write_bytes(buf.getvalue())
     (tmp_path / "um" / "BUSDT-1m-2024-01.zip").write_bytes(b"not a zip")
-    bars, bad = read_archive_bars(spark, str(tmp_path))
+    bars, bad = convert_archives(spark, str(tmp_path), f"{tmp_path}-bars")
     rows = bars.orderBy("market").collect()
     assert [(r.market, r.symbol, r.interval, r.month) for r in rows] == [
         ("spot", "AUSDT", "1m", "2024-01"), ("um", "AUSDT", "1m", "2024-01")]

@@ -8,7 +8,7 @@ import zipfile
 
 from tickweave.plans import crypto, securities
 from tickweave.sinks.parquet import read_stored, upsert_keep_latest
-from tickweave.sources.archives import read_archive_bars
+from tickweave.sources.archives import convert_archives
 from tickweave.sources.exports import export_text
 
 
@@ -39,7 +39,7 @@ def test_damaged_archives_are_reported(spark, tmp_path):
     body = bytearray(packed.getvalue())
     body[36:50] = b"\xff" * 14
     (folder / "ZABUSDT-1h-2024-12.zip").write_bytes(bytes(body))
-    bars, unreadable = read_archive_bars(spark, str(tmp_path))
+    bars, unreadable = convert_archives(spark, str(tmp_path), f"{tmp_path}-bars")
     assert bars.count() == 0
     assert unreadable.count() == 1
 

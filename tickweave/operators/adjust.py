@@ -164,16 +164,45 @@ def forward_adjust(
     return out
 
 
-def codes_with_new_events(actions: DataFrame, stored: DataFrame) -> DataFrame:
-    """Six-digit codes with an ex-rights date after the code's last stored date.
+def action_marks(actions: DataFrame, reports: DataFrame | None = None) -> DataFrame:
+    """(six, mark): a hash of all that adjusts a code. It changes with any entry, however far back its date."""
+    values = ["dividend_or_float_before", "rights_price_or_total_before", "bonus_or_float_after", "rights_or_total_after"]
+    used = actions.where(F.col("category").isin(EX_RIGHTS, *FLOAT_CATEGORIES))
+    entries = used.select(F.col("code").alias("six"), F.xxhash64("category", "ex_date", *values).alias("entry"))
+    if reports is not None:
+        entries = entries.unionByName(reports.select("six", F.xxhash64("report_date", "float_shares").alias("entry")))
+    return entries.groupBy("six").agg(F.xxhash64(F.array_sort(F.collect_set("entry"))).alias("mark"))
+
 
-    Only these codes need their whole history re-adjusted on an incremental run.
+def refresh_adjusted(
+    stored: DataFrame, applied: DataFrame, daily: DataFrame, actions: DataFrame, reports: DataFrame | None = None
+) -> DataFrame:
+    """The stored adjusted table brought up to date with ``daily`` and ``actions``.
+
+    ``applied`` holds the :func:`action_marks` that the stored table was made
+    with. Only codes whose mark differs, or that are not stored, are adjusted
+    anew. All others keep their rows, since later bars alone never change a
+    factor, and gain those of their new bars, which start from the stored float.
     """
-    last = stored.groupBy(six_digits(F.col("code")).alias("six")).agg(F.max("date").alias("last_date"))
-    ev = ex_rights_events(actions).select("six", "date")
-    return ev.join(last, "six", "left").where(
-        F.col("last_date").isNull() | (F.col("date") > F.col("last_date"))
-    ).select("six").distinct()
+    six = six_digits(F.col("code")).alias("six")
+    bars = daily.select("*", six)
+    last = stored.groupBy(six).agg(F.max("date").alias("last_date"), F.max_by("float_shares", "date").alias("last_float"))
+    marks = action_marks(actions, reports).join(applied.withColumnRenamed("mark", "old"), "six", "full")
+    changed = marks.where(~F.col("mark").eqNullSafe(F.col("old"))).select("six")
+    unknown = bars.select("six").distinct().join(last, "six", "left_anti")
+    redo = changed.unionByName(unknown).distinct()
+    kept = stored.select("*", six).join(redo, "six", "left_anti").drop("six")
+    anew = forward_adjust(bars.join(redo, "six", "left_semi").drop("six"), actions, reports=reports)
+
+    # The last stored bar comes along for its close and float.
+    recent = bars.join(last, "six").where(F.col("date") >= F.col("last_date")).join(redo, "six", "left_anti")
+    floats = last.select("six", F.col("last_date").alias("report_date"), F.col("last_float").alias("float_shares"))
+    if reports is not None:
+        later = reports.join(last.select("six", "last_date"), "six").where(F.col("report_date") > F.col("last_date"))
+        floats = floats.unionByName(later.select(*floats.columns))
+    added = forward_adjust(recent.select(*daily.columns), actions, reports=floats)
+    added = added.select("*", six).join(last.select("six", "last_date"), "six").where(F.col("date") > F.col("last_date"))
+    return kept.unionByName(anew.select(*kept.columns)).unionByName(added.select(*kept.columns))
 
 
 def backward_adjust(forward: DataFrame) -> DataFrame:

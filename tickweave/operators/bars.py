@@ -23,7 +23,7 @@ def money_flow(ret: Column, amount: Column) -> Column:
     return F.when(ret.isNotNull() & amount.isNotNull() & (arg > 0), F.log2(arg) * amount)
 
 
-def day_partitioned(bars: DataFrame, code: str = "code", time: str = "datetime", closes: bool = True) -> DataFrame:
+def day_partitioned(bars: DataFrame, code: str = "code", time: str = "datetime", closes: bool = True, known: DataFrame | None = None) -> DataFrame:
     """Bars with a ``date`` column, one row per (code, time), hash-partitioned by (code, date).
 
     Rows equal on (code, time) are copies. This is the only full shuffle of
@@ -36,16 +36,19 @@ def day_partitioned(bars: DataFrame, code: str = "code", time: str = "datetime",
     dated = bars.withColumn("date", F.to_date(F.col(time)))
     others = [c for c in bars.columns if c not in (code, time)]
     one = dated.repartition(code, "date").groupBy(code, "date", time).agg(*[F.max(c).alias(c) for c in others])
-    return one.join(day_closes(dated, code, time), [code, "date"], "left") if closes else one
+    return one.join(day_closes(dated, code, time, known), [code, "date"], "left") if closes else one
 
 
-def day_closes(bars: DataFrame, code: str = "code", time: str = "datetime") -> DataFrame:
+def day_closes(bars: DataFrame, code: str = "code", time: str = "datetime", known: DataFrame | None = None) -> DataFrame:
     """Per (code, date): the day's last close and the last close of the code's previous date present.
 
     Every task reduces its bars to one row per trading day before they move,
-    so the per-code window runs over a small table.
+    so the per-code window runs over a small table. ``known`` (code, date,
+    dclose) adds days that have been rolled up before.
     """
     days = bars.groupBy(code, "date").agg(F.max_by("close", time).alias("dclose"))
+    if known is not None:
+        days = days.unionByName(known)
     return days.withColumn("dclose_lag1", F.lag("dclose").over(Window.partitionBy(code).orderBy("date")))
 
 

@@ -14,7 +14,7 @@ from tickweave.operators import sectors as SECT
 from tickweave.operators.bars import snapshots
 from tickweave.plans.shares import minute_bars, trading_calendar
 from tickweave.session import prepare, run_dir
-from tickweave.sinks.parquet import read_back, read_stored, replace_snapshot, write_partitioned
+from tickweave.sinks.parquet import overwrite, read_back, read_stored, replace_snapshot, write_partitioned
 from tickweave.sources.tables import read_table
 
 ADJUSTED_COLUMNS = [
@@ -156,34 +156,22 @@ def adjusted_daily_refresh(
     """Forward-adjusted share bars with float shares, float cap and turnover.
 
     The stored table is replaced unless its first and last dates are
-    unchanged. On a refresh over an existing table only codes with new
-    ex-dates (or not yet stored) are recomputed; other codes keep their rows.
+    unchanged. ``<table>-actions`` tells which corporate actions it was made
+    with, so a refresh adjusts only codes with new ones, late ones included.
     ``start`` and ``end`` filter what is returned, never what is stored.
     """
     prepare(spark)
     bars, actions = adjusted_inputs(spark, root)
     reports = report_float_table(spark, reports_dir, float_field) if reports_dir else None
     path = store or run_dir(spark, "adjusted_daily")
-    stored = read_stored(spark, path)
-    if stored is None:
+    stored, applied = read_stored(spark, path), read_stored(spark, f"{path}-actions")
+    if stored is None or applied is None:
         result = ADJ.forward_adjust(bars, actions, reports=reports)
     else:
-        changed = ADJ.codes_with_new_events(actions, stored)
-        last = stored.groupBy(six_digits(F.col("code")).alias("six")).agg(F.max("date").alias("last_date"))
-        extended = (
-            bars.select(six_digits(F.col("code")).alias("six"), "date")
-            .join(last, "six", "left")
-            .where(F.col("last_date").isNull() | (F.col("date") > F.col("last_date")))
-            .select("six")
-        )
-        redo = changed.unionByName(extended).distinct()
-        redo_bars = bars.join(redo, six_digits(F.col("code")) == F.col("six"), "left_semi")
-        kept = stored.join(redo, six_digits(F.col("code")) == F.col("six"), "left_anti")
-        result = kept.select(*ADJUSTED_COLUMNS).unionByName(
-            ADJ.forward_adjust(redo_bars, actions, reports=reports).select(*ADJUSTED_COLUMNS)
-        )
+        result = ADJ.refresh_adjusted(stored, applied, bars, actions, reports)
     result = result.select(*ADJUSTED_COLUMNS)
-    replace_snapshot(spark, result, path, "date")
+    if replace_snapshot(spark, result, path, "date") or applied is None:
+        overwrite(ADJ.action_marks(actions, reports), f"{path}-actions")
     out = read_back(spark, path, result).select(*ADJUSTED_COLUMNS)
     if start is not None:
         out = out.where(F.col("date") >= F.to_date(F.lit(start)))

@@ -17,7 +17,7 @@ from tickweave.functions.codes import six_digits
 from tickweave.operators import bars as B
 from tickweave.operators.sequence import fill_nulls
 from tickweave.session import prepare, run_dir
-from tickweave.sinks.parquet import read_back, append_new_partitions, write_partitioned
+from tickweave.sinks.parquet import append_new_partitions, missing_partitions, read_back, write_partitioned
 from tickweave.sources.tables import read_table
 
 BAR_COLUMNS = ["datetime", "code", "open", "high", "low", "close", "volume", "amount"]
@@ -59,10 +59,20 @@ def daily_bars_from_minutes(spark: SparkSession, root: str, force: bool = False,
     """Daily bars with money flow from minute bars, appended for dates not yet stored.
 
     The stored table is partitioned by date; ``force`` rewrites the dates present.
+    Dates to add are found first, and of the minute bars only theirs are read:
+    the closes of the days before are in the stored table.
     """
     prepare(spark)
-    daily = B.daily_from_minutes(minute_bars(spark, root))
     path = store or run_dir(spark, "daily_bars")
+    landed, known = read_table(spark, root, "minute_bars"), None
+    date = F.to_date("datetime").alias("date")
+    missing = None if force else missing_partitions(landed.select(date), path)
+    if missing is not None:
+        first, last = (F.lit(f(missing, default=None)).cast("timestamp") for f in (min, max))
+        days = (F.col("datetime") >= first) & (F.col("datetime") < last + F.expr("interval 1 day"))
+        landed = landed.where(days & F.to_date("datetime").isin(missing))
+        known = spark.read.parquet(path).select("code", "date", F.col("close").alias("dclose"))
+    daily = B.daily_from_minutes(B.day_partitioned(landed, known=known))
     append_new_partitions(spark, daily, path, "date", sort_cols=["code"], force=force)
     cols = ["code", "date", "open", "high", "low", "close", "first_time", "last_time"]
     cols += ["volume", "amount", "money_flow", "quote_volume"]

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tickweave.operators import orderflow as OF
 from tickweave.operators.bars import minute_bars_from_trades
 from tickweave.session import prepare, run_dir
-from tickweave.sinks.parquet import read_back, append_new_partitions
+from tickweave.sinks.parquet import append_new_partitions, missing_partitions, read_back
 from tickweave.sources.tables import table_path
 from tickweave.sources.ticks import TICK_TRADES_SCHEMA, normalize_trades, parse_time_of_day, select_trades
 
@@ -40,10 +40,12 @@ def trades(
 
 
 def tick_trades_ingest(spark: SparkSession, root: str, force: bool = False, store: str | None = None) -> DataFrame:
-    """Typed trade table partitioned by trade date; dates already stored are skipped unless forced."""
+    """Typed trade table partitioned by trade date; dates already stored are not read again unless forced."""
     prepare(spark)
     path = store or run_dir(spark, "trades")
-    normalized = trades(spark, root)
+    raw = raw_trades(spark, root)
+    missing = None if force else missing_partitions(raw.select("trade_date"), path)
+    normalized = normalize_trades(raw if missing is None else raw.where(F.col("trade_date").isin(missing)))
     append_new_partitions(spark, normalized, path, "trade_date", sort_cols=["code", "datetime"], force=force)
     return read_back(spark, path, normalized).select(*TRADE_COLUMNS)
 

@@ -10,7 +10,8 @@ run leaves the stored table as it was or with whole partitions replaced.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -51,6 +52,24 @@ def staged(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def _staging(df: DataFrame, path: str) -> Iterator[DataFrame]:
+    """``df``, written to a folder of its own beside ``path``, which is removed again at the end."""
+    spark = df.sparkSession
+    folder = f"{path.rstrip('/')}.staging-{uuid.uuid4().hex}"
+    try:
+        yield staged(df, folder)
+    finally:
+        made = spark._jvm.org.apache.hadoop.fs.Path(folder)
+        made.getFileSystem(spark._jsc.hadoopConfiguration()).delete(made, True)
+
+
+def overwrite(df: DataFrame, path: str) -> None:
+    """Replace the table at ``path`` with ``df``, which may read that table."""
+    with _staging(df, path) as rows:
+        rows.write.option("compression", COMPRESSION).mode("overwrite").parquet(path)
+
+
 def _writer(df: DataFrame, partition_cols: Sequence[str], sort_cols: Sequence[str] | None):
     """A Parquet writer laid out by partition and sort columns.
 
@@ -116,6 +135,19 @@ def append_new_partitions(
     write_partitioned(fresh, path, [partition_col], sort_cols)
 
 
+def missing_partitions(landed: DataFrame, path: str) -> list | None:
+    """The values of a one-column frame for which the table at ``path`` has no partition; ``None`` if nothing is stored.
+
+    Found from that one column and from folder names, so that a job can narrow
+    its scan to them before it reads anything else.
+    """
+    stored = read_stored(landed.sparkSession, path)
+    if stored is None:
+        return None
+    (name,) = landed.columns
+    return [r[0] for r in landed.distinct().join(stored.select(name).distinct(), name, "left_anti").collect()]
+
+
 def replace_snapshot(spark: SparkSession, df: DataFrame, path: str, date_col: str) -> bool:
     """Replace the whole stored table unless its first and last dates are unchanged.
 
@@ -128,14 +160,12 @@ def replace_snapshot(spark: SparkSession, df: DataFrame, path: str, date_col: st
     if stored is None:
         df.write.option("compression", COMPRESSION).mode("overwrite").parquet(path)
         return True
-    staging = f"{path.rstrip('/')}.staging-{uuid.uuid4().hex}"
-    df.write.option("compression", COMPRESSION).mode("overwrite").parquet(staging)
-    staged = spark.read.schema(df.schema).parquet(staging)
-    span = staged.agg(F.min(date_col).alias("lo"), F.max(date_col).alias("hi")).first()
-    old = stored.agg(F.min(date_col).alias("lo"), F.max(date_col).alias("hi")).first()
-    if (old["lo"], old["hi"]) == (span["lo"], span["hi"]):
-        return False
-    staged.write.option("compression", COMPRESSION).mode("overwrite").parquet(path)
+    with _staging(df, path) as rows:
+        span = rows.agg(F.min(date_col).alias("lo"), F.max(date_col).alias("hi")).first()
+        old = stored.agg(F.min(date_col).alias("lo"), F.max(date_col).alias("hi")).first()
+        if (old["lo"], old["hi"]) == (span["lo"], span["hi"]):
+            return False
+        rows.write.option("compression", COMPRESSION).mode("overwrite").parquet(path)
     return True
 
 
@@ -187,10 +217,8 @@ def upsert_keep_latest(
         new.select(*keys), list(keys), "left_anti"
     )
     merged = kept.unionByName(new.select(*stored.columns))
-    staging = f"{path.rstrip('/')}.staging-{uuid.uuid4().hex}"
-    _writer(merged, partition_cols, sort_cols).mode("overwrite").parquet(staging)
-    staged = spark.read.schema(merged.schema).parquet(staging)
-    replace_partitions(staged, path, partition_cols, sort_cols)
+    with _staging(merged, path) as rows:
+        replace_partitions(rows, path, partition_cols, sort_cols)
 
 
 def export_csv(df: DataFrame, path: str, order_by: Sequence[str]) -> None:

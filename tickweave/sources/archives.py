@@ -22,6 +22,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tickweave.sinks.parquet import read_back, write_partitioned
+
 # Column order of bar archives; the trailing ``ignore`` column is dropped.
 ARCHIVE_BAR_FIELDS = [
     ("open_time", "long"),
@@ -95,11 +97,13 @@ def archive_lines(spark: SparkSession, folder: str, pattern: str = "*.zip") -> D
 
 
 def parse_bar_lines(lines: DataFrame) -> DataFrame:
-    """Typed bars from archive lines, with market, symbol, interval and month from the path."""
-    good = lines.where(F.col("error").isNull())
+    """Typed bars from archive lines, with market, symbol, interval and month from the path.
+
+    Header lines are left out. The row of an unreadable file stays, with its path and error.
+    """
     fields = F.split(F.col("line"), ",")
     first = F.trim(F.try_element_at(fields, F.lit(1)))
-    data = good.where(first.rlike("^-?[0-9]+$"))
+    data = lines.where(first.rlike("^-?[0-9]+$") | F.col("error").isNotNull())
     typed = [
         F.trim(F.try_element_at(fields, F.lit(i + 1))).try_cast(t).alias(name)
         for i, (name, t) in enumerate(ARCHIVE_BAR_FIELDS)
@@ -111,11 +115,19 @@ def parse_bar_lines(lines: DataFrame) -> DataFrame:
         F.regexp_extract(name, NAME_PATTERN, 2).alias("interval"),
         F.regexp_extract(name, NAME_PATTERN, 3).alias("month"),
         *typed,
+        "path",
+        "error",
     ).drop("ignore")
 
 
-def read_archive_bars(spark: SparkSession, folder: str, pattern: str = "*.zip") -> tuple[DataFrame, DataFrame]:
-    """Bars from every archive under ``folder``, and a report of files that could not be read."""
-    lines = archive_lines(spark, folder, pattern)
-    unreadable = lines.where(F.col("error").isNotNull()).select("path", "error")
-    return parse_bar_lines(lines), unreadable
+def convert_archives(spark: SparkSession, folder: str, table: str, pattern: str = "*.zip") -> tuple[DataFrame, DataFrame]:
+    """Store the bars of every archive under ``folder`` and a report of the files that could not be read.
+
+    Both come from one pass over the archives and lie in ``table``, the report
+    as its partition ``unreadable=true``. Returns the stored bars and the report.
+    """
+    rows = parse_bar_lines(archive_lines(spark, folder, pattern)).withColumn("unreadable", F.col("error").isNotNull())
+    write_partitioned(rows, table, ["unreadable"], ["market", "symbol", "interval", "open_time"])
+    stored = read_back(spark, table, rows)
+    bars = stored.where(~F.col("unreadable")).drop("path", "error", "unreadable")
+    return bars, stored.where("unreadable").select("path", "error")

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tickweave.functions.times import DAY_MS, SECOND_MS, interval_ms, ms_to_ts, ts_to_ms
-from tickweave.sinks.parquet import read_stored, upsert_keep_latest, write_partitioned
+from tickweave.sinks.parquet import overwrite, read_back, read_stored, staged, upsert_keep_latest, write_partitioned
 
 # Text fields of a kline and the output column each becomes.
 PRICE_FIELDS = {"o": "open", "c": "close", "h": "high", "l": "low", "v": "volume", "q": "quote_volume",
@@ -40,7 +40,11 @@ def _get(v: Column, path: str, type_: str) -> Column:
 
 
 def parse_messages(messages: DataFrame) -> DataFrame:
-    """Typed kline fields of every message, with ``valid`` and ``closed`` flags."""
+    """Typed kline fields of every message, with three flags.
+
+    ``closed`` tells whether the bar is final, ``has_bar`` whether the message
+    is JSON with a bar in it, and ``valid`` whether that bar has all its fields.
+    """
     v = F.try_parse_json(F.col("payload"))
     data = F.coalesce(_get(v, "$.data", "variant"), v)
     k = _get(data, "$.k", "variant")
@@ -54,7 +58,8 @@ def parse_messages(messages: DataFrame) -> DataFrame:
         _get(k, "$.n", "bigint").alias("count"),
         _get(k, "$.x", "boolean").alias("closed"),
     ]
-    parsed = messages.select("msg_offset", "received_at", *fields)
+    has_bar = k.isNotNull() & ~F.coalesce(F.is_variant_null(k), F.lit(True))
+    parsed = messages.select("msg_offset", "received_at", *fields, has_bar.alias("has_bar"))
     required = ["pair", "interval", "event_ms", "open_ms", "close_ms", "count", "closed", *PRICE_FIELDS.values()]
     valid = F.lit(True)
     for c in required:
@@ -62,9 +67,9 @@ def parse_messages(messages: DataFrame) -> DataFrame:
     return parsed.withColumn("valid", valid)
 
 
-def closed_bars(parsed: DataFrame) -> DataFrame:
-    """Closed bars of valid messages, typed, one row per message."""
-    ok = parsed.where(F.col("valid") & F.col("closed"))
+def closed_bars(parsed: DataFrame, whole: bool = True) -> DataFrame:
+    """Closed bars, typed, one row per message; with ``whole`` only those that have all their fields."""
+    ok = parsed.where(F.col("valid" if whole else "has_bar") & F.col("closed"))
     return ok.select(
         "pair",
         "interval",
@@ -85,17 +90,20 @@ def closed_bars(parsed: DataFrame) -> DataFrame:
 
 
 def closed_bar_sink(spark: SparkSession, table: str, metrics: str) -> Callable[[DataFrame, int], None]:
-    """``foreachBatch`` function: upsert the batch's closed bars and log its malformed count."""
+    """``foreachBatch`` function: upsert the batch's closed bars and log its malformed count.
+
+    A bar that lacks a field or has one that does not parse is kept, with a null.
+    """
 
     def write(batch: DataFrame, batch_id: int) -> None:
         parsed = parse_messages(batch).persist()
         try:
-            bars = closed_bars(parsed).dropDuplicates(BAR_KEY)
+            bars = closed_bars(parsed, whole=False).dropDuplicates(BAR_KEY)
             upsert_keep_latest(spark, bars, table, BAR_KEY, ["date"], sort_cols=["pair", "open_time"])
             counts = parsed.agg(
                 F.lit(batch_id).cast("long").alias("batch_id"),
                 F.count(F.lit(1)).alias("messages"),
-                F.count(F.when(~F.col("valid"), 1)).alias("malformed"),
+                F.count(F.when(~F.col("has_bar"), 1)).alias("malformed"),
             )
             upsert_keep_latest(spark, counts.withColumn("part", F.lit(0)), metrics, ["batch_id"], ["part"])
         finally:
@@ -135,38 +143,44 @@ def continuity_gate(bars: DataFrame, stored_last: DataFrame) -> DataFrame:
     return bars.join(decision, ["pair", "interval"], "left")
 
 
-def stored_last_close(spark: SparkSession, table: str, since: Column | None = None) -> DataFrame:
-    """Latest close per (symbol, interval) in a bar table keyed by symbol."""
-    stored = read_stored(spark, table)
-    schema = "symbol string, interval string, last_close_ms long"
-    if stored is None:
-        return spark.createDataFrame([], schema)
-    if since is not None:
-        stored = stored.where(since)
-    return stored.groupBy("symbol", "interval").agg(F.max(ts_to_ms(F.col("close_time"))).alias("last_close_ms"))
+def last_closes(spark: SparkSession, table: str) -> DataFrame:
+    """Latest close per (symbol, interval) of a gated bar table, from the small table kept beside it.
+
+    Where that does not exist yet, it is made from the bars, once.
+    """
+    closes = read_stored(spark, f"{table}-closes")
+    if closes is None:
+        bars = read_back(spark, table, spark.createDataFrame([], STORED_BAR_SCHEMA))
+        found = bars.groupBy("symbol", "interval").agg(F.max(ts_to_ms(F.col("close_time"))).alias("last_close_ms"))
+        return staged(found, f"{table}-closes")
+    return closes
 
 
 def gated_sink(spark: SparkSession, table: str, quarantine: str) -> Callable[[DataFrame, int], None]:
     """``foreachBatch`` function: accept continuous pairs into ``table`` (incoming
-    wins), send the rest to ``quarantine``."""
+    wins), send the rest to ``quarantine``.
+
+    A batch reads one row per pair to decide, and of the bars only the days it
+    writes to. The closes move on last, and only for accepted pairs, so a batch
+    that is played again decides as before and leaves the same tables.
+    """
 
     def write(batch: DataFrame, batch_id: int) -> None:
         bars = closed_bars(parse_messages(batch)).dropDuplicates(BAR_KEY).persist()
         try:
             if bars.isEmpty():
                 return
-            first = bars.agg(F.min("date").alias("d")).first()["d"]
-            recent = F.col("date") >= F.date_sub(F.lit(first), 31)
-            # The gate reads the bar table, which the upsert below rewrites:
-            # materialize it first so neither write sees a half-replaced table.
-            gated = continuity_gate(bars, stored_last_close(spark, table, recent)).persist()
-            gated.count()
+            closes = last_closes(spark, table)
+            gated = continuity_gate(bars, closes).persist()
             accepted = gated.where(F.col("accepted")).drop("accepted").withColumnRenamed("pair", "symbol")
             rejected = gated.where(~F.col("accepted")).drop("accepted").withColumn("batch_id", F.lit(batch_id))
             upsert_keep_latest(
                 spark, accepted, table, ["symbol", "interval", "open_time"], ["date"], sort_cols=["symbol", "open_time"]
             )
             upsert_keep_latest(spark, rejected, quarantine, BAR_KEY, ["date"])
+            reached = accepted.select("symbol", "interval", ts_to_ms(F.col("close_time")).alias("last_close_ms"))
+            latest = closes.unionByName(reached).groupBy("symbol", "interval").agg(F.max("last_close_ms").alias("last_close_ms"))
+            overwrite(latest, f"{table}-closes")
             gated.unpersist()
         finally:
             bars.unpersist()
