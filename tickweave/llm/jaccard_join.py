@@ -5,6 +5,11 @@ differ in at most k shingles agree entirely on at least one of k+1 parts, so a
 set's signatures are the hashes of what it has in each part, and similar sets
 share some. Sets are banded by size, since k follows from it. Where sharing a
 signature suggests a link, the two sets themselves are compared.
+
+Many copies of one text share signatures, and comparing all pairs of them would
+grow with their number's square. So they are first compared with the most
+central one, which links nearly all of them. Only those left in another
+component are then compared with the rest of their group.
 """
 
 from __future__ import annotations
@@ -26,7 +31,7 @@ SMALL = 18
 #: Parts for which a large set gives signatures. At the least similarity two sets agree on
 #: a part with a chance of over a third, so they miss each other once in ten million times.
 PARTS = 36
-#: Members of a signature up to which all pairs are compared; larger groups compare with central members.
+#: Members of a signature up to which all pairs are compared at once; larger groups begin with their central member.
 ALL_PAIRS = 4
 
 _MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -125,19 +130,22 @@ def _signature_rows(docs: DataFrame) -> DataFrame:
     return docs.select(utf8(F.col("text"))).mapInArrow(rows, "signature bigint, set_key bigint")
 
 
-def _candidates(docs: DataFrame) -> DataFrame:
-    """(a, b, shared): sets to compare, with the number of signatures that suggested it.
-
-    A signature's members are all compared with its most central one, which
-    shares the most signatures with others: of many edited copies that is the
-    text they come from, and so each finds its likest partner in time that
-    grows with the group, not its square. Small groups compare all pairs.
-    """
+def _shared_signatures(docs: DataFrame) -> DataFrame:
+    """(signature, set_key, members) of signatures that several sets share."""
     rows = stored(_signature_rows(docs), "signatures")
     several = rows.groupBy("signature").agg(F.min("set_key").alias("lo"), F.max("set_key").alias("hi")).where("lo != hi")
     members = stored(rows.join(several.select("signature"), "signature", "left_semi").distinct(), "shared-signatures")
     sizes = members.groupBy("signature").agg(F.count("*").alias("members"))
-    sized = members.join(sizes, "signature")
+    return stored(members.join(sizes, "signature"), "sized-signatures")
+
+
+def _candidates(sized: DataFrame) -> DataFrame:
+    """(a, b, shared): sets to compare first, with the number of signatures that suggested it.
+
+    Members of a large group are compared with its most central one, which
+    shares the most signatures with others: of many edited copies that is the
+    text they come from. Small groups compare all pairs.
+    """
     central = sized.groupBy("set_key").agg(F.sum("members").alias("weight"))
     few = sized.where(F.col("members") <= ALL_PAIRS).groupBy("signature").agg(F.sort_array(F.collect_list("set_key")).alias("keys"))
     pairs = few.select(F.explode("keys").alias("a"), "keys").select("a", F.explode("keys").alias("b")).where("a < b")
@@ -147,6 +155,21 @@ def _candidates(docs: DataFrame) -> DataFrame:
     return pairs.unionByName(stars).groupBy("a", "b").agg(F.count("*").alias("shared"))
 
 
+def _left_over(sized: DataFrame, names: DataFrame) -> DataFrame:
+    """(a, b): members of large groups that are in different components, and so may have a link not found yet.
+
+    One of the two is always outside the component that most of the group is in.
+    """
+    component = F.coalesce("component", "set_key").alias("component")
+    many = sized.where(F.col("members") > ALL_PAIRS).join(names, F.col("set_key") == F.col("node"), "left").select("signature", "set_key", component)
+    parts = many.groupBy("signature", "component").agg(F.count("*").alias("n"))
+    main = parts.groupBy("signature").agg(F.max(F.struct("n", "component")).alias("main"), F.count("*").alias("parts")).where(F.col("parts") > 1)
+    split = stored(many.join(main.select("signature", F.col("main.component").alias("most")), "signature"), "split-signatures")
+    outside = split.where(F.col("component") != F.col("most")).select("signature", F.col("set_key").alias("a"), F.col("component").alias("a_in"))
+    pairs = outside.join(split.withColumnRenamed("set_key", "b"), "signature").where(F.col("a_in") != F.col("component"))
+    return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+
+
 def _linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """The pairs whose sets are similar enough."""
 
@@ -186,7 +209,8 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     """
     own = stored(shingle_sets(docs), "shingle-sets")
     firsts = own.where(F.col("set_key").isNotNull()).groupBy("set_key").agg(F.min("doc_id").alias("doc_id"))
-    pairs = stored(_candidates(docs), "candidates")
+    sized = _shared_signatures(docs)
+    pairs = stored(_candidates(sized), "candidates")
     involved = pairs.select(F.col("a").alias("set_key")).unionByName(pairs.select(F.col("b").alias("set_key"))).distinct()
     sets = stored(_sets_of(docs, firsts.join(involved, "set_key")), "sets")
 
@@ -198,7 +222,9 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     name_a, name_b = (names.select(F.col("node").alias(c), F.col("component").alias(f"{c}_in")) for c in "ab")
     rest = pairs.join(name_a, "a", "left").join(name_b, "b", "left").where(~F.col("a_in").eqNullSafe(F.col("b_in")) | F.col("a_in").isNull())
     more = _linked(rest.select("a", "b").join(best, ["a", "b"], "left_anti"), sets)
-    names = components(links.unionByName(more))
+    links = stored(links.unionByName(more), "links-found")
+    names = components(links)
+    names = components(links.unionByName(_linked(_left_over(sized, names), sets)))
 
     named = own.join(names, F.col("set_key") == F.col("node"), "left").withColumn("_class", F.coalesce("component", "set_key"))
     least = named.where(F.col("_class").isNotNull()).groupBy(F.col("_class").alias("_of")).agg(F.min("doc_id").alias("least"))

@@ -25,8 +25,6 @@ LEAST_NEAR_WORDS = 4
 #: Where words part: at white space, and after each sign of Thai, Lao, Burmese, Khmer, Japanese and Chinese.
 _PARTS = SPACE + "|(?<=[\\u0E00-\\u0EFF\\u1000-\\u109F\\u1780-\\u17FF\\u3040-\\u30FF\\u3400-\\u9FFF\\uF900-\\uFAFF\\x{20000}-\\x{3FFFF}])(?=[^\\x20\\x09-\\x0D])"
 
-_MASK = (1 << 40) - 1
-
 
 def words_of(line: Column) -> Column:
     """The line's words; a blank line gives one empty word."""
@@ -51,36 +49,34 @@ def _half_keys(words: Column) -> Column:
 def _variants(words: Column) -> Column:
     """(key, deleted) of the whole line, deleted 0, and of the line without each word, deleted from 1.
 
-    A key sums the hashes of neighbouring words, so leaving a word out changes
-    three terms and all variants cost time in proportion to the line. Different
-    word orders can share a key; comparing the words settles that.
+    A key joins the hashes of the words at their places by exclusive or. Leaving
+    out a word moves those after it up one place, so a variant's key follows
+    from what each word gives before and after the move, added up from the
+    start. Sums over blocks of words keep that short in very long lines.
     """
 
-    def pair(a: Column, b: Column) -> Column:
-        return F.xxhash64(a, b).bitwiseAND(F.lit(_MASK))
+    def both(values: Column) -> Column:
+        return F.aggregate(values, F.lit(0).cast("long"), lambda s, x: s.bitwiseXOR(x))
 
-    def of(h: Column) -> Column:
-        n = F.size(h)
-        total = F.aggregate(
-            F.sequence(F.lit(0), n), F.lit(0).cast("long"), lambda s, i: s + pair(F.get(h, i - 1), F.get(h, i))
-        )
+    def of(line: Column) -> Column:
+        """``line``: places (from 1), each word's hash there and one place up."""
+        n = F.size(line)
+        step = F.ceil(F.sqrt(n)).cast("int")
+        moves = F.transform(line, lambda w: w["here"].bitwiseXOR(w["up"]))
+        blocks = F.transform(F.sequence(F.lit(0), (n - 1).cast("int"), step), lambda i: both(F.slice(moves, i + 1, step)))
+        sums = F.array(F.struct(moves.alias("moves"), blocks.alias("blocks"), both(line["up"]).alias("moved")))
 
-        def without(i: Column) -> Column:
-            here, left, right = F.get(h, i - 1), F.get(h, i - 2), F.get(h, i)
-            return -pair(left, here) - pair(here, right) + pair(left, right)
+        def without(s: Column, w: Column, i: Column) -> Column:
+            block = F.floor(i / step).cast("int")
+            before = both(F.slice(s["blocks"], 1, block)).bitwiseXOR(both(F.slice(s["moves"], block * step + 1, i - block * step)))
+            key = s["moved"].bitwiseXOR(before).bitwiseXOR(w["up"])
+            return F.struct(F.xxhash64(key, n - 1).alias("key"), (i + 1).alias("deleted"))
 
-        return F.transform(
-            F.array(total),
-            lambda t: F.transform(
-                F.sequence(F.lit(0), n),
-                lambda i: F.struct(
-                    F.xxhash64(t + F.when(i == 0, F.lit(0).cast("long")).otherwise(without(i)), n - F.when(i == 0, 0).otherwise(1)).alias("key"),
-                    i.alias("deleted"),
-                ),
-            ),
-        )[0]
+        less = F.get(F.transform(sums, lambda s: F.transform(line, lambda w, i: without(s, w, i))), F.lit(0))
+        return F.concat(F.array(F.struct(F.xxhash64(both(line["here"]), n).alias("key"), F.lit(0).alias("deleted"))), less)
 
-    return F.transform(F.array(F.transform(words, lambda w: F.xxhash64(w))), of)[0]
+    placed = F.transform(words, lambda w, i: F.struct(F.xxhash64(w, i).alias("here"), F.xxhash64(w, i - 1).alias("up")))
+    return F.get(F.transform(F.array(placed), of), F.lit(0))
 
 
 def within_one_word(a: Column, b: Column) -> Column:
@@ -160,11 +156,11 @@ def remove_repeated(docs: DataFrame) -> DataFrame:
     repeats passes unchanged, be its text null or empty. All columns stay;
     ``n_chars``, where present, follows the new text.
     """
-    removed = repeated_lines(docs).withColumnRenamed("doc_id", "_id")
-    joined = docs.join(removed, F.col("doc_id") == F.col("_id"), "left")
-    kept = F.filter(F.split("text", "\n"), lambda line, i: ~F.array_contains("removed", i))
-    text = F.when(F.col("removed").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n"))
-    out = joined.withColumn("text", text).where(F.col("removed").isNull() | F.col("text").rlike("[^\\x20\\x09-\\x0D]"))
-    if "n_chars" in docs.columns:
-        out = out.withColumn("n_chars", F.when(F.col("removed").isNull(), F.col("n_chars")).otherwise(F.length("text")))
-    return out.select(*docs.columns)
+    removed = repeated_lines(docs)
+    whole = docs.select("doc_id", F.struct("*").alias("doc")).join(removed, "doc_id", "left")
+    kept = F.array_join(F.filter(F.split("doc.text", "\n"), lambda line, i: ~F.array_contains("removed", i)), "\n")
+    same = F.col("removed").isNull()
+    changed = {"text": kept, "n_chars": F.length(kept)}
+    return whole.where(same | kept.rlike("[^\\x20\\x09-\\x0D]")).select(
+        *[F.when(same, F.col("doc")[c]).otherwise(changed.get(c, F.col("doc")[c])).alias(c) if c in changed else F.col("doc")[c].alias(c) for c in docs.columns]
+    )

@@ -1,12 +1,15 @@
 """Quality rules whose cut-offs follow the data.
 
 For every document a few measures of its text are taken. A quantile sketch per
-language and source summarizes each measure; sketches merge, so a source with
-few documents borrows its whole language's sketch. A document is rejected when
-a measure lies far beyond its group's median: by seven times the distance from
-the median to the quartile on the unsuspicious side, or by a least margin where
-the group hardly varies. Both stay among good documents as long as these are
-more than half of the group, however many of the others are alike.
+language and source summarizes each measure. Sketches merge, so a language's
+comes from those of its sources, and a source with few documents leans on it.
+
+What lies far beyond the median is suspicious: by seven times the distance from
+the median to the quartile on the other side, or by a least margin where a
+group hardly varies. Both stay among good documents as long as these are more
+than half of the group, however many of the others are alike. The limit itself
+is set by the group's values: halfway between the last one on the near side of
+that point and the first one beyond it. Where none lies beyond, none is rejected.
 """
 
 from __future__ import annotations
@@ -33,8 +36,10 @@ RULES = {
 }
 #: Furthest acceptable distance from the median, in distances to the unsuspicious quartile.
 REACH = 7
-#: Groups with fewer documents use the sketch of their language.
-LEAST_GROUP = 100
+#: Documents with which a group's own limit and its language's weigh the same.
+EVEN_GROUP = 100
+#: Ranks at which a sketch is read to find the values on either side of a point.
+RANKS = [i / 200 for i in range(201)]
 
 MEASURES = (
     "struct<n_words:bigint,word_chars:bigint,n_symbols:bigint,n_dup_lines:bigint,n_repeat_words:bigint,"
@@ -116,6 +121,22 @@ def _rates(m: Column) -> dict[str, Column]:
     }
 
 
+def _limit(sketch: Column, side: str, margin: float) -> Column:
+    """The furthest acceptable value that a sketch gives; null for one without values."""
+    filled = F.when(F.kll_sketch_get_n_double(sketch) > 0, sketch)
+    # The other side is the same on values with their sign turned.
+    sign = 1 if side == "high" else -1
+    values = F.transform(F.kll_sketch_get_quantile_double(filled, F.array(*map(F.lit, RANKS))), lambda v: sign * v)
+
+    def of(values: Column) -> Column:
+        clean, middle = F.get(values, F.lit(50 if side == "high" else 150)), F.get(values, F.lit(100))
+        far = middle + F.greatest(REACH * (middle - clean), F.lit(margin))
+        near = F.array_max(F.filter(values, lambda v: v <= far))
+        return (near + F.coalesce(F.array_min(F.filter(values, lambda v: v > far)), near)) / 2
+
+    return sign * F.get(F.transform(F.array(values), of), F.lit(0))
+
+
 def thresholds(rated: DataFrame) -> DataFrame:
     """One row per (lang, source) with the furthest acceptable value of every measure."""
     own = rated.groupBy("lang", "source").agg(
@@ -125,13 +146,11 @@ def thresholds(rated: DataFrame) -> DataFrame:
     own = stored(own, "quality-sketches")
     wide = own.groupBy("lang").agg(*[F.kll_merge_agg_double(r).alias(f"all_{r}") for r in RULES])
     both = own.join(wide.withColumnRenamed("lang", "all_lang"), F.col("lang").eqNullSafe(F.col("all_lang")))
+    weight = F.col("n") / (F.col("n") + EVEN_GROUP)
     limits = []
     for rule, (side, margin) in RULES.items():
-        sketch = F.when(F.col("n") >= LEAST_GROUP, F.col(rule)).otherwise(F.col(f"all_{rule}"))
-        filled = F.when(F.kll_sketch_get_n_double(sketch) > 0, sketch)
-        clean, middle = (F.kll_sketch_get_quantile_double(filled, F.lit(q)) for q in (0.25 if side == "high" else 0.75, 0.5))
-        reach = F.greatest(REACH * F.abs(middle - clean), F.lit(margin))
-        limits.append((middle + reach if side == "high" else middle - reach).alias(f"limit_{rule}"))
+        group, language = _limit(F.col(rule), side, margin), _limit(F.col(f"all_{rule}"), side, margin)
+        limits.append((weight * F.coalesce(group, language) + (1 - weight) * language).alias(f"limit_{rule}"))
     return both.select(F.col("lang").alias("limit_lang"), F.col("source").alias("limit_source"), *limits)
 
 
@@ -145,21 +164,17 @@ def judge(docs: DataFrame) -> DataFrame:
     The texts are measured twice, for the sketches and for the verdicts, which
     costs less than storing or shuffling them.
     """
-    m = F.col("_measures")
-    measured = docs.withColumn("_measures", measures(F.col("text")))
-    rated = measured.select("lang", "source", *[c.alias(r) for r, c in _rates(m).items()])
-    limits = thresholds(rated)
-    joined = measured.join(
-        limits,
-        F.col("lang").eqNullSafe(F.col("limit_lang")) & F.col("source").eqNullSafe(F.col("limit_source")),
-        "left",
-    )
+    whole = docs.select(F.struct("*").alias("doc"), "lang", "source", measures(F.col("text")).alias("m"))
+    m = F.col("m")
     rates = _rates(m)
+    # Written, so that Spark knows how small the limits are and sends them to the documents.
+    limits = stored(thresholds(whole.select("lang", "source", *[c.alias(r) for r, c in rates.items()])), "quality-limits")
+    same = F.col("lang").eqNullSafe(F.col("limit_lang")) & F.col("source").eqNullSafe(F.col("limit_source"))
     outside = F.lit(False)
     for rule, (side, _) in RULES.items():
         limit = F.col(f"limit_{rule}")
         beyond = rates[rule] > limit if side == "high" else rates[rule] < limit
         outside = outside | F.coalesce(beyond, F.lit(False))
     failed = (m["n_words"] < 10) | (100 * m["n_repeat_words"] > 20 * m["n_words"])
-    quality = F.struct(F.col("_measures.*"), failed.alias("base_failed"), (~failed & ~outside).alias("kept"))
-    return joined.withColumn("quality", quality).select(*[c for c in docs.columns if c != "quality"], "quality")
+    quality = F.struct("m.*", failed.alias("base_failed"), (~failed & ~outside).alias("kept"))
+    return whole.join(limits, same, "left").select(*[F.col("doc")[c].alias(c) for c in docs.columns if c != "quality"], quality.alias("quality"))
