@@ -19,18 +19,22 @@ LEAST_LIKENESS = 0.25
 
 
 def keep_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that fail the quality rules."""
+    """Drop documents that fail the quality rules, null and empty texts among them."""
     small_batches(spark)
-    return quality.judge(docs).where(F.col("quality.kept")).select(*docs.columns)
+    judged = quality.judge(docs.select(F.struct("*").alias("doc"), "text", "lang", "source"))
+    return judged.where("quality.kept").select("doc.*")
 
 
 def keep_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without a letter or in no known language, and set ``lang`` to what the text is in."""
+    """Drop documents without a letter or in no known language, and set ``lang`` to what the text is in.
+
+    Null and empty texts have no letter.
+    """
     small_batches(spark)
     profiles = language.learn_profiles(docs)
-    found = docs.withColumn("_found", language.identify(F.col("text"), profiles))
-    known = found.where((F.col("_found.lang") != language.UNKNOWN) & (F.col("_found.score") >= LEAST_LIKENESS))
-    return known.withColumn("lang", F.col("_found.lang")).select(*docs.columns)
+    found = docs.select(F.struct("*").alias("doc"), language.identify(F.col("text"), profiles).alias("found"))
+    known = found.where((F.col("found.lang") != language.UNKNOWN) & (F.col("found.score") >= LEAST_LIKENESS))
+    return known.select(*[F.col("found.lang") if c == "lang" else F.col("doc")[c].alias(c) for c in docs.columns])
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -39,13 +43,13 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def drop_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of near duplicates."""
+    """Keep one document of each group of near duplicates; null and empty texts are like no other and stay."""
     small_batches(spark)
     return jaccard_join.one_of_each(docs)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize the documents and place the pieces in sequences of 4096 tokens."""
+    """Tokenize the documents and place the pieces in sequences of 4096 tokens; a null or empty text is its end mark alone."""
     small_batches(spark)
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")) as f:
         definition = f.read()
