@@ -8,8 +8,9 @@ signature suggests a link, the two sets themselves are compared.
 
 Many copies of one text share signatures, and comparing all pairs of them would
 grow with their number's square. So they are first compared with the most
-central one, which links nearly all of them. Only those left in another
-component are then compared with the rest of their group.
+central one, which links nearly all of them. Groups that this leaves in several
+components are then compared whole, in blocks: what is shuffled grows with the
+number of blocks, and a task counts a block's common shingles in one product.
 """
 
 from __future__ import annotations
@@ -33,6 +34,9 @@ SMALL = 18
 PARTS = 36
 #: Members of a signature up to which all pairs are compared at once; larger groups begin with their central member.
 ALL_PAIRS = 4
+#: Sets in a block of a group that is compared whole, and shingles counted at a time.
+BLOCK = 256
+COUNTED = 16_384
 
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
@@ -155,19 +159,55 @@ def _candidates(sized: DataFrame) -> DataFrame:
     return pairs.unionByName(stars).groupBy("a", "b").agg(F.count("*").alias("shared"))
 
 
-def _left_over(sized: DataFrame, names: DataFrame) -> DataFrame:
-    """(a, b): members of large groups that are in different components, and so may have a link not found yet.
-
-    One of the two is always outside the component that most of the group is in.
+def cross_links(codes: list[np.ndarray], component: np.ndarray) -> list[tuple[int, int]]:
+    """One link, as places in ``codes``, for every two components that have similar sets."""
+    sizes = np.array([len(c) for c in codes])
+    owner = np.repeat(np.arange(len(codes)), sizes)
+    _, shingle, times = np.unique(np.concatenate(codes), return_inverse=True, return_counts=True)
+    # A shingle of one set alone is common to no two.
+    shared = times[shingle] > 1
+    _, shingle = np.unique(shingle[shared], return_inverse=True)
+    owner = owner[shared]
+    order = np.argsort(shingle, kind="stable")
+    shingle, owner = shingle[order], owner[order]
+    common = np.zeros((len(codes), len(codes)), np.float64)
+    for first in range(0, int(shingle[-1]) + 1 if len(shingle) else 0, COUNTED):
+        lo, hi = np.searchsorted(shingle, (first, first + COUNTED))
+        has = np.zeros((len(codes), COUNTED), np.float32)
+        has[owner[lo:hi], shingle[lo:hi] - first] = 1
+        common += has @ has.T
+    near = 100 * common >= LEAST * (sizes[:, None] + sizes[None, :] - common)
+    a, b = np.nonzero(np.triu(near & (component[:, None] != component[None, :]), 1))
+    found = {}
+    for x, y in zip(a.tolist(), b.tolist(), strict=True):
+        found.setdefault(frozenset((component[x], component[y])), (x, y))
+    return list(found.values())
+
+
+def _left_over(sized: DataFrame, names: DataFrame, sets: DataFrame) -> DataFrame:
+    """(a, b): links that join components, from large groups of a signature that lie in several.
+
+    Groups with members in common are taken as one, so that no two sets are compared once for each signature.
     """
     component = F.coalesce("component", "set_key").alias("component")
     many = sized.where(F.col("members") > ALL_PAIRS).join(names, F.col("set_key") == F.col("node"), "left").select("signature", "set_key", component)
-    parts = many.groupBy("signature", "component").agg(F.count("*").alias("n"))
-    main = parts.groupBy("signature").agg(F.max(F.struct("n", "component")).alias("main"), F.count("*").alias("parts")).where(F.col("parts") > 1)
-    split = stored(many.join(main.select("signature", F.col("main.component").alias("most")), "signature"), "split-signatures")
-    outside = split.where(F.col("component") != F.col("most")).select("signature", F.col("set_key").alias("a"), F.col("component").alias("a_in"))
-    pairs = outside.join(split.withColumnRenamed("set_key", "b"), "signature").where(F.col("a_in") != F.col("component"))
-    return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    split = many.groupBy("signature").agg(F.min("component").alias("lo"), F.max("component").alias("hi"), F.min("set_key").alias("b")).where("lo != hi")
+    ties = many.join(split, "signature").select(F.col("set_key").alias("a"), "b").where("a != b").distinct()
+    groups = components(ties).select(F.col("node").alias("set_key"), F.col("component").alias("group"))
+    blocks = groups.groupBy("group").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
+    placed = groups.join(blocks, "group").join(names, F.col("set_key") == F.col("node"), "left").select(
+        "group", "set_key", component, "blocks", F.pmod(F.xxhash64("set_key"), F.col("blocks")).alias("own")
+    )
+    met = placed.join(sets, "set_key").withColumn("other", F.explode(F.expr("sequence(0L, blocks - 1)")))
+    pairs = met.select("group", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "set_key", "component", "codes")
+
+    def compare(key, block):
+        keys = block["set_key"].to_numpy()
+        found = cross_links([np.frombuffer(c, np.uint64) for c in block["codes"].to_pylist()], block["component"].to_numpy())
+        ends = keys[np.array(found, np.int64).reshape(-1, 2)]
+        return pa.table({"a": ends[:, 0], "b": ends[:, 1]})
+
+    return pairs.groupBy("group", "i", "j").applyInArrow(compare, "a bigint, b bigint").distinct()
 
 
 def _linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -224,7 +264,7 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     more = _linked(rest.select("a", "b").join(best, ["a", "b"], "left_anti"), sets)
     links = stored(links.unionByName(more), "links-found")
     names = components(links)
-    names = components(links.unionByName(_linked(_left_over(sized, names), sets)))
+    names = components(links.unionByName(_left_over(sized, names, sets)))
 
     named = own.join(names, F.col("set_key") == F.col("node"), "left").withColumn("_class", F.coalesce("component", "set_key"))
     least = named.where(F.col("_class").isNotNull()).groupBy(F.col("_class").alias("_of")).agg(F.min("doc_id").alias("least"))
