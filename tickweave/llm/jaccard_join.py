@@ -9,8 +9,8 @@ signature suggests a link, the two sets themselves are compared.
 Many copies of one text share signatures, and comparing all pairs of them would
 grow with their number's square. So they are first compared with the most
 central one, which links nearly all of them. Groups that this leaves in several
-components are then compared whole, in blocks: what is shuffled grows with the
-number of blocks, and a task counts a block's common shingles in one product.
+components are then compared whole, in blocks: a set is sent once to each block
+that it may have a link in, where one product counts all common shingles.
 """
 
 from __future__ import annotations
@@ -187,19 +187,22 @@ def cross_links(codes: list[np.ndarray], component: np.ndarray) -> list[tuple[in
 def _left_over(sized: DataFrame, names: DataFrame, sets: DataFrame) -> DataFrame:
     """(a, b): links that join components, from large groups of a signature that lie in several.
 
-    Groups with members in common are taken as one, so that no two sets are compared once for each signature.
+    Sets move into rooms: those whose groups have the same first member share
+    one, and a crowd is spread over several. Rooms that share a signature are
+    compared once, whatever the number of signatures.
     """
     component = F.coalesce("component", "set_key").alias("component")
     many = sized.where(F.col("members") > ALL_PAIRS).join(names, F.col("set_key") == F.col("node"), "left").select("signature", "set_key", component)
-    split = many.groupBy("signature").agg(F.min("component").alias("lo"), F.max("component").alias("hi"), F.min("set_key").alias("b")).where("lo != hi")
-    ties = many.join(split, "signature").select(F.col("set_key").alias("a"), "b").where("a != b").distinct()
-    groups = components(ties).select(F.col("node").alias("set_key"), F.col("component").alias("group"))
-    blocks = groups.groupBy("group").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
-    placed = groups.join(blocks, "group").join(names, F.col("set_key") == F.col("node"), "left").select(
-        "group", "set_key", component, "blocks", F.pmod(F.xxhash64("set_key"), F.col("blocks")).alias("own")
-    )
-    met = placed.join(sets, "set_key").withColumn("other", F.explode(F.expr("sequence(0L, blocks - 1)")))
-    pairs = met.select("group", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "set_key", "component", "codes")
+    split = many.groupBy("signature").agg(F.min("component").alias("lo"), F.max("component").alias("hi"), F.min("set_key").alias("first")).where("lo != hi")
+    parted = stored(many.join(split.select("signature", "first"), "signature"), "split-signatures")
+    homes = parted.groupBy("set_key", "component").agg(F.min("first").alias("home"))
+    crowds = homes.groupBy("home").agg(F.ceil(F.count("*") / BLOCK).alias("rooms"))
+    room = F.xxhash64("home", F.pmod(F.xxhash64("set_key"), F.col("rooms"))).alias("room")
+    placed = stored(homes.join(crowds, "home").select("set_key", "component", room), "rooms")
+    at = parted.join(placed.select("set_key", "room"), "set_key").select("signature", "room").distinct()
+    met = at.withColumnRenamed("room", "i").join(at.withColumnRenamed("room", "j"), "signature").where("i <= j").select("i", "j").distinct()
+    sides = F.explode(F.array_distinct(F.array("i", "j"))).alias("room")
+    pairs = stored(met, "room-pairs").select("i", "j", sides).join(placed, "room").join(sets, "set_key").select("i", "j", "set_key", "component", "codes")
 
     def compare(key, block):
         keys = block["set_key"].to_numpy()
@@ -207,7 +210,7 @@ def _left_over(sized: DataFrame, names: DataFrame, sets: DataFrame) -> DataFrame
         ends = keys[np.array(found, np.int64).reshape(-1, 2)]
         return pa.table({"a": ends[:, 0], "b": ends[:, 1]})
 
-    return pairs.groupBy("group", "i", "j").applyInArrow(compare, "a bigint, b bigint").distinct()
+    return pairs.groupBy("i", "j").applyInArrow(compare, "a bigint, b bigint").distinct()
 
 
 def _linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
