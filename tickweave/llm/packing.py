@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import os
 from functools import lru_cache
+from struct import pack as pack_ids
 from unicodedata import is_normalized
 
 import numpy as np
@@ -24,7 +25,7 @@ from tickweave.llm.texts import Remembered, utf8
 CAPACITY = 4096
 #: Pieces of an average group: enough for full sequences, few enough for one task.
 GROUP_PIECES = 4000
-_MARKS = (b".", b",", b"!", b"?", b";", b":")
+_MARKS = b".,!?;:#$%&*|<>"
 
 
 def first_fit_decreasing(sizes: np.ndarray, capacity: int = CAPACITY) -> tuple[np.ndarray, np.ndarray]:
@@ -69,16 +70,19 @@ def _words(definition: str) -> Remembered:
     model, letters = tokenizer.model, _byte_letters()
 
     def ids(word: bytes) -> bytes:
-        # A closing mark after a letter is a token of its own.
-        if word[-1:] in _MARKS and word[-2:-1].isalpha():
-            return known[word[:-1]] + known[word[-1:]]
+        # Closing marks after a letter are split from it.
+        stem = word.rstrip(_MARKS)
+        if len(stem) < len(word) and stem.decode("utf-8", "replace").lower()[-1:].isalpha():
+            return known[stem] + known[word[len(stem) :]]
         text = word.decode("utf-8", "replace")
-        if word.isalpha() or text.lower().isalpha() and "\u03a3" not in text and is_normalized("NFC", text):
-            # Letters alone need no splitting: the vocabulary is asked directly.
+        # Letters alone need no splitting: the vocabulary is asked directly.
+        if word.isalpha():
+            found = [t.id for t in model.tokenize(text)]
+        elif text.lower().isalpha() and "\u03a3" not in text and is_normalized("NFC", text):
             found = [t.id for t in model.tokenize(text.lower().encode().decode("latin-1").translate(letters))]
         else:
             found = tokenizer.encode(text, add_special_tokens=False).ids
-        return np.array(found, "<u4").tobytes()
+        return pack_ids(f"<{len(found)}I", *found)
 
     known = Remembered(ids)
     return known
