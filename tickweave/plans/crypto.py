@@ -195,14 +195,18 @@ def attach_spot_existence(spark: SparkSession, root: str) -> DataFrame:
     return out.select("symbol", ms_to_ts(F.col("open_ms")).alias("open_time"), "spot_volume", "has_spot")
 
 
-def funding_history_ingest(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
-    """Typed funding rows, one per (symbol, funding second), merged into stored history (stored wins)."""
-    prepare(spark)
+def funding_events(spark: SparkSession, root: str) -> DataFrame:
+    """Landed funding rows, one per symbol and second (``funding_ms``)."""
     f = read_table(spark, root, "funding_rates").withColumn(
         "funding_ms", F.col("calc_time") - F.pmod(F.col("calc_time"), F.lit(1000))
     )
-    one = latest_per_key(f, ["symbol", "funding_ms"], "calc_time")
-    rows = one.select(
+    return latest_per_key(f, ["symbol", "funding_ms"], "calc_time")
+
+
+def funding_history_ingest(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Typed funding rows, one per (symbol, funding second), merged into stored history (stored wins)."""
+    prepare(spark)
+    rows = funding_events(spark, root).select(
         "symbol",
         ms_to_ts(F.col("funding_ms")).alias("funding_time"),
         F.col("funding_interval_hours").cast("int").alias("funding_interval_hours"),
