@@ -9,8 +9,10 @@ signature suggests a link, the two sets themselves are compared.
 Many copies of one text share signatures, and comparing all pairs of them would
 grow with their number's square. So they are first compared with the most
 central one, which links nearly all of them. Groups that this leaves in several
-components are then compared whole, in blocks: a set is sent once to each block
-that it may have a link in, where one product counts all common shingles.
+components are then compared whole, in blocks. Sketches go first: sets have no
+more shingles in common than the smaller counts of their buckets add up to. Only
+sets that may have a link by that are sent themselves, and one product counts
+all their common shingles.
 """
 
 from __future__ import annotations
@@ -37,6 +39,8 @@ ALL_PAIRS = 4
 #: Sets in a block of a group that is compared whole, and shingles counted at a time.
 BLOCK = 256
 COUNTED = 16_384
+#: Buckets of a sketch, which says how many of a set's shingles fall in each.
+BUCKETS = 256
 
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
@@ -159,6 +163,28 @@ def _candidates(sized: DataFrame) -> DataFrame:
     return pairs.unionByName(stars).groupBy("a", "b").agg(F.count("*").alias("shared"))
 
 
+def sketch(codes: np.ndarray) -> bytes:
+    """The set's number of shingles in each bucket, in the smallest integers that hold them."""
+    counts = np.bincount((codes % np.uint64(BUCKETS)).astype(np.int64), minlength=BUCKETS)
+    return counts.astype(np.min_scalar_type(counts.max())).tobytes()
+
+
+def may_link(sketches: list[bytes], component: np.ndarray) -> np.ndarray:
+    """Whether each set may be similar to one of another component, as far as sketches tell; never false for one that is."""
+    counts = np.stack([np.frombuffer(s, f"u{len(s) // BUCKETS}") for s in sketches])
+    sizes = counts.sum(1, dtype=np.int64)
+    found = np.zeros(len(sizes), bool)
+    for i, size in enumerate(sizes):
+        near = (component[i + 1 :] != component[i]) & (100 * sizes[i + 1 :] >= LEAST * size) & (100 * size >= LEAST * sizes[i + 1 :])
+        others = i + 1 + np.flatnonzero(near)
+        common = np.minimum(counts[i], counts[others]).sum(1, dtype=np.int64)
+        others = others[100 * common >= LEAST * (size + sizes[others] - common)]
+        if len(others):
+            found[i] = True
+            found[others] = True
+    return found
+
+
 def cross_links(codes: list[np.ndarray], component: np.ndarray) -> list[tuple[int, int]]:
     """One link, as places in ``codes``, for every two components that have similar sets."""
     sizes = np.array([len(c) for c in codes])
@@ -202,7 +228,14 @@ def _left_over(sized: DataFrame, names: DataFrame, sets: DataFrame) -> DataFrame
     at = parted.join(placed.select("set_key", "room"), "set_key").select("signature", "room").distinct()
     met = at.withColumnRenamed("room", "i").join(at.withColumnRenamed("room", "j"), "signature").where("i <= j").select("i", "j").distinct()
     sides = F.explode(F.array_distinct(F.array("i", "j"))).alias("room")
-    pairs = stored(met, "room-pairs").select("i", "j", sides).join(placed, "room").join(sets, "set_key").select("i", "j", "set_key", "component", "codes")
+    inside = stored(met, "room-pairs").select("i", "j", sides).join(placed, "room").select("i", "j", "set_key", "component")
+
+    def choose(key, block):
+        return block.drop_columns("sketch").filter(pa.array(may_link(block["sketch"].to_pylist(), block["component"].to_numpy())))
+
+    sketched = inside.join(sets.select("set_key", "sketch"), "set_key").select("i", "j", "set_key", "component", "sketch")
+    chosen = stored(sketched.groupBy("i", "j").applyInArrow(choose, inside.schema), "may-link")
+    pairs = chosen.join(sets.select("set_key", "codes"), "set_key")
 
     def compare(key, block):
         keys = block["set_key"].to_numpy()
@@ -233,14 +266,16 @@ def _linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
 
 
 def _sets_of(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    """(set_key, n, codes) of one document for each of the wanted keys."""
+    """(set_key, n, codes, sketch) of one document for each of the wanted keys."""
 
-    @F.arrow_udf("binary")
-    def codes(texts: pa.Array) -> pa.Array:
-        return pa.array([shingles(t).tobytes() for t in texts.to_pylist()], pa.binary())
+    @F.arrow_udf("struct<codes:binary,sketch:binary>")
+    def of(texts: pa.Array) -> pa.Array:
+        sets = [shingles(t) for t in texts.to_pylist()]
+        columns = [[s.tobytes() for s in sets], [sketch(s) for s in sets]]
+        return pa.StructArray.from_arrays([pa.array(c, pa.binary()) for c in columns], ["codes", "sketch"])
 
     texts = docs.select("doc_id", "text").join(wanted, "doc_id")
-    return texts.select("set_key", codes(utf8(F.col("text"))).alias("codes")).withColumn("n", F.octet_length("codes") / 8)
+    return texts.select("set_key", of(utf8(F.col("text"))).alias("s")).select("set_key", "s.*").withColumn("n", F.octet_length("codes") / 8)
 
 
 def similar_documents(docs: DataFrame) -> DataFrame:
