@@ -78,6 +78,18 @@ def test_restart_resumes_without_loss_or_double_rows(spark, tmp_path):
     assert second.select("open_time").distinct().count() == 5
 
 
+@pytest.mark.parametrize("job", [streams.live_bar_stream])
+def test_messages_may_lie_in_a_folder_of_files(spark, data_root, tmp_path, job):
+    landed = tmp_path / "landed"
+    landed.mkdir()
+    (landed / "crypto_bars.parquet").symlink_to(f"{data_root}/crypto_bars.parquet")
+    messages = spark.read.parquet(f"{data_root}/kline_messages.parquet")
+    messages.repartition(3).write.parquet(str(landed / "kline_messages.parquet"))
+    expected = job(spark, data_root).toPandas()
+    assert len(expected)
+    assert_same_rows(job(spark, str(landed)).toPandas(), expected)
+
+
 def test_replayed_batch_leaves_same_table(spark, tmp_path):
     t0 = 1_704_067_200_000
     rows = [(i, dt.datetime(2025, 1, 1), _message("AUSDT", t0 + i * 60_000)) for i in range(4)]

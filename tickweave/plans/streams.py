@@ -17,7 +17,7 @@ from tickweave.session import prepare, run_dir
 from tickweave.sinks.parquet import read_back
 from tickweave.streaming import klines as S
 
-# Landed message files in the data folder.
+# Landed message files in the data folder, or folders of such files.
 MESSAGES = "kline_messages*.parquet"
 LIVE_COLUMNS = [
     "symbol", "interval", "open_time", "close_time", "open", "high", "low", "close", "volume", "quote_volume",

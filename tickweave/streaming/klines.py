@@ -198,15 +198,16 @@ def run_available(
     trigger: dict | None = None,
 ) -> None:
     """Process the Parquet files landed in ``folder`` whose name matches
-    ``pattern``; a rerun resumes from ``checkpoint`` and only sees files
-    landed since. By default everything available is processed and the query
-    stops; pass ``trigger={"processingTime": "1 minute"}`` to keep it running.
+    ``pattern``, or that lie in folders with such names; a rerun resumes from
+    ``checkpoint`` and only sees files landed since. By default everything
+    available is processed and the query stops; pass
+    ``trigger={"processingTime": "1 minute"}`` to keep it running.
     """
-    schema = spark.read.option("pathGlobFilter", pattern).parquet(folder).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", pattern)
+    landed = f"{folder.rstrip('/')}/{pattern}"
+    reader = spark.readStream.schema(spark.read.parquet(landed).schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    stream = reader.parquet(folder)
+    stream = reader.parquet(landed)
     q = (
         stream.writeStream.foreachBatch(sink)
         .option("checkpointLocation", checkpoint)
