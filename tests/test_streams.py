@@ -78,7 +78,7 @@ def test_restart_resumes_without_loss_or_double_rows(spark, tmp_path):
     assert second.select("open_time").distinct().count() == 5
 
 
-@pytest.mark.parametrize("job", [streams.live_bar_stream])
+@pytest.mark.parametrize("job", [streams.stream_closed_bars, streams.live_bar_stream])
 def test_messages_may_lie_in_a_folder_of_files(spark, data_root, tmp_path, job):
     landed = tmp_path / "landed"
     landed.mkdir()
