@@ -252,6 +252,18 @@ def test_context_counts_do_not_depend_on_the_number_of_parts(docs, monkeypatch):
     assert all(abs(whole[i][0] - parted[i][0]) < 1e-3 * abs(whole[i][0]) for i in whole)
 
 
+def test_weights_learn_from_every_taught_word(docs, monkeypatch):
+    met, learn_weights = [], context_mixing.learn_weights
+
+    def learned(counted, tree):
+        met.append(sum(r["learned"][0] for r in counted.select("learned").collect()))
+        return learn_weights(counted, tree)
+
+    monkeypatch.setattr(context_mixing, "learn_weights", learned)
+    trained = context_mixing.score(docs, F.col("doc_id") != 8).first()["train_tokens"]
+    assert met == [trained]
+
+
 def test_nothing_to_score_or_to_learn_from(docs):
     assert context_mixing.score(docs.limit(0), F.lit(True)).count() == 0
     rows = by_id(context_mixing.score(docs, F.lit(False)), "n_known", "train_tokens", "base_score", "score")

@@ -4,13 +4,17 @@ A text is a row of lower-cased words and an end mark. Frequent words are leaves
 of a Huffman tree, and all other words share one more leaf, so a word is a
 short row of bits: left or right at each node. Several predictors say how
 often the path went right at this node after the same one or two words. Every
-context has counts of its own, dealt over as many parts as the texts need, and
-texts meet the counts of their contexts in a join. The predictions are added in the logistic domain
-with weights from a set chosen by how often each context was seen; the weights
-learn online, one small batch after another, and a table of past outcomes
+context has counts of its own, dealt over as many parts as the texts need. The
+predictions are added in the logistic domain with weights from a set chosen by
+how often each context was seen; the weights learn online from every word that
+is learned from, one small batch after another, and a table of past outcomes
 refines the result. The logarithms of all bits' probabilities add up to the
 text's score.
 
+A word's probability depends on the two words before it and on nothing else. So
+texts only ask for their distinct rows of three words, and the part that holds
+the counts answers with one number for each.
+
 A word outside the tree has its share of that leaf by its own count, and all
 words never met in learning are one word. These are the events of plain word
 frequencies, too, so the two scores compare.
@@ -19,8 +23,6 @@ frequencies, too, so the two scores compare.
 from __future__ import annotations
 
 import heapq
-import pickle
-import tempfile
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -39,10 +41,6 @@ FREQUENT = 100_000
 PART_KEYS = 2_000_000
 #: Distinct words that a task counts before it passes its counts on.
 COUNTED = 400_000
-#: Bytes of questions that a task holds in memory while it counts; it keeps more in a temporary file.
-HELD = 64 << 20
-#: Texts, about, that the few mixing weights are learned from; all counts cover every text.
-WEIGHT_TEXTS = 20_000
 #: Words per step of learning and of scoring, and the rate of learning.
 STEP = 8_000
 RATE = 0.05
@@ -57,14 +55,11 @@ _GATES = int(_LEVELS[-1] + 1) ** 2
 _BUCKETS = 33
 #: Predictions stay this far from certainty.
 _LEAST = np.float32(1e-6)
-#: A key holds the place of a word's leaf in its low bits and a hashed context in the others.
-_LEAF = np.uint64((1 << 20) - 1)
-
-
-def _mixed(x: np.ndarray) -> np.ndarray:
-    x = (x + np.uint64(1)) * np.uint64(0x9E3779B97F4A7C15)
-    x = (x ^ (x >> np.uint64(31))) * np.uint64(0xD6E8FEB86659FD93)
-    return x ^ (x >> np.uint64(32))
+#: A key holds the place of a word's leaf in its low bits, and the leaves of its context in the others.
+_BITS = np.uint64(17)
+_LEAF = np.uint64((1 << 17) - 1)
+#: Marks keys whose context is two words.
+_TWO = np.uint64(1 << 51)
 
 
 @dataclass
@@ -79,6 +74,7 @@ class Tree:
     share: np.ndarray  # per node: what part of all words goes right
     place: np.ndarray  # per leaf: its place from left to right, so that the leaves below a node are neighbours
     placed: np.ndarray  # the leaves from left to right
+    begins: np.ndarray  # per leaf: the share of all words in the leaves before it, in units of 2**-40
 
     @staticmethod
     def grow(words: list[bytes], weights: np.ndarray) -> Tree:
@@ -110,7 +106,9 @@ class Tree:
         order = np.argsort(owner, kind="stable")
         length = np.bincount(owner, minlength=n)
         leaves = {w: i for i, w in enumerate(words, 1)}
-        return Tree(leaves, np.cumsum(length) - length, length, node[order].astype(np.int32), right[order].astype(bool), share.astype(np.float32), place, np.argsort(place))
+        sums = np.cumsum(np.concatenate([[0.0], weights]))
+        begins = (sums / sums[-1] * 2.0**40).astype(np.uint64)
+        return Tree(leaves, np.cumsum(length) - length, length, node[order].astype(np.int32), right[order].astype(bool), share.astype(np.float32), place, np.argsort(place), begins)
 
     def paths(self, leaf: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """All bits of a row of leaves: which of the row each belongs to, its node and its value."""
@@ -130,12 +128,27 @@ class Tree:
         return np.concatenate(found) if found else np.zeros(0, np.int64), sizes, rare
 
     def contexts(self, leaf: np.ndarray) -> list[np.ndarray]:
-        """Hashes of the last word and of the last two, for every word in a row of whole texts."""
+        """The last word and the last two, for every word in a row of whole texts."""
         end = self.leaves.get(END, 0)
         last = np.concatenate([[end], leaf[:-1]]).astype(np.uint64)
         before = np.concatenate([[end], last[:-1]]).astype(np.uint64)
         before[last == end] = end  # a text knows nothing of the one before
-        return [_mixed(c) & ~_LEAF for c in (last, (before + np.uint64(1)) << np.uint64(20) | last)]
+        return [last << _BITS, _TWO | (last << _BITS | before) << _BITS]
+
+    def triples(self, leaf: np.ndarray) -> np.ndarray:
+        """The key of every word in a row of whole texts after the two words before it."""
+        return self.contexts(leaf)[1] | self.place[leaf].astype(np.uint64)
+
+    def part(self, last: np.ndarray, before: np.ndarray | int, parts: int) -> np.ndarray:
+        """Which of ``parts`` like shares of all words has those after two words; it never falls as keys rise."""
+        first = self.begins[last]
+        inside = (self.begins[last + 1] - first) * (self.begins[before] >> np.uint64(20)) >> np.uint64(20)
+        return ((first + inside) * np.uint64(parts) >> np.uint64(40)).astype(np.int64)
+
+
+def _pairs(triples: np.ndarray) -> np.ndarray:
+    """The same words' keys after the last word alone."""
+    return (triples & ~_TWO) >> np.uint64(34) << _BITS | triples & _LEAF
 
 
 def _ranges(start: np.ndarray, length: np.ndarray) -> np.ndarray:
@@ -207,25 +220,6 @@ class Seen:
         ends = np.cumsum(self.shared, dtype=np.int64)
         return ends - self.shared
 
-    def _by_depth(self) -> np.ndarray:
-        """The order of all sums from the root on: neighbouring keys share their first nodes, and so repeat sums."""
-        shared = self.shared.astype(np.int64)
-        return np.argsort(_ranges(np.zeros(len(shared), np.int64), shared).astype(np.uint8), kind="stable")
-
-    def packed(self) -> list[bytes]:
-        return [_packed(self.shared), _packed(self.own), _packed(self.sums[self._by_depth()])]
-
-    @staticmethod
-    def unpacked(parts: list[bytes]) -> Seen:
-        seen = Seen(*(_unpacked(b, t) for b, t in zip(parts, (np.uint8, np.float32, np.float32), strict=True)))
-        sums = np.empty_like(seen.sums)
-        sums[seen._by_depth()] = seen.sums
-        return Seen(seen.shared, seen.own, sums)
-
-    @staticmethod
-    def joined(several: list[Seen]) -> Seen:
-        return Seen(*(np.concatenate([getattr(s, c) for s in several]) for c in ("shared", "own", "sums")))
-
 
 def keys_of(tree: Tree, leaf: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct keys of a row of whole texts, ascending, and for both contexts of every word which key is its own."""
@@ -291,17 +285,18 @@ class Mixer:
                 counts.append((np.where(value > 0, went, here - went), here))
             yield word + at, node, value, counts
 
-    def learn(self, leaf: np.ndarray, where: np.ndarray, seen: Seen) -> None:
-        """One online pass; each word is predicted as if met once less."""
-        for _, node, value, counts in self.steps(leaf, where, seen):
+    def learn(self, leaf: np.ndarray, where: np.ndarray, seen: Seen, times: np.ndarray | None = None) -> None:
+        """One online pass; each word is predicted as if met once less, and counts as often as ``times`` says."""
+        for word, node, value, counts in self.steps(leaf, where, seen):
+            often = np.ones(len(word)) if times is None else times[word]
             x, gate, mixed = self.mix(node, counts, value)
-            error = value - 1 / (1 + np.exp(-mixed))
-            times = np.maximum(np.bincount(gate, minlength=_GATES), 100)
+            error = (value - 1 / (1 + np.exp(-mixed))) * often
+            met = np.maximum(np.bincount(gate, often, _GATES), 100)
             for i in range(len(x)):
-                self.weights[:, i] += RATE * np.bincount(gate, error * x[i], _GATES) / times
+                self.weights[:, i] += RATE * np.bincount(gate, error * x[i], _GATES) / met
             at = _bucket(gate, mixed)
-            self.refine[0] += np.bincount(at, value, _GATES * _BUCKETS).reshape(_GATES, _BUCKETS)
-            self.refine[1] += np.bincount(at, minlength=_GATES * _BUCKETS).reshape(_GATES, _BUCKETS)
+            self.refine[0] += np.bincount(at, value * often, _GATES * _BUCKETS).reshape(_GATES, _BUCKETS)
+            self.refine[1] += np.bincount(at, often, _GATES * _BUCKETS).reshape(_GATES, _BUCKETS)
 
     def scores(self, leaf: np.ndarray, where: np.ndarray, seen: Seen) -> np.ndarray:
         """log10 of each leaf's probability where it stands."""
@@ -341,10 +336,10 @@ def vocabulary(docs: DataFrame) -> DataFrame:
     return docs.select(utf8(F.col("text"))).mapInArrow(count, "word binary, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def read_texts(docs: DataFrame, learns: Column, weighs: Column, shared: Broadcast[Tree]) -> DataFrame:
+def read_texts(docs: DataFrame, learns: Column, shared: Broadcast[Tree]) -> DataFrame:
     """One row per batch of documents: the leaves of their words in a row, and what else their scores need.
 
-    ``taught`` and ``weighs`` hold a byte per document: whether its words count, and whether the weights learn from it.
+    ``taught`` holds a byte per document: whether its words are learned from.
     """
 
     def read(batches):
@@ -352,120 +347,166 @@ def read_texts(docs: DataFrame, learns: Column, weighs: Column, shared: Broadcas
         for i, batch in enumerate(batches):
             if not batch.num_rows:
                 continue
-            ids, texts, taught, weighs = batch.columns
+            ids, texts, taught = batch.columns
             listed = texts.to_pylist()
             leaf, sizes, rare = shared.value.read(listed)
             met = np.bincount(np.repeat(np.arange(len(listed)), sizes), leaf > 0, len(listed)).astype(np.int64)
             ends = np.concatenate([[0], np.cumsum(np.array(sizes, np.int64) - met)]).astype(np.int32)
             parts = [ids, pa.array([len(t) + 1 for t in listed], pa.int64()), pa.array(met), pa.ListArray.from_arrays(pa.array(ends), pa.array(rare, pa.binary()))]
             rows = pa.StructArray.from_arrays(parts, ["doc_id", "bytes", "met", "rare"])
-            blobs = [leaf.astype(np.int32), np.array(sizes, np.int32), *(np.array(c.to_pylist(), bool) for c in (taught, weighs))]
+            blobs = [leaf.astype(np.int32), np.array(sizes, np.int32), np.array(taught.to_pylist(), bool)]
             made = [pa.array([task + i]), pa.array([len(leaf)]), *(pa.array([_packed(b)], pa.binary()) for b in blobs), pa.ListArray.from_arrays(pa.array([0, len(listed)], pa.int32()), rows)]
-            yield pa.RecordBatch.from_arrays(made, ["chunk", "words", "leaf", "sizes", "taught", "weighs", "docs"])
+            yield pa.RecordBatch.from_arrays(made, ["chunk", "words", "leaf", "sizes", "taught", "docs"])
 
     doc_id = docs.schema["doc_id"].dataType.simpleString()
-    asked = docs.select("doc_id", utf8(F.col("text")), *[F.coalesce(c, F.lit(False)) for c in (learns, weighs)])
-    made = f"chunk bigint, words bigint, leaf binary, sizes binary, taught binary, weighs binary, docs array<struct<doc_id:{doc_id},bytes:bigint,met:bigint,rare:array<binary>>>"
+    asked = docs.select("doc_id", utf8(F.col("text")), F.coalesce(learns, F.lit(False)))
+    made = f"chunk bigint, words bigint, leaf binary, sizes binary, taught binary, docs array<struct<doc_id:{doc_id},bytes:bigint,met:bigint,rare:array<binary>>>"
     return stored(asked.mapInArrow(read, made), "read-texts")
 
 
-def meet_contexts(texts: DataFrame, shared: Broadcast[Tree]) -> DataFrame:
-    """The rows of :func:`read_texts`, without ``docs``, with the counts of all their contexts over the taught texts.
+def _steps(keys: np.ndarray) -> bytes:
+    """Ascending keys, packed by how much each adds to the one before."""
+    return _packed(np.diff(keys, prepend=np.uint64(0)))
+
+
+def _keys(steps: bytes) -> np.ndarray:
+    return np.cumsum(_unpacked(steps, np.uint64), dtype=np.uint64)
+
+
+class _Sum:
+    """Adds up keys and their times as they come, holding little more than the distinct ones."""
+
+    def __init__(self) -> None:
+        self.waiting, self.n = [(np.zeros(0, np.uint64), np.zeros(0))], 0
 
-    Each row asks for its distinct words in context and says how often it was
-    taught them. A part of all contexts adds that up and answers every row.
+    def add(self, keys: np.ndarray, times: np.ndarray) -> None:
+        self.waiting.append((keys, times))
+        self.n += len(keys)
+        if self.n > max(PART_KEYS, 2 * len(self.waiting[0][0])):
+            self.total()
+
+    def total(self) -> tuple[np.ndarray, np.ndarray]:
+        self.waiting, self.n = [_merged(*map(np.concatenate, zip(*self.waiting, strict=True)))], 0
+        return self.waiting[0]
+
+
+_ASKED = "part int, chunk bigint, keys binary, times binary"
+
+
+def ask(texts: DataFrame, shared: Broadcast[Tree], parts: int) -> DataFrame:
+    """(part, chunk, keys, times): the distinct rows of three words in each chunk of texts, and how often it teaches them.
+
+    Rows without a chunk hold the sums for two words. A frequent word's followers lie in
+    several parts, and each of these gets all sums for that word: there are no more of them than leaves.
     """
-    words = texts.agg(F.sum("words")).first()[0] or 0
-    parts = int(2 * words) // PART_KEYS + 1
 
-    def ask(batches):
+    def found(batches, key):
         for batch in batches:
             for chunk, *blobs in zip(*(c.to_pylist() for c in batch.columns), strict=True):
                 leaf, sizes, taught = (_unpacked(b, t) for b, t in zip(blobs, (np.int32, np.int32, bool), strict=True))
-                keys, where = keys_of(shared.value, leaf)
-                times = np.bincount(where.reshape(-1), np.tile(np.repeat(taught, sizes), 2), len(keys)).astype(np.uint32)
-                part = ((keys >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).view(np.int64)
-                ends = np.searchsorted(part, np.arange(parts + 1))
-                own = np.flatnonzero(ends[1:] > ends[:-1])
-                made = [pa.array(own, pa.int32()), pa.array(np.full(len(own), chunk))]
-                cut = [(ends[i], ends[i + 1]) for i in own]
-                made.append(pa.array([_packed(np.diff(keys[a:b], prepend=np.uint64(0))) for a, b in cut], pa.binary()))
-                made.append(pa.array([_packed(times[a:b]) for a, b in cut], pa.binary()))
-                yield pa.RecordBatch.from_arrays(made, ["part", "chunk", "keys", "times"])
-
-    def keys_in(steps: bytes) -> np.ndarray:
-        return np.cumsum(_unpacked(steps, np.uint64), dtype=np.uint64)
-
-    def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        waiting, n, questions = [(np.zeros(0, np.uint64), np.zeros(0))], 0, 0
-        with tempfile.SpooledTemporaryFile(HELD) as kept:
-            for batch in batches:
-                for part, chunk, keys, times in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                    pickle.dump((part, chunk, keys), kept)
-                    questions += 1
-                    waiting.append((keys_in(keys), _unpacked(times, np.uint32)))
-                    n += len(waiting[-1][0])
-                    if n > max(PART_KEYS, 2 * len(waiting[0][0])):
-                        waiting, n = [_merged(*map(np.concatenate, zip(*waiting, strict=True)))], 0
-            known, times = _merged(*map(np.concatenate, zip(*waiting, strict=True)))
-            waiting.clear()
-            seen = Seen.count(shared.value, known, times)
-            first = seen.first()
-            kept.seek(0)
-            for _ in range(questions):
-                part, chunk, keys = pickle.load(kept)
-                found = seen.of(np.searchsorted(known, keys_in(keys)), first).packed()
-                made = [pa.array([chunk]), pa.array([part], pa.int32()), *(pa.array([b], pa.binary()) for b in found)]
-                yield pa.RecordBatch.from_arrays(made, ["chunk", "part", "shared", "own", "sums"])
-
-    def join(asked: pa.Table, answers: pa.Table) -> pa.Table:
-        # Parts follow the order of keys, so their answers in a row are those to all keys of the texts.
-        answers = answers.sort_by("part")
-        for name in ("shared", "own", "sums"):
-            asked = asked.append_column(name, pa.array([answers[name].to_pylist()], pa.list_(pa.binary())))
-        return asked
-
-    rows = texts.select("chunk", "leaf", "sizes", "taught", "weighs")
-    asked = rows.select("chunk", "leaf", "sizes", "taught").mapInArrow(ask, "part int, chunk bigint, keys binary, times binary")
-    answers = asked.groupBy("part").applyInArrow(answer, "chunk bigint, part int, shared binary, own binary, sums binary")
-    made = "chunk bigint, leaf binary, sizes binary, taught binary, weighs binary, shared array<binary>, own array<binary>, sums array<binary>"
-    return stored(rows.groupBy("chunk").cogroup(answers.groupBy("chunk")).applyInArrow(join, made), "met-contexts")
-
-
-def _met(batch: pa.RecordBatch, tree: Tree):
-    """(chunk, leaves, sizes, weighs, keys of the words, counts of the keys) of each row of :func:`meet_contexts`."""
-    for i in range(batch.num_rows):
-        row = {name: batch.column(name)[i].as_py() for name in batch.schema.names}
-        leaf, sizes = (_unpacked(row[c], np.int32) for c in ("leaf", "sizes"))
-        _, where = keys_of(tree, leaf)
-        seen = Seen.joined([Seen.unpacked(parts) for parts in zip(row["shared"], row["own"], row["sums"], strict=True)])
-        yield row["chunk"], leaf, sizes, _unpacked(row["weighs"], bool), where, seen
-
-
-def learn_weights(met: DataFrame, tree: Broadcast[Tree]) -> tuple[np.ndarray, np.ndarray]:
-    """The weights and the refining table.
-
-    Every task passes over its own share of the texts that weigh, and the tasks' averages count.
+                yield chunk, *_merged(key(shared.value.triples(leaf)), np.repeat(taught, sizes))
+
+    def cut(part, chunk, keys, times):
+        """A batch with a row for each part; ``part`` never falls."""
+        starts = np.flatnonzero(np.diff(part, prepend=-1))
+        ends = np.append(starts[1:], len(part))
+        blobs = [[pack(v[a:b]) for a, b in zip(starts, ends, strict=True)] for pack, v in ((_steps, keys), (_packed, times.astype(np.uint32)))]
+        made = [pa.array(part[starts], pa.int32()), pa.array([chunk] * len(starts), pa.int64()), *(pa.array(b, pa.binary()) for b in blobs)]
+        return pa.RecordBatch.from_arrays(made, ["part", "chunk", "keys", "times"])
+
+    def threes(batches):
+        for chunk, keys, times in found(batches, lambda k: k):
+            last, before = (keys & ~_TWO) >> np.uint64(34), keys >> _BITS & _LEAF
+            yield cut(shared.value.part(last.astype(np.int64), before.astype(np.int64), parts), chunk, keys, times)
+
+    def twos(batches):
+        for _, keys, times in found(batches, _pairs):
+            yield cut(shared.value.part((keys >> _BITS).astype(np.int64), 0, parts), None, keys, times)
+
+    def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = _Sum()
+        for batch in batches:
+            for steps, times in zip(*(batch.column(c).to_pylist() for c in ("keys", "times")), strict=True):
+                sums.add(_keys(steps), _unpacked(times, np.uint32))
+        keys, times = sums.total()
+        last = (keys >> _BITS).astype(np.int64)
+        lowest, highest = shared.value.part(last, 0, parts), shared.value.part(last, len(shared.value.place) - 1, parts)
+        for part in range(int(lowest[0]), int(highest[-1]) + 1):
+            here = highest >= part
+            yield cut(np.full(here.sum(), part), None, keys[here], times[here])
+
+    rows = texts.select("chunk", "leaf", "sizes", "taught")
+    pairs = rows.mapInArrow(twos, _ASKED).groupBy("part").applyInArrow(spread, _ASKED)
+    return rows.mapInArrow(threes, _ASKED).unionByName(pairs)
+
+
+def count_contexts(asked: DataFrame, shared: Broadcast[Tree], parts: int) -> DataFrame:
+    """A row for each part of :func:`ask`: the questions of all chunks, the sums of all keys, and the weights learned from them.
+
+    ``learned`` holds the number of words, the weights times that number, and the refining table.
     """
 
-    def learn(batches):
-        own, n = Mixer.start(tree.value), 0
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums, chunks, questions = _Sum(), [], []
+        for batch in batches:
+            for _, chunk, steps, times in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                if chunk is not None:
+                    chunks.append(chunk)
+                    questions.append(steps)
+                sums.add(_keys(steps), _unpacked(times, np.uint32))
+        keys, times = sums.total()
+        mixer = Mixer.start(shared.value)
+        leaf, where = _places(mixer.tree, keys)
+        often = times[where[1]]
+        # In the order of keys like contexts would follow each other, and the weights lean to the last of them.
+        order = np.random.default_rng(len(keys)).permutation(np.flatnonzero(often))
+        mixer.learn(leaf[order], where[:, order], Seen.count(mixer.tree, keys, times), often[order])
+        n = often.sum()
+        learned = np.concatenate([[n], (mixer.weights * n).reshape(-1), mixer.refine.reshape(-1)])
+        made = [pa.array([chunks], pa.list_(pa.int64())), pa.array([questions], pa.list_(pa.binary()))]
+        made += [pa.array([b], pa.binary()) for b in (_steps(keys), _packed(times.astype(np.uint32)))]
+        yield pa.RecordBatch.from_arrays([*made, pa.array([learned.tolist()])], ["chunks", "questions", "keys", "times", "learned"])
+
+    made = "chunks array<bigint>, questions array<binary>, keys binary, times binary, learned array<double>"
+    return stored(asked.repartition(parts, "part").groupBy("part").applyInArrow(count, made), "counted-contexts")
+
+
+def _places(tree: Tree, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The leaves of all rows of three words among the keys, and where the keys of both their contexts are."""
+    first = int(np.searchsorted(keys, _TWO))
+    triples = keys[first:]
+    return tree.placed[(triples & _LEAF).astype(np.int64)], np.stack([np.searchsorted(keys, _pairs(triples)), np.arange(first, len(keys))])
+
+
+def learn_weights(counted: DataFrame, tree: Tree) -> tuple[np.ndarray, np.ndarray]:
+    """The weights and the refining table: the parts' averages, by their number of words."""
+    sums = counted.select(F.posexplode("learned").alias("at", "v")).groupBy("at").agg(F.sum("v").alias("v")).orderBy("at").collect()
+    start = Mixer.start(tree)
+    n, *rest = [r["v"] for r in sums] or [0.0]
+    if not n:
+        return start.weights, start.refine
+    weights, refine = np.split(np.array(rest), [start.weights.size])
+    return weights.reshape(start.weights.shape) / n, refine.reshape(start.refine.shape)
+
+
+def answer(counted: DataFrame, shared: Broadcast[Tree], learned: tuple[np.ndarray, np.ndarray]) -> DataFrame:
+    """(chunk, first, logs): log10 of the probabilities of a chunk's rows of three words, from key ``first`` on."""
+
+    def logs(batches):
+        mixer = Mixer(shared.value, *learned)
         for batch in batches:
-            for _, leaf, sizes, weighs, where, seen in _met(batch, own.tree):
-                some = np.repeat(weighs, sizes)
-                own.learn(leaf[some], where[:, some], seen)
-                n += int(some.sum())
-        if n:
-            values = [pa.array([float(n)]), pa.array([own.weights.tobytes()], pa.binary()), pa.array([own.refine.tobytes()], pa.binary())]
-            yield pa.RecordBatch.from_arrays(values, ["n", "weights", "refine"])
-
-    start = Mixer.start(tree.value)
-    weights, refine, n = np.zeros_like(start.weights), start.refine, 0.0
-    for row in met.mapInArrow(learn, "n double, weights binary, refine binary").collect():
-        n += row["n"]
-        weights = weights + np.frombuffer(row["weights"]).reshape(weights.shape) * row["n"]
-        refine = refine + np.frombuffer(row["refine"]).reshape(refine.shape)
-    return weights / n if n else start.weights, refine
+            for i in range(batch.num_rows):
+                chunks, questions, steps, often = (c[i].as_py() for c in batch.columns)
+                keys = _keys(steps)
+                leaf, where = _places(mixer.tree, keys)
+                found = mixer.scores(leaf, where, Seen.count(mixer.tree, keys, _unpacked(often, np.uint32))).astype(np.float32)
+                triples = keys[len(keys) - len(leaf) :]
+                for chunk, question in zip(chunks, questions, strict=True):
+                    own = _keys(question)
+                    made = [pa.array([chunk]), pa.array([int(own[0])]), pa.array([_packed(found[np.searchsorted(triples, own)])], pa.binary())]
+                    yield pa.RecordBatch.from_arrays(made, ["chunk", "first", "logs"])
+
+    return counted.select("chunks", "questions", "keys", "times").mapInArrow(logs, "chunk bigint, first bigint, logs binary")
 
 
 def score(docs: DataFrame, learns: Column) -> DataFrame:
@@ -488,25 +529,27 @@ def score(docs: DataFrame, learns: Column) -> DataFrame:
     weights = np.array([0.0, *(r["n"] + 0.5 for r in top)])
     weights[0] = mass - weights.sum()
     tree = spark.sparkContext.broadcast(Tree.grow([bytes(r["word"]) for r in top], weights))
-    every = max(taught.count() // WEIGHT_TEXTS, 1)
-    texts = read_texts(docs, learns, learns & (F.pmod(F.xxhash64("doc_id"), F.lit(every)) == 0), tree)
-    met = meet_contexts(texts, tree)
-    learned = learn_weights(met, tree)
+    texts = read_texts(docs, learns, tree)
+    words = texts.agg(F.sum("words")).first()[0] or 0
+    parts = int(2 * words) // PART_KEYS + 1
+    counted = count_contexts(ask(texts, tree, parts), tree, parts)
+    answers = answer(counted, tree, learn_weights(counted, tree.value))
     base = np.log10(weights / mass)
     in_rest = float(base[0])
     base[0] = 0.0
 
-    def add(batches):
-        mixer = Mixer(tree.value, *learned)
-        for batch in batches:
-            for chunk, leaf, sizes, _, where, seen in _met(batch, mixer.tree):
-                text = np.repeat(np.arange(len(sizes)), sizes)
-                sums = [np.bincount(text, v, len(sizes)) for v in (base[leaf], mixer.scores(leaf, where, seen))]
-                scores = pa.StructArray.from_arrays([pa.array(sizes, pa.int64()), *map(pa.array, sums)], ["tokens", "base", "mixed"])
-                made = [pa.array([chunk]), pa.ListArray.from_arrays(pa.array([0, len(sizes)], pa.int32()), scores)]
-                yield pa.RecordBatch.from_arrays(made, ["chunk", "scores"])
-
-    scores = met.mapInArrow(add, "chunk bigint, scores array<struct<tokens:bigint,base:double,mixed:double>>")
+    def add(asked: pa.Table, answers: pa.Table) -> pa.Table:
+        # The answers in the order of their keys are those to all distinct rows of three words.
+        logs = np.concatenate([_unpacked(b, np.float32) for b in answers.sort_by("first")["logs"].to_pylist()])
+        leaf, sizes = (_unpacked(asked[c][0].as_py(), np.int32) for c in ("leaf", "sizes"))
+        _, where = np.unique(tree.value.triples(leaf), return_inverse=True)
+        text = np.repeat(np.arange(len(sizes)), sizes)
+        sums = [np.bincount(text, v, len(sizes)) for v in (base[leaf], logs[where])]
+        scores = pa.StructArray.from_arrays([pa.array(sizes, pa.int64()), *map(pa.array, sums)], ["tokens", "base", "mixed"])
+        return pa.table([asked["chunk"], pa.ListArray.from_arrays(pa.array([0, len(sizes)], pa.int32()), scores)], ["chunk", "scores"])
+
+    asked = texts.select("chunk", "leaf", "sizes").groupBy("chunk")
+    scores = asked.cogroup(answers.groupBy("chunk")).applyInArrow(add, "chunk bigint, scores array<struct<tokens:bigint,base:double,mixed:double>>")
     each = texts.select("chunk", "docs").join(scores, "chunk").select("chunk", F.posexplode(F.arrays_zip("docs", "scores")).alias("at", "d"))
     rows = stored(each.select(F.struct("chunk", "at").alias("row"), "d.docs.*", "d.scores.*"), "text-scores")
     rest = (
