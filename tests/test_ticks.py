@@ -10,6 +10,7 @@ import pytest
 from tests.oracle import assert_same_rows, duck
 from tickweave.operators import orderflow as OF
 from tickweave.plans import reference_sql, ticks
+from tickweave.sources import ticks as tick_source
 
 
 @pytest.mark.parametrize(
@@ -89,3 +90,11 @@ def test_histogram_bins_cover_every_fill(spark):
     assert hist[hist.code == "A"][["bin", "n"]].values.tolist() == [[1, 1], [2, 3]]
     assert hist[hist.code == "B"][["bin", "n"]].values.tolist() == [[1, 2]]
     assert pd.isna(hist[hist.code == "A"].code_std.iloc[0]) is False
+
+
+def test_more_trades_are_dealt_to_more_tasks(spark, data_root, monkeypatch):
+    raw = ticks.raw_trades(spark, data_root)
+    monkeypatch.setattr(tick_source, "TASK_ROWS", 300)
+    normalized = tick_source.normalize_trades(raw)
+    assert normalized.rdd.getNumPartitions() == raw.count() // 300 + 1
+    assert normalized.count() == raw.select("trade_id").distinct().count()
