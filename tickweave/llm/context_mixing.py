@@ -404,7 +404,11 @@ def ask(texts: DataFrame, shared: Broadcast[Tree], parts: int) -> DataFrame:
         for batch in batches:
             for chunk, *blobs in zip(*(c.to_pylist() for c in batch.columns), strict=True):
                 leaf, sizes, taught = (_unpacked(b, t) for b, t in zip(blobs, (np.int32, np.int32, bool), strict=True))
-                yield chunk, *_merged(key(shared.value.triples(leaf)), np.repeat(taught, sizes))
+                # Sorted with a last bit that tells whether the word is learned from.
+                marked = np.sort(key(shared.value.triples(leaf)) << np.uint64(1) | np.repeat(taught, sizes).astype(np.uint64))
+                keys = marked >> np.uint64(1)
+                starts = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
+                yield chunk, keys[starts], np.add.reduceat(marked & np.uint64(1), starts)
 
     def cut(part, chunk, keys, times):
         """A batch with a row for each part; ``part`` never falls."""
@@ -441,15 +445,15 @@ def ask(texts: DataFrame, shared: Broadcast[Tree], parts: int) -> DataFrame:
 
 
 def count_contexts(asked: DataFrame, shared: Broadcast[Tree], parts: int) -> DataFrame:
-    """A row for each part of :func:`ask`: the questions of all chunks, the sums of all keys, and the weights learned from them.
+    """A row for each part of :func:`ask`: the places of what each chunk asks for, the sums of all keys, and the weights learned from them.
 
     ``learned`` holds the number of words, the weights times that number, and the refining table.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums, chunks, questions = _Sum(), [], []
+        sums, chunks, questions, part = _Sum(), [], [], 0
         for batch in batches:
-            for _, chunk, steps, times in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+            for part, chunk, steps, times in zip(*(c.to_pylist() for c in batch.columns), strict=True):
                 if chunk is not None:
                     chunks.append(chunk)
                     questions.append(steps)
@@ -463,11 +467,13 @@ def count_contexts(asked: DataFrame, shared: Broadcast[Tree], parts: int) -> Dat
         mixer.learn(leaf[order], where[:, order], Seen.count(mixer.tree, keys, times), often[order])
         n = often.sum()
         learned = np.concatenate([[n], (mixer.weights * n).reshape(-1), mixer.refine.reshape(-1)])
-        made = [pa.array([chunks], pa.list_(pa.int64())), pa.array([questions], pa.list_(pa.binary()))]
+        triples = keys[len(keys) - len(leaf) :]
+        places = [_packed(np.diff(np.searchsorted(triples, _keys(q)), prepend=0).astype(np.uint32)) for q in questions]
+        made = [pa.array([part], pa.int32()), pa.array([chunks], pa.list_(pa.int64())), pa.array([places], pa.list_(pa.binary()))]
         made += [pa.array([b], pa.binary()) for b in (_steps(keys), _packed(times.astype(np.uint32)))]
-        yield pa.RecordBatch.from_arrays([*made, pa.array([learned.tolist()])], ["chunks", "questions", "keys", "times", "learned"])
+        yield pa.RecordBatch.from_arrays([*made, pa.array([learned.tolist()])], ["part", "chunks", "places", "keys", "times", "learned"])
 
-    made = "chunks array<bigint>, questions array<binary>, keys binary, times binary, learned array<double>"
+    made = "part int, chunks array<bigint>, places array<binary>, keys binary, times binary, learned array<double>"
     return stored(asked.repartition(parts, "part").groupBy("part").applyInArrow(count, made), "counted-contexts")
 
 
@@ -490,23 +496,21 @@ def learn_weights(counted: DataFrame, tree: Tree) -> tuple[np.ndarray, np.ndarra
 
 
 def answer(counted: DataFrame, shared: Broadcast[Tree], learned: tuple[np.ndarray, np.ndarray]) -> DataFrame:
-    """(chunk, first, logs): log10 of the probabilities of a chunk's rows of three words, from key ``first`` on."""
+    """(chunk, part, logs): log10 of the probabilities of those of a chunk's rows of three words that lie in the part."""
 
-    def logs(batches):
+    def score_parts(batches):
         mixer = Mixer(shared.value, *learned)
         for batch in batches:
             for i in range(batch.num_rows):
-                chunks, questions, steps, often = (c[i].as_py() for c in batch.columns)
+                part, chunks, places, steps, often = (c[i].as_py() for c in batch.columns)
                 keys = _keys(steps)
                 leaf, where = _places(mixer.tree, keys)
                 found = mixer.scores(leaf, where, Seen.count(mixer.tree, keys, _unpacked(often, np.uint32))).astype(np.float32)
-                triples = keys[len(keys) - len(leaf) :]
-                for chunk, question in zip(chunks, questions, strict=True):
-                    own = _keys(question)
-                    made = [pa.array([chunk]), pa.array([int(own[0])]), pa.array([_packed(found[np.searchsorted(triples, own)])], pa.binary())]
-                    yield pa.RecordBatch.from_arrays(made, ["chunk", "first", "logs"])
+                for chunk, own in zip(chunks, places, strict=True):
+                    logs = found[np.cumsum(_unpacked(own, np.uint32), dtype=np.int64)]
+                    yield pa.RecordBatch.from_arrays([pa.array([chunk]), pa.array([part], pa.int32()), pa.array([_packed(logs)], pa.binary())], ["chunk", "part", "logs"])
 
-    return counted.select("chunks", "questions", "keys", "times").mapInArrow(logs, "chunk bigint, first bigint, logs binary")
+    return counted.select("part", "chunks", "places", "keys", "times").mapInArrow(score_parts, "chunk bigint, part int, logs binary")
 
 
 def score(docs: DataFrame, learns: Column) -> DataFrame:
@@ -539,8 +543,8 @@ def score(docs: DataFrame, learns: Column) -> DataFrame:
     base[0] = 0.0
 
     def add(asked: pa.Table, answers: pa.Table) -> pa.Table:
-        # The answers in the order of their keys are those to all distinct rows of three words.
-        logs = np.concatenate([_unpacked(b, np.float32) for b in answers.sort_by("first")["logs"].to_pylist()])
+        # Parts follow the order of keys, so their answers in a row are those to all distinct rows of three words.
+        logs = np.concatenate([_unpacked(b, np.float32) for b in answers.sort_by("part")["logs"].to_pylist()])
         leaf, sizes = (_unpacked(asked[c][0].as_py(), np.int32) for c in ("leaf", "sizes"))
         _, where = np.unique(tree.value.triples(leaf), return_inverse=True)
         text = np.repeat(np.arange(len(sizes)), sizes)
@@ -550,10 +554,13 @@ def score(docs: DataFrame, learns: Column) -> DataFrame:
 
     asked = texts.select("chunk", "leaf", "sizes").groupBy("chunk")
     scores = asked.cogroup(answers.groupBy("chunk")).applyInArrow(add, "chunk bigint, scores array<struct<tokens:bigint,base:double,mixed:double>>")
-    each = texts.select("chunk", "docs").join(scores, "chunk").select("chunk", F.posexplode(F.arrays_zip("docs", "scores")).alias("at", "d"))
+    # Rare words stay out of the rows that are shuffled and stored with the scores.
+    light = F.transform("docs", lambda d: F.struct(*[d[c].alias(c) for c in ("doc_id", "bytes", "met")])).alias("docs")
+    each = texts.select("chunk", light).join(scores, "chunk").select("chunk", F.posexplode(F.arrays_zip("docs", "scores")).alias("at", "d"))
     rows = stored(each.select(F.struct("chunk", "at").alias("row"), "d.docs.*", "d.scores.*"), "text-scores")
     rest = (
-        rows.select("row", F.explode("rare").alias("word"))
+        texts.select("chunk", F.posexplode("docs.rare").alias("at", "words"))
+        .select(F.struct("chunk", "at").alias("row"), F.explode("words").alias("word"))
         .join(known, "word", "left")
         .groupBy("row")
         .agg(F.count("n").alias("more_met"), F.sum(F.log10((F.coalesce("n", F.lit(0)) + 0.5) / F.lit(mass))).alias("more"), F.count("*").alias("rest"))
