@@ -172,6 +172,22 @@ def test_similar_documents_match_brute_force(spark, texts):
     assert got == {i: (len(s), name[i]) for i, s in enumerate(sets)}
 
 
+def test_a_common_passage_brings_no_texts_together(spark, monkeypatch):
+    kept, stored = {}, jaccard_join.stored
+
+    def counted(df, name):
+        out = stored(df, name)
+        kept[name] = out.count()
+        return out
+
+    monkeypatch.setattr(jaccard_join, "stored", counted)
+    passage = prose(70, 60)
+    table = spark.createDataFrame([(i, f"{passage} {prose(100 + i, 60)}") for i in range(60)], "doc_id bigint, text string").repartition(4)
+    got = by_id(jaccard_join.similar_documents(table), "component_id")
+    assert got == {i: (i,) for i in range(60)}
+    assert kept["sized-signatures"] > 60 and kept["rooms"] == 0
+
+
 def test_repeated_lines_match_brute_force(spark):
     line = "ka lo mi ne ru si kata lota mita neta ruta"
     texts = [

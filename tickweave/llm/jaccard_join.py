@@ -8,11 +8,12 @@ signature suggests a link, the two sets themselves are compared.
 
 Many copies of one text share signatures, and comparing all pairs of them would
 grow with their number's square. So they are first compared with the most
-central one, which links nearly all of them. Groups that this leaves in several
-components are then compared whole, in blocks. Sketches go first: sets have no
-more shingles in common than the smaller counts of their buckets add up to. Only
-sets that may have a link by that are sent themselves, and one product counts
-all their common shingles.
+central one, which links nearly all of them. Of the groups that this leaves in
+several components, those sets are compared in blocks that share one of their
+rarest shingles: a passage that stands in many texts brings no two together.
+Sketches go first: sets have no more shingles in common than the smaller counts
+of their buckets add up to. Only sets that may have a link by that are sent
+themselves, and one product counts all their common shingles.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickweave.llm.components import components
@@ -140,11 +141,10 @@ def _signature_rows(docs: DataFrame) -> DataFrame:
 
 def _shared_signatures(docs: DataFrame) -> DataFrame:
     """(signature, set_key, members) of signatures that several sets share."""
-    rows = stored(_signature_rows(docs), "signatures")
-    several = rows.groupBy("signature").agg(F.min("set_key").alias("lo"), F.max("set_key").alias("hi")).where("lo != hi")
-    members = stored(rows.join(several.select("signature"), "signature", "left_semi").distinct(), "shared-signatures")
-    sizes = members.groupBy("signature").agg(F.count("*").alias("members"))
-    return stored(members.join(sizes, "signature"), "sized-signatures")
+    whole = Window.partitionBy("signature")
+    rows = _signature_rows(docs).select("*", F.min("set_key").over(whole).alias("lo"), F.max("set_key").over(whole).alias("hi"))
+    members = rows.where("lo != hi").select("signature", "set_key").distinct()
+    return stored(members.select("*", F.count("*").over(whole).alias("members")), "sized-signatures")
 
 
 def _candidates(sized: DataFrame) -> DataFrame:
@@ -154,12 +154,11 @@ def _candidates(sized: DataFrame) -> DataFrame:
     shares the most signatures with others: of many edited copies that is the
     text they come from. Small groups compare all pairs.
     """
-    central = sized.groupBy("set_key").agg(F.sum("members").alias("weight"))
     few = sized.where(F.col("members") <= ALL_PAIRS).groupBy("signature").agg(F.sort_array(F.collect_list("set_key")).alias("keys"))
     pairs = few.select(F.explode("keys").alias("a"), "keys").select("a", F.explode("keys").alias("b")).where("a < b")
-    many = sized.where(F.col("members") > ALL_PAIRS).join(central, "set_key")
-    centre = many.groupBy("signature").agg(F.max(F.struct("weight", "set_key")).alias("c"))
-    stars = many.join(centre, "signature").select(F.least("set_key", "c.set_key").alias("a"), F.greatest("set_key", "c.set_key").alias("b")).where("a < b")
+    weighted = sized.withColumn("weight", F.sum("members").over(Window.partitionBy("set_key"))).where(F.col("members") > ALL_PAIRS)
+    centre = F.max(F.struct("weight", "set_key")).over(Window.partitionBy("signature")).alias("c")
+    stars = weighted.select("set_key", centre).select(F.least("set_key", "c.set_key").alias("a"), F.greatest("set_key", "c.set_key").alias("b")).where("a < b")
     return pairs.unionByName(stars).groupBy("a", "b").agg(F.count("*").alias("shared"))
 
 
@@ -210,23 +209,55 @@ def cross_links(codes: list[np.ndarray], component: np.ndarray) -> list[tuple[in
     return list(found.values())
 
 
+def _in_several(rows: DataFrame, group: str) -> DataFrame:
+    """The rows of groups that lie in several components, with the group's first member and its size."""
+    whole = Window.partitionBy(group)
+    ends = [F.min("component").over(whole).alias("lo"), F.max("component").over(whole).alias("hi")]
+    return rows.select("*", *ends, F.min("set_key").over(whole).alias("first"), F.count("*").over(whole).alias("holders")).where("lo != hi").drop("lo", "hi")
+
+
+def _rare_shingles(sets: DataFrame) -> DataFrame:
+    """(shingle, set_key, component, first): any two similar sets of different components share one of these shingles.
+
+    What such sets have in common stands in several components, and is at least
+    ``LEAST`` hundredths of each. So when a set's shingles of that kind are put in
+    one order for all sets, the first one in common comes before so many others.
+    The rarest go first, which keeps groups small.
+    """
+
+    def rows(batches):
+        for batch in batches:
+            codes = [np.frombuffer(c, np.uint64) for c in batch["codes"].to_pylist()]
+            if codes:
+                sizes = np.array([len(c) for c in codes])
+                columns = [np.repeat(c, sizes) for c in (batch["set_key"].to_numpy(), batch["component"].to_numpy(), -(-LEAST * sizes // 100))]
+                yield pa.RecordBatch.from_arrays([_signed(np.concatenate(codes)), *map(pa.array, columns)], ["shingle", "set_key", "component", "least"])
+
+    every = sets.select("set_key", "component", "codes").mapInArrow(rows, "shingle bigint, set_key bigint, component bigint, least bigint")
+    own = Window.partitionBy("set_key")
+    place = F.row_number().over(own.orderBy("holders", "shingle")).alias("place")
+    ranked = _in_several(every, "shingle").select("shingle", "set_key", "component", "least", place, F.count("*").over(own).alias("shared"))
+    rarest = ranked.where(F.col("place") <= F.col("shared") - F.col("least") + 1).select("shingle", "set_key", "component")
+    return _in_several(rarest, "shingle").drop("holders")
+
+
 def _left_over(sized: DataFrame, names: DataFrame, sets: DataFrame) -> DataFrame:
     """(a, b): links that join components, from large groups of a signature that lie in several.
 
-    Sets move into rooms: those whose groups have the same first member share
-    one, and a crowd is spread over several. Rooms that share a signature are
-    compared once, whatever the number of signatures.
+    Sets move into rooms: those whose rare shingles have the same first holder
+    share one, and a crowd is spread over several. Rooms that share a rare
+    shingle are compared once, whatever the number of shingles.
     """
     component = F.coalesce("component", "set_key").alias("component")
     many = sized.where(F.col("members") > ALL_PAIRS).join(names, F.col("set_key") == F.col("node"), "left").select("signature", "set_key", component)
-    split = many.groupBy("signature").agg(F.min("component").alias("lo"), F.max("component").alias("hi"), F.min("set_key").alias("first")).where("lo != hi")
-    parted = stored(many.join(split.select("signature", "first"), "signature"), "split-signatures")
+    split = _in_several(many, "signature").select("set_key", "component").distinct()
+    parted = stored(_rare_shingles(split.join(sets.select("set_key", "codes"), "set_key")), "rare-shingles")
     homes = parted.groupBy("set_key", "component").agg(F.min("first").alias("home"))
     crowds = homes.groupBy("home").agg(F.ceil(F.count("*") / BLOCK).alias("rooms"))
     room = F.xxhash64("home", F.pmod(F.xxhash64("set_key"), F.col("rooms"))).alias("room")
     placed = stored(homes.join(crowds, "home").select("set_key", "component", room), "rooms")
-    at = parted.join(placed.select("set_key", "room"), "set_key").select("signature", "room").distinct()
-    met = at.withColumnRenamed("room", "i").join(at.withColumnRenamed("room", "j"), "signature").where("i <= j").select("i", "j").distinct()
+    at = parted.join(placed.select("set_key", "room"), "set_key").select("shingle", "room").distinct()
+    met = at.withColumnRenamed("room", "i").join(at.withColumnRenamed("room", "j"), "shingle").where("i <= j").select("i", "j").distinct()
     sides = F.explode(F.array_distinct(F.array("i", "j"))).alias("room")
     inside = stored(met, "room-pairs").select("i", "j", sides).join(placed, "room").select("i", "j", "set_key", "component")
 
