@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 import numpy as np
+import pyarrow as pa
 import tiktoken
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -237,6 +238,18 @@ def test_lines_without_blanks_repeat_but_for_a_sign(spark):
     assert by_id(line_dedup.repeated_lines(table), "removed") == {1: ([0],), 3: ([1],), 5: ([0],)}
 
 
+def test_whole_batches_of_texts_split_into_the_words_and_leaves_of_each():
+    # Made up for this test: blanks of all kinds, and control signs that are none.
+    texts = ["", " \t", "Ka lo", "  KA\x0bmi\x0c\r\nÄ lo ", "ne\x1cne \x85 rare", "\n"]
+    words, sizes = context_mixing.split_words(pa.array(texts))
+    want = [[*t.encode().lower().split(), context_mixing.END] for t in texts]
+    assert words.to_pylist() == sum(want, []) and sizes.tolist() == [len(w) for w in want]
+    tree = _small_tree()
+    leaves = [tree.leaves.get(w, 0) for w in words.to_pylist()]
+    assert tree.read(words).tolist() == leaves
+    assert [tree.read(words.slice(i, 1)).tolist() for i in range(len(words))] == [[leaf] for leaf in leaves]
+
+
 def test_word_probabilities_sum_to_one_in_any_context():
     tree, rng = _small_tree(), np.random.default_rng(5)
     mixer, taught = context_mixing.Mixer.start(tree), rng.integers(0, 6, 2000)

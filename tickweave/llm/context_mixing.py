@@ -23,24 +23,24 @@ frequencies, too, so the two scores compare.
 from __future__ import annotations
 
 import heapq
-from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast, TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickweave.llm.texts import frequent, stored, utf8
+from tickweave.llm.texts import frequent, stored
 
 #: Most words in the tree, and so the bound on what is broadcast with it.
 FREQUENT = 100_000
 #: Words in context, about, whose counts make one part: there are more parts for more text.
 PART_KEYS = 2_000_000
-#: Distinct words that a task counts before it passes its counts on.
-COUNTED = 400_000
 #: Words per step of learning and of scoring, and the rate of learning.
 STEP = 8_000
 RATE = 0.05
@@ -50,7 +50,7 @@ END = b"\n"
 #: Weight of the shorter context's prediction, in occurrences, within the longer one's.
 PRIOR = 2.0
 #: How often a context was seen, in steps: these choose the weights.
-_LEVELS = np.searchsorted([1, 2, 4, 10, 30, 100], np.arange(256), "right").astype(np.int32)
+_LEVELS = np.searchsorted([1, 2, 4, 10, 30, 100], np.arange(256), "right")
 _GATES = int(_LEVELS[-1] + 1) ** 2
 _BUCKETS = 33
 #: Predictions stay this far from certainty.
@@ -62,6 +62,17 @@ _LEAF = np.uint64((1 << 17) - 1)
 _TWO = np.uint64(1 << 51)
 
 
+def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The lower-cased words of all texts in a row, each text's end mark included, and how many each text has."""
+    split = pc.ascii_split_whitespace(pc.ascii_lower(texts))
+    words = split.flatten().cast(pa.binary())
+    # Blanks around a text leave empty words there.
+    kept = np.flatnonzero(pc.binary_length(words))
+    ends = np.searchsorted(kept, split.offsets.to_numpy()[1:])
+    row = np.insert(kept, ends, len(words))
+    return pa.concat_arrays([words, pa.array([END], pa.binary())]).take(pa.array(row)), np.diff(ends, prepend=0) + 1
+
+
 @dataclass
 class Tree:
     """Leaves of words, leaf 0 for the rest, and every leaf's path from the root: its nodes and whether it goes right there."""
@@ -116,16 +127,23 @@ class Tree:
         at = np.arange(n.sum()) + np.repeat(self.start[leaf] - np.cumsum(n) + n, n)
         return np.repeat(np.arange(len(leaf)), n), self.node[at], self.right[at].astype(np.float32)
 
-    def read(self, texts: list[bytes]) -> tuple[np.ndarray, list[int], list[bytes]]:
-        """Leaves of all words of all texts in a row, the number of words of each text, and the words in leaf 0."""
-        found, sizes, rare, leaf_of = [], [], [], self.leaves.get
-        for text in texts:
-            words = [*text.lower().split(), END]
-            leaves = [leaf_of(w, 0) for w in words]
-            found.append(np.array(leaves, np.int64))
-            sizes.append(len(words))
-            rare.extend(words[i] for i in np.flatnonzero(found[-1] == 0))
-        return np.concatenate(found) if found else np.zeros(0, np.int64), sizes, rare
+    @cached_property
+    def frequency(self) -> tuple[np.ndarray, np.ndarray]:
+        """What plain frequency predicts at each node, and the same in the logistic domain."""
+        p = np.clip(self.share, _LEAST, 1 - _LEAST)
+        return p, np.log(p / (1 - p))
+
+    @cached_property
+    def words(self) -> pa.Array:
+        """The words of leaf 1, leaf 2 and so on."""
+        return pa.array(list(self.leaves), pa.binary())
+
+    def read(self, words: pa.Array) -> np.ndarray:
+        """The leaves of a row of words."""
+        if 2 * len(words) < len(self.leaves):
+            # For so few, a search of all leaves' words costs more than it saves.
+            return np.fromiter(map(self.leaves.get, words.to_pylist(), repeat(0)), np.int64, len(words))
+        return pc.index_in(words, value_set=self.words).fill_null(-1).to_numpy().astype(np.int64) + 1
 
     def contexts(self, leaf: np.ndarray) -> list[np.ndarray]:
         """The last word and the last two, for every word in a row of whole texts."""
@@ -181,44 +199,48 @@ class Seen:
     """How often contexts were seen at the nodes on the way to a word.
 
     Once no other word of a key's context lies below a node, all counts from
-    there on are the word's own. So a key has one count for each node that it
-    shares, from the root on, and its own.
+    there on are the word's own. So ``sums`` holds one count for each node that
+    a key shares, from the root on, and then its own.
     """
 
     shared: np.ndarray
-    own: np.ndarray
     sums: np.ndarray
 
     @staticmethod
     def count(tree: Tree, keys: np.ndarray, times: np.ndarray) -> Seen:
         """The counts for distinct ascending keys, which hold all words met in their contexts."""
-        leaf = tree.placed[(keys & _LEAF).astype(np.int64)]
+        begin = tree.start[tree.placed[(keys & _LEAF).astype(np.int64)]]
         context = keys & ~_LEAF
-        at, where, sums, depth = np.arange(len(keys)), [np.zeros(0, np.int64)], [np.zeros(0)], 0
         fresh = np.ones(len(keys), bool)
         fresh[1:] = context[1:] != context[:-1]
+        at, levels = np.arange(len(keys)), []
+        shared = np.zeros(len(keys), np.uint8)
         while len(at):
             starts = np.flatnonzero(fresh)
             sizes = np.diff(starts, append=len(at))
-            several = np.repeat(sizes > 1, sizes)
-            sums.append(np.repeat(np.add.reduceat(times[at], starts), sizes)[several])
+            groups = sizes > 1
+            several = np.flatnonzero(np.repeat(groups, sizes))
+            sums = np.add.reduceat(times[at], starts)[groups].astype(np.float32)
             at, fresh = at[several], fresh[several]
-            where.append(at)
-            right = tree.right[tree.start[leaf[at]] + depth]
+            levels.append((at, np.repeat(sums, sizes[groups])))
+            shared[at] += 1
+            right = tree.right[begin[at] + len(levels) - 1]
             fresh[1:] |= right[1:] != right[:-1]
-            depth += 1
-        owner = np.concatenate(where)
-        order = np.argsort(owner, kind="stable")
-        return Seen(np.bincount(owner, minlength=len(keys)).astype(np.uint8), times.astype(np.float32), np.concatenate(sums)[order].astype(np.float32))
+        seen = Seen(shared, np.zeros(len(keys) + shared.sum(dtype=np.int64), np.float32))
+        first = seen.first()
+        seen.sums[first + shared] = times
+        for depth, (at, sums) in enumerate(levels):
+            seen.sums[first[at] + depth] = sums
+        return seen
 
     def of(self, at: np.ndarray, first: np.ndarray) -> Seen:
         """The counts of some keys, given where each key's sums begin."""
-        return Seen(self.shared[at], self.own[at], self.sums[_ranges(first[at], self.shared[at].astype(np.int64))])
+        return Seen(self.shared[at], self.sums[_ranges(first[at], self.shared[at] + np.int64(1))])
 
     def first(self) -> np.ndarray:
         """Where each key's sums begin."""
-        ends = np.cumsum(self.shared, dtype=np.int64)
-        return ends - self.shared
+        sizes = self.shared + np.int64(1)
+        return np.cumsum(sizes) - sizes
 
 
 def keys_of(tree: Tree, leaf: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -229,7 +251,7 @@ def keys_of(tree: Tree, leaf: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _bucket(gate: np.ndarray, mixed: np.ndarray) -> np.ndarray:
-    return gate * _BUCKETS + np.rint((mixed + 12) * ((_BUCKETS - 1) / 24)).astype(np.int32)
+    return gate * _BUCKETS + np.rint((mixed + 12) * ((_BUCKETS - 1) / 24)).astype(np.int64)
 
 
 @dataclass
@@ -247,19 +269,17 @@ class Mixer:
 
     def mix(self, node: np.ndarray, counts: list[tuple[np.ndarray, np.ndarray]], own: np.ndarray | None = None):
         """Inputs, gate and mixed prediction in the logistic domain; ``own`` occurrences count as not seen."""
-        p = self.tree.share.take(node)
-        x, gate = [], np.zeros(len(node), np.int32)
-        for both in (None, *counts):
-            if both is not None:
-                right, seen = both
-                if own is not None:
-                    right, seen = np.maximum(right - own, 0), np.maximum(seen - 1, 0)
-                p = (right + PRIOR * p) / (seen + PRIOR)
-                gate = gate * (_LEVELS[-1] + 1) + _LEVELS.take(np.minimum(seen, 255).astype(np.uint8))
-            p = np.clip(p, _LEAST, 1 - _LEAST)
+        node = node.astype(np.int64)
+        p, odds = (v[node] for v in self.tree.frequency)
+        x, gate = [odds], np.int64(0)
+        for right, seen in counts:
+            if own is not None:
+                right, seen = np.maximum(right - own, 0), np.maximum(seen - 1, 0)
+            p = np.clip((right + PRIOR * p) / (seen + PRIOR), _LEAST, 1 - _LEAST)
+            gate = gate * (_LEVELS[-1] + 1) + _LEVELS[np.minimum(seen, 255).astype(np.int64)]
             x.append(np.log(p / (1 - p)))
-        weights = self.weights.T.astype(np.float32)
-        return x, gate, np.clip(sum(w.take(gate) * inputs for w, inputs in zip(weights, x, strict=True)), -12, 12)
+        first, *others = (w[gate] * inputs for w, inputs in zip(self.weights.T.astype(np.float32), x, strict=True))
+        return x, gate, np.clip(sum(others, first), -12, 12)
 
     def steps(self, leaf: np.ndarray, where: np.ndarray, seen: Seen):
         """(word, node, value, counts) of all bits, some thousand words at a time.
@@ -268,21 +288,20 @@ class Mixer:
         context are how often it went right at the node and how often it was seen there.
         """
         first = seen.first()
-        sums = seen.sums if len(seen.sums) else np.zeros(1, np.float32)
         for at in range(0, len(leaf), STEP):
             word, node, value = self.tree.paths(leaf[at : at + STEP])
             length = self.tree.length[leaf[at : at + STEP]]
             ends = np.cumsum(length)
-            depth = np.arange(len(word)) - np.repeat(ends - length, length)
-            last = ends[length > 0] - 1
+            bits, left, last = np.arange(len(word)), 1 - value, ends[length > 0] - 1
             counts = []
             for keys in where[:, at : at + STEP]:
-                key = keys[word]
-                here = np.where(depth < seen.shared[key], sums.take(first[key] + depth, mode="clip"), seen.own[key])
+                begin = first[keys]
+                own = begin + seen.shared[keys]
+                here = seen.sums[np.minimum(np.repeat(begin - ends + length, length) + bits, np.repeat(own, length))]
                 # What goes on to the next node of the path went the word's way.
                 went = np.append(here[1:], np.float32(0))[: len(here)]
-                went[last] = seen.own[key[last]]
-                counts.append((np.where(value > 0, went, here - went), here))
+                went[last] = seen.sums[own[length > 0]]
+                counts.append((np.abs(left * here - went), here))
             yield word + at, node, value, counts
 
     def learn(self, leaf: np.ndarray, where: np.ndarray, seen: Seen, times: np.ndarray | None = None) -> None:
@@ -291,12 +310,12 @@ class Mixer:
             often = np.ones(len(word)) if times is None else times[word]
             x, gate, mixed = self.mix(node, counts, value)
             error = (value - 1 / (1 + np.exp(-mixed))) * often
-            met = np.maximum(np.bincount(gate, often, _GATES), 100)
+            at = _bucket(gate, mixed)
+            outcomes = np.stack([np.bincount(at, v, _GATES * _BUCKETS) for v in (value * often, often)]).reshape(self.refine.shape)
+            met = np.maximum(outcomes[1].sum(1), 100)
             for i in range(len(x)):
                 self.weights[:, i] += RATE * np.bincount(gate, error * x[i], _GATES) / met
-            at = _bucket(gate, mixed)
-            self.refine[0] += np.bincount(at, value * often, _GATES * _BUCKETS).reshape(_GATES, _BUCKETS)
-            self.refine[1] += np.bincount(at, often, _GATES * _BUCKETS).reshape(_GATES, _BUCKETS)
+            self.refine += outcomes
 
     def scores(self, leaf: np.ndarray, where: np.ndarray, seen: Seen) -> np.ndarray:
         """log10 of each leaf's probability where it stands."""
@@ -307,7 +326,7 @@ class Mixer:
         for word, node, value, counts in self.steps(leaf, where, seen):
             _, gate, mixed = self.mix(node, counts)
             at = _bucket(gate, mixed)
-            p = np.clip(slope.take(at) / (1 + np.exp(-mixed)) + shift.take(at), _LEAST, 1 - _LEAST)
+            p = np.clip(slope[at] / (1 + np.exp(-mixed)) + shift[at], _LEAST, 1 - _LEAST)
             first = word[0] if len(word) else 0
             sums = np.bincount(word - first, np.log10(np.abs(p - 1 + value)))
             total[first : first + len(sums)] += sums
@@ -318,22 +337,14 @@ def vocabulary(docs: DataFrame) -> DataFrame:
     """(word, n) over all texts, the end mark included."""
 
     def count(batches):
-        counts: Counter[bytes] = Counter()
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays(split_words(batch.column(0))[0].value_counts().flatten(), ["word", "n"])
 
-        def rows():
-            made = [pa.array(list(counts), pa.binary()), pa.array(list(counts.values()), pa.int64())]
-            counts.clear()
-            return pa.RecordBatch.from_arrays(made, ["word", "n"])
+    return docs.select(_text()).mapInArrow(count, "word binary, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
 
-        for batch in batches:
-            for text in batch.column(0).to_pylist():
-                counts.update(text.lower().split())
-                counts[END] += 1
-                if len(counts) > COUNTED:
-                    yield rows()
-        yield rows()
 
-    return docs.select(utf8(F.col("text"))).mapInArrow(count, "word binary, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
+def _text() -> Column:
+    return F.coalesce("text", F.lit(""))
 
 
 def read_texts(docs: DataFrame, learns: Column, shared: Broadcast[Tree]) -> DataFrame:
@@ -348,18 +359,19 @@ def read_texts(docs: DataFrame, learns: Column, shared: Broadcast[Tree]) -> Data
             if not batch.num_rows:
                 continue
             ids, texts, taught = batch.columns
-            listed = texts.to_pylist()
-            leaf, sizes, rare = shared.value.read(listed)
-            met = np.bincount(np.repeat(np.arange(len(listed)), sizes), leaf > 0, len(listed)).astype(np.int64)
-            ends = np.concatenate([[0], np.cumsum(np.array(sizes, np.int64) - met)]).astype(np.int32)
-            parts = [ids, pa.array([len(t) + 1 for t in listed], pa.int64()), pa.array(met), pa.ListArray.from_arrays(pa.array(ends), pa.array(rare, pa.binary()))]
+            words, sizes = split_words(texts)
+            leaf = shared.value.read(words)
+            met = np.add.reduceat(leaf > 0, np.cumsum(sizes) - sizes, dtype=np.int64)
+            ends = np.concatenate([[0], np.cumsum(sizes - met)]).astype(np.int32)
+            rare = pa.ListArray.from_arrays(pa.array(ends), words.filter(pa.array(leaf == 0)))
+            parts = [ids, pa.array(pc.binary_length(texts).to_numpy() + np.int64(1)), pa.array(met), rare]
             rows = pa.StructArray.from_arrays(parts, ["doc_id", "bytes", "met", "rare"])
-            blobs = [leaf.astype(np.int32), np.array(sizes, np.int32), np.array(taught.to_pylist(), bool)]
-            made = [pa.array([task + i]), pa.array([len(leaf)]), *(pa.array([_packed(b)], pa.binary()) for b in blobs), pa.ListArray.from_arrays(pa.array([0, len(listed)], pa.int32()), rows)]
+            blobs = [leaf.astype(np.int32), sizes.astype(np.int32), taught.to_numpy(zero_copy_only=False)]
+            made = [pa.array([task + i]), pa.array([len(leaf)]), *(pa.array([_packed(b)], pa.binary()) for b in blobs), pa.ListArray.from_arrays(pa.array([0, len(texts)], pa.int32()), rows)]
             yield pa.RecordBatch.from_arrays(made, ["chunk", "words", "leaf", "sizes", "taught", "docs"])
 
     doc_id = docs.schema["doc_id"].dataType.simpleString()
-    asked = docs.select("doc_id", utf8(F.col("text")), F.coalesce(learns, F.lit(False)))
+    asked = docs.select("doc_id", _text(), F.coalesce(learns, F.lit(False)))
     made = f"chunk bigint, words bigint, leaf binary, sizes binary, taught binary, docs array<struct<doc_id:{doc_id},bytes:bigint,met:bigint,rare:array<binary>>>"
     return stored(asked.mapInArrow(read, made), "read-texts")
 
@@ -413,7 +425,7 @@ def ask(texts: DataFrame, shared: Broadcast[Tree], parts: int) -> DataFrame:
     def cut(part, chunk, keys, times):
         """A batch with a row for each part; ``part`` never falls."""
         starts = np.flatnonzero(np.diff(part, prepend=-1))
-        ends = np.append(starts[1:], len(part))
+        ends = np.append(starts, len(part))[1:]
         blobs = [[pack(v[a:b]) for a, b in zip(starts, ends, strict=True)] for pack, v in ((_steps, keys), (_packed, times.astype(np.uint32)))]
         made = [pa.array(part[starts], pa.int32()), pa.array([chunk] * len(starts), pa.int64()), *(pa.array(b, pa.binary()) for b in blobs)]
         return pa.RecordBatch.from_arrays(made, ["part", "chunk", "keys", "times"])
@@ -424,8 +436,17 @@ def ask(texts: DataFrame, shared: Broadcast[Tree], parts: int) -> DataFrame:
             yield cut(shared.value.part(last.astype(np.int64), before.astype(np.int64), parts), chunk, keys, times)
 
     def twos(batches):
+        def summed():
+            keys, times = sums.total()
+            return cut(shared.value.part((keys >> _BITS).astype(np.int64), 0, parts), None, keys, times)
+
+        sums = _Sum()
         for _, keys, times in found(batches, _pairs):
-            yield cut(shared.value.part((keys >> _BITS).astype(np.int64), 0, parts), None, keys, times)
+            sums.add(keys, times)
+            if len(sums.waiting[0][0]) > PART_KEYS:
+                yield summed()
+                sums = _Sum()
+        yield summed()
 
     def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums = _Sum()
